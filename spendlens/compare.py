@@ -1,0 +1,57 @@
+"""Compare a Spark result with a DuckDB reference result, order-insensitively.
+
+Doubles are compared after rounding to ``digits`` significant places so that
+different but equivalent summation orders agree.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+
+from pyspark.sql import DataFrame
+
+
+def _norm(value, digits: int):
+    if value is None:
+        return None
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "nan"
+        if value == 0:
+            return 0.0
+        return float(f"{value:.{digits}g}")
+    if isinstance(value, decimal.Decimal):
+        return decimal.Decimal(value).normalize()
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None)
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v, digits) for v in value)
+    return value
+
+
+def normalized_rows(rows, digits: int = 9) -> list[tuple]:
+    out = [tuple(_norm(v, digits) for v in row) for row in rows]
+    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
+def spark_rows(df: DataFrame, digits: int = 9) -> list[tuple]:
+    return normalized_rows([tuple(r) for r in df.collect()], digits)
+
+
+def duckdb_rows(con, sql: str, digits: int = 9) -> tuple[list[str], list[tuple]]:
+    rel = con.sql(sql)
+    return rel.columns, normalized_rows(rel.fetchall(), digits)
+
+
+def register_tables(con, data_dir: str, names) -> None:
+    for name in names:
+        con.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+
+
+def diff_rows(left: list[tuple], right: list[tuple], limit: int = 5) -> str:
+    ls, rs = set(left), set(right)
+    only_l = [r for r in left if r not in rs][:limit]
+    only_r = [r for r in right if r not in ls][:limit]
+    return f"spark-only {len(set(left) - rs)}: {only_l}\nsql-only {len(rs - set(left))}: {only_r}"

@@ -78,16 +78,34 @@ class RawStore:
         if files is not None:
             actions = actions.filter(F.col(schemas.SOURCE_FILE).isin(*files))
         entries = load_log_rows(actions).collect()
-        kept = filter_scope(blank_fields_to_null(actions))
+        # Cluster rows by archive so each partition folder is written by one task
+        # (the archive is the unit of reload), not by every task that saw a row of it.
+        kept = filter_scope(blank_fields_to_null(actions)).repartition(F.col(schemas.SOURCE_FILE))
         (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(schemas.SOURCE_FILE).parquet(self.raw_path))
-        for entry in entries:
-            if entry.rows_loaded == 0:
-                self._clear(entry.source_file)
+        emptied = [e.source_file for e in entries if e.rows_loaded == 0]
+        for name in self._files_with_rows(emptied):
+            self._clear(name)
         log_rows = self.spark.createDataFrame(entries, schemas.LOAD_LOG_SCHEMA)
         log_rows.write.mode("append").parquet(self.log_path)
         return log_rows
 
+    def _files_with_rows(self, names: Sequence[str]) -> list[str]:
+        """Those of ``names`` whose latest logged load kept rows (so a partition exists)."""
+        if not names or not self._has_log():
+            return []
+        w = Window.partitionBy("source_file").orderBy(F.col("loaded_at").desc_nulls_last())
+        latest = (self.log().filter(F.col("source_file").isin(*names))
+                  .withColumn("_n", F.row_number().over(w)).filter("_n = 1"))
+        return [r.source_file for r in latest.filter(F.col("rows_loaded") > 0).select("source_file").collect()]
+
+    def _has_log(self) -> bool:
+        try:
+            self.log().limit(1).count()
+            return True
+        except Exception:
+            return False
+
     def _clear(self, source_file: str) -> None:
         """Empty one file's partition by overwriting it with no rows."""
         empty = self.spark.createDataFrame([], schemas.RAW_SCHEMA).drop(schemas.SOURCE_FILE)

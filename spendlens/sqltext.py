@@ -1,0 +1,11 @@
+"""Composition of reference SQL from named common table expressions."""
+
+from __future__ import annotations
+
+
+def with_ctes(final: str, ctes: list[tuple[str, str]]) -> str:
+    """``WITH name AS (body), ... final`` from (name, body) pairs in dependency order."""
+    if not ctes:
+        return final
+    parts = ",\n".join(f"{name} AS (\n{body.strip()}\n)" for name, body in ctes)
+    return f"WITH {parts}\n{final.strip()}"
