@@ -15,15 +15,16 @@ KEY = "contract_transaction_unique_key"
 def copy_order(df: DataFrame) -> list[Column]:
     """Newest first: parsed last-modified time (NULL last), then load time, then file name.
 
-    A hash of the whole row breaks any remaining tie, so exact repeats collapse to one
-    row and the choice never depends on partitioning or input order.
+    Copies that tie on all three are ordered by their archive columns in archive order
+    (greatest first), so exact repeats collapse to one row and the choice never depends
+    on partitioning or input order.
     """
+    rest = [c for c in schemas.ARCHIVE_COLUMNS if c in df.columns]
     return [
         F.col("last_modified_date").try_cast("timestamp").desc_nulls_last(),
         F.col(schemas.LOADED_AT).desc_nulls_last(),
         F.col(schemas.SOURCE_FILE).desc_nulls_last(),
-        F.xxhash64(*[F.col(c) for c in df.columns]).desc(),
-    ]
+    ] + [F.col(c).desc_nulls_last() for c in rest]
 
 
 def latest_copy(df: DataFrame, key: str = KEY, order: Sequence[Column] | None = None) -> DataFrame:
