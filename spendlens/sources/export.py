@@ -18,8 +18,11 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Reader options: an unquoted empty field is NULL and a quoted one ("") is empty text;
+# the null marker is set to a character that never occurs in text so that "" is kept.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
@@ -39,10 +42,11 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> int:
     for key, value in CSV_WRITE_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)
-    return read_csv_export(df.sparkSession, path, df.schema.simpleString()).count()
+    return read_csv_export(df.sparkSession, path, df.schema).count()
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read an export back with the given schema (a StructType or DDL string)."""
     reader = spark.read.schema(schema)
     for key, value in CSV_READ_OPTIONS.items():
         reader = reader.option(key, value)

@@ -1,0 +1,39 @@
+"""Every job with reference SQL returns the same rows and columns as that SQL run in
+DuckDB over the same input tables."""
+
+import duckdb
+import pytest
+
+from spendlens import jobs
+from spendlens.compare import diff_rows, duckdb_rows, register_tables, spark_rows
+from spendlens.plans import marts, measures, quality, reports, staging, warehouse
+from spendlens.tables import INPUT_TABLES
+
+REFERENCE = {}
+for module in (staging, warehouse, marts, quality, reports, measures):
+    REFERENCE.update(module.reference_sql())
+
+FOLDERS = ("sf0.001", "odd")
+
+
+@pytest.fixture(scope="module")
+def duck(data_root):
+    cons = {}
+    for folder in FOLDERS:
+        con = duckdb.connect()
+        con.sql("SET TimeZone='UTC'")
+        register_tables(con, f"{data_root}/{folder}", INPUT_TABLES)
+        cons[folder] = con
+    yield cons
+    for con in cons.values():
+        con.close()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_job_matches_reference_sql(spark, duck, data_root, folder, name):
+    df = getattr(jobs, name)(spark, f"{data_root}/{folder}")
+    columns, expected = duckdb_rows(duck[folder], REFERENCE[name])
+    assert df.columns == list(columns)
+    actual = spark_rows(df)
+    assert actual == expected, diff_rows(actual, expected)
