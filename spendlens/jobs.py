@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .plans import measures, quality, reports, staging, warehouse
+from .plans import analysis, measures, quality, reports, staging, warehouse
 from .plans.build import warehouse_for
 from .session import apply_settings, shared_dir
 from .sources.export import export_csv
@@ -334,3 +334,91 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables if tests is None else tables.unionByName(tests)
 
 
+
+
+# Analyses --------------------------------------------------------------------------------
+
+def state_exposure_t12m(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _w(spark, data_dir)
+    return analysis.state_exposure_t12m(w.table("fact"), w.table("dim_location"))
+
+
+def agency_concentration_t12m(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _w(spark, data_dir)
+    return analysis.agency_concentration_t12m(w.table("fact"), w.table("dim_agency"))
+
+
+def naics_concentration_t12m(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.naics_concentration_t12m(_w(spark, data_dir).table("staging"))
+
+
+def ownership_consolidation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.ownership_consolidation_impact(_w(spark, data_dir).table("staging"))
+
+
+def real_dollar_obligations(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _w(spark, data_dir)
+    return analysis.real_dollar_obligations(w.table("staging"), w.sources.price_map, w.table("price_fact"))
+
+
+def supplier_entry_exit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.supplier_entry_exit(_w(spark, data_dir).table("fact"))
+
+
+def award_growth_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.award_growth_outliers(_w(spark, data_dir).table("contract_risk_summary"))
+
+
+def schedule_slip_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _w(spark, data_dir)
+    return analysis.schedule_slip_by_supplier(w.table("fact"), w.table("dim_supplier"))
+
+
+def sole_source_trend_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _w(spark, data_dir)
+    return analysis.sole_source_trend_by_agency(w.table("fact"), w.table("dim_agency"))
+
+
+def obligation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.obligation_cube(_w(spark, data_dir).table("staging"))
+
+
+def recipient_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.recipient_name_variants(_w(spark, data_dir).table("staging"))
+
+
+def modification_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.modification_outliers(_w(spark, data_dir).table("staging"))
+
+
+def award_vehicle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.award_vehicle_rollup(_w(spark, data_dir).table("dim_contract"))
+
+
+def ownership_chain_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _w(spark, data_dir)
+    return analysis.ownership_chain_closure(w.table("staging"), w.sources.ownership)
+
+
+def approx_distinct_recipients_by_group_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.approx_distinct_recipients_by_group_month(_w(spark, data_dir).table("staging"))
+
+
+def approx_action_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.approx_action_size_quantiles(_w(spark, data_dir).table("staging"))
+
+
+def audit_sample_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.audit_sample_actions(_w(spark, data_dir).table("staging"), k=20)
+
+
+def cast_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.cast_failures(staging.latest_transaction_copy(read_contract_actions(spark, data_dir)))
+
+
+def transaction_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.transaction_revision_history(read_contract_actions(spark, data_dir))
+
+
+def late_action_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.late_action_restatement(read_contract_actions(spark, data_dir))

@@ -27,6 +27,16 @@ def copy_order(df: DataFrame) -> list[Column]:
     ] + [F.col(c).desc_nulls_last() for c in rest]
 
 
+def oldest_copy_first(df: DataFrame) -> list[Column]:
+    """The exact reverse of :func:`copy_order`: oldest first, NULL times before all others."""
+    rest = [c for c in schemas.ARCHIVE_COLUMNS if c in df.columns]
+    return [
+        F.col("last_modified_date").try_cast("timestamp").asc_nulls_first(),
+        F.col(schemas.LOADED_AT).asc_nulls_first(),
+        F.col(schemas.SOURCE_FILE).asc_nulls_first(),
+    ] + [F.col(c).asc_nulls_first() for c in rest]
+
+
 def latest_copy(df: DataFrame, key: str = KEY, order: Sequence[Column] | None = None) -> DataFrame:
     """One row per ``key``: the first row by ``order`` (default :func:`copy_order`).
 

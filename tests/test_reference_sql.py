@@ -6,11 +6,11 @@ import pytest
 
 from spendlens import jobs
 from spendlens.compare import diff_rows, duckdb_rows, register_tables, spark_rows
-from spendlens.plans import marts, measures, quality, reports, staging, warehouse
+from spendlens.plans import analysis, marts, measures, quality, reports, staging, warehouse
 from spendlens.tables import INPUT_TABLES
 
 REFERENCE = {}
-for module in (staging, warehouse, marts, quality, reports, measures):
+for module in (staging, warehouse, marts, quality, reports, measures, analysis):
     REFERENCE.update(module.reference_sql())
 
 FOLDERS = ("sf0.001", "odd")
