@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .plans import analysis, measures, quality, reports, staging, warehouse
+from .plans import analysis, learning, measures, quality, reports, staging, warehouse
 from .plans.build import warehouse_for
 from .session import apply_settings, shared_dir
 from .sources.export import export_csv
@@ -422,3 +422,25 @@ def transaction_revision_history(spark: SparkSession, data_dir: str) -> DataFram
 
 def late_action_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.late_action_restatement(read_contract_actions(spark, data_dir))
+
+
+# Learning --------------------------------------------------------------------------------
+
+def predict_schedule_extension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.predict_schedule_extension(_w(spark, data_dir).table("staging"))
+
+
+def classify_psc_group_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.classify_psc_group_from_text(_w(spark, data_dir).table("staging"))
+
+
+# Incremental -----------------------------------------------------------------------------
+
+def incremental_stage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every archive file into a fresh incremental staging table, in load order."""
+    from .streaming.upsert import StageUpserter
+    from .tables import read_ownership_rules
+    apply_settings(spark)
+    upserter = StageUpserter(spark, f"{shared_dir(spark)}/upsert-{uuid.uuid4().hex}")
+    upserter.apply(read_contract_actions(spark, data_dir))
+    return upserter.staged(read_ownership_rules(spark, data_dir))
