@@ -245,40 +245,10 @@ def extract_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.extract_price_index(_w(spark, data_dir).table("price_fact"))
 
 
-def report_exports(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame, bool]]:
-    """Every export by file name: (DataFrame, whether it is written as a single file)."""
-    w = _w(spark, data_dir)
-    return {
-        "month": (extract_month(spark, data_dir), True),
-        "category_group": (extract_category_group(spark, data_dir), True),
-        "category_group_monthly": (extract_group_monthly(spark, data_dir), True),
-        "category_detail_monthly": (extract_detail_monthly(spark, data_dir), True),
-        "supplier_monthly": (extract_supplier_monthly(spark, data_dir), False),
-        "contracts": (extract_contracts(spark, data_dir), False),
-        "price_index": (extract_price_index(spark, data_dir), True),
-        "category_monthly_metrics": (w.table("category_monthly_metrics"), True),
-        "supplier_monthly_metrics": (w.table("supplier_monthly_metrics"), False),
-        "category_risk_scores": (w.table("category_risk_scores"), True),
-        "fact_price_index": (w.table("price_fact"), True),
-        "dim_supplier": (w.table("dim_supplier"), False),
-        "dim_product_service": (w.table("dim_product_service"), True),
-        "qa_yearly_totals": (qa_yearly_totals(spark, data_dir), True),
-        "qa_field_coverage": (qa_field_coverage(spark, data_dir), True),
-        "qa_top_suppliers": (qa_top_suppliers(spark, data_dir), True),
-        "qa_supplier_by_year": (qa_supplier_by_year(spark, data_dir), True),
-        "qa_reported_names": (qa_reported_names(spark, data_dir), True),
-    }
-
-
-def export_report_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every export as headered CSV (plus the table-size report) and list each
-    file's row count."""
-    out = (out_dir or f"{shared_dir(spark)}/exports-{uuid.uuid4().hex}").rstrip("/")
-    counts = []
-    for name, (df, single) in report_exports(spark, data_dir).items():
-        counts.append((name, export_csv(df, f"{out}/{name}.csv", single_file=single)))
-    export_csv(qa_table_sizes(spark, data_dir), f"{out}/qa_table_sizes.csv")
-    return spark.createDataFrame(counts, "file_name string, row_count bigint")
+def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every report extract, mart dump and QA report as headered CSV (plus the
+    table-size report) and list each file's row count."""
+    return _export_all(spark, _w(spark, data_dir))
 
 
 # Report measures -------------------------------------------------------------------------
@@ -444,3 +414,91 @@ def incremental_stage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     upserter = StageUpserter(spark, f"{shared_dir(spark)}/upsert-{uuid.uuid4().hex}")
     upserter.apply(read_contract_actions(spark, data_dir))
     return upserter.staged(read_ownership_rules(spark, data_dir))
+
+
+def forecast_group_obligations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.forecast_group_obligations(_w(spark, data_dir).table("staging"))
+
+
+def supplier_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.supplier_name_clusters(_w(spark, data_dir).table("staging"))
+
+
+# Scheduled runs --------------------------------------------------------------------------
+
+def _run_summary(spark: SparkSession, w, exports: DataFrame) -> DataFrame:
+    built = w.build_all()
+    rows = [("table", name, df.count()) for name, df in built.items()]
+    summary = spark.createDataFrame(rows, "kind string, name string, value bigint")
+    for suite, res in w.test_results.items():
+        summary = summary.unionByName(res.select(
+            F.lit("test").alias("kind"), F.concat(F.lit(suite + "."), F.col("test_name")).alias("name"),
+            F.col("failures").alias("value")))
+    return summary.unionByName(exports.select(F.lit("export").alias("kind"), F.col("file_name").alias("name"),
+                                              F.col("row_count").alias("value")))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild prices, every model, the data tests and all exports from the loaded rows
+    (no archive is reloaded); one summary row per table, test and export."""
+    from .plans.build import Warehouse
+    apply_settings(spark)
+    w = Warehouse(spark, data_dir)
+    exports = _export_all(spark, w)
+    return _run_summary(spark, w, exports)
+
+
+def fiscal_year_of(day) -> int:
+    """Fiscal year (starting 1 October) of a date."""
+    return day.year + 1 if day.month >= 10 else day.year
+
+
+def monthly_refresh(spark: SparkSession, data_dir: str, run_date=None,
+                    first_year: int = 2018, last_year: int = 2026) -> DataFrame:
+    """The scheduled refresh: reload the current fiscal year's latest full archives
+    (year clamped to [first_year, last_year]) into the raw table, reload prices, rebuild
+    every model and test from the raw table, and export every report file."""
+    import datetime as dt
+    from .plans.build import Warehouse
+    day = run_date or dt.date.today()
+    year = min(max(fiscal_year_of(day), first_year), last_year)
+    store = _new_store(spark)
+    actions = read_contract_actions(spark, data_dir)
+    store.load(actions)
+    reload_fiscal_year(store, actions, year)
+    w = Warehouse(spark, data_dir, actions=store.raw())
+    exports = _export_all(spark, w)
+    return _run_summary(spark, w, exports)
+
+
+def _export_all(spark: SparkSession, w) -> DataFrame:
+    from .plans import reports as r
+    out = f"{shared_dir(spark)}/exports-{uuid.uuid4().hex}"
+    products = w.table("dim_product_service")
+    scores = w.table("category_risk_scores")
+    exports = {
+        "month": (r.extract_month(w.table("dim_date")), True),
+        "category_group": (r.extract_category_group(products), True),
+        "category_group_monthly": (r.extract_group_monthly(scores), True),
+        "category_detail_monthly": (r.extract_detail_monthly(scores, products), True),
+        "supplier_monthly": (r.extract_supplier_monthly(w.table("supplier_monthly_metrics")), False),
+        "contracts": (r.extract_contracts(w.table("contract_risk_summary"), products), False),
+        "price_index": (r.extract_price_index(w.table("price_fact")), True),
+        "category_monthly_metrics": (w.table("category_monthly_metrics"), True),
+        "supplier_monthly_metrics": (w.table("supplier_monthly_metrics"), False),
+        "category_risk_scores": (scores, True),
+        "fact_price_index": (w.table("price_fact"), True),
+        "dim_supplier": (w.table("dim_supplier"), False),
+        "dim_product_service": (products, True),
+        "qa_yearly_totals": (quality.qa_yearly_totals(w.table("fact")), True),
+        "qa_field_coverage": (quality.qa_field_coverage(w.table("staging")), True),
+        "qa_top_suppliers": (quality.qa_top_suppliers(w.table("fact"), w.table("dim_supplier")), True),
+        "qa_supplier_by_year": (quality.qa_supplier_by_year(w.table("fact"), w.table("dim_supplier")), True),
+        "qa_reported_names": (quality.qa_reported_names(w.table("staging")), True),
+    }
+    counts = [(name, export_csv(df, f"{out}/{name}.csv", single_file=single))
+              for name, (df, single) in exports.items()]
+    w.build_all()
+    sizes = quality.qa_table_sizes(spark, {name: w.path(name) for name in w._tables})
+    export_csv(sizes, f"{out}/qa_table_sizes.csv")
+    return spark.createDataFrame(counts, "file_name string, row_count bigint")

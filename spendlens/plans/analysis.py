@@ -111,12 +111,11 @@ def group_series(groups: DataFrame, price_map: DataFrame, group_col: str = "psc_
     """Attach the group's price series, or the DEFAULT series for unmapped groups."""
     mapped = bounded_broadcast(price_map.select(F.col("psc_group").alias("_map_group"),
                                                 F.col("series_id").alias("_mapped")))
-    default = bounded_broadcast(price_map.filter(F.col("psc_group") == "DEFAULT")
-                                .groupBy().agg(F.min("series_id").alias("_default")))
+    from .marts import default_series
+    default = default_series(price_map)
     return (groups.join(mapped, F.col(group_col) == F.col("_map_group"), "left")
-                  .join(default, F.lit(True), "left")
-                  .withColumn("series_id", F.coalesce("_mapped", "_default"))
-                  .drop("_map_group", "_mapped", "_default"))
+                  .withColumn("series_id", F.coalesce(F.col("_mapped"), F.lit(default)))
+                  .drop("_map_group", "_mapped"))
 
 
 def real_dollar_obligations(staged: DataFrame, price_map: DataFrame, price_fact: DataFrame,
@@ -672,3 +671,82 @@ def reference_sql() -> dict[str, str]:
     out["ownership_chain_closure"] = OWNERSHIP_CHAIN_SQL.replace(
         "WITH RECURSIVE chain", f"WITH RECURSIVE {chain_ctes},\nchain")
     return out
+
+
+def monthly_group_series(staged: DataFrame) -> DataFrame:
+    """Each group's monthly dollars on a complete calendar from its first to the data's
+    last month (idle months as 0). Bounded by groups x calendar months."""
+    sums = staged.groupBy("psc_group", F.col("action_month").alias("month_start")).agg(
+        F.sum("obligation_amount").alias("amount"))
+    last = staged.agg(F.max("action_month")).first()[0]
+    spans = sums.groupBy("psc_group").agg(F.min("month_start").alias("_first"))
+    grid = spans.select("psc_group", F.explode(F.sequence(
+        F.col("_first"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    return (grid.join(sums, ["psc_group", "month_start"], "left")
+                .select("psc_group", "month_start",
+                        F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount")))
+
+
+def forecast_group_obligations(staged: DataFrame, horizon: int = 12, seasons: int = 3,
+                               cutoff: str | None = None) -> DataFrame:
+    """Forecast each group's monthly dollars for ``horizon`` months after its history.
+
+    The forecast for a month is the mean of the same calendar month in the last
+    ``seasons`` years of history; when no such month exists it is the trailing 12-month
+    mean. ``cutoff`` (a first-of-month date) truncates the history for back-testing.
+    """
+    series = monthly_group_series(staged)
+    if cutoff:
+        series = series.filter(F.col("month_start") <= F.lit(cutoff).cast("date"))
+    last = series.groupBy("psc_group").agg(F.max("month_start").alias("_last"))
+    future = last.select("psc_group", "_last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    future = future.withColumn("month_start", F.add_months("_last", F.col("horizon")))
+    lags = future.select("psc_group", "month_start", "horizon", "_last",
+                         F.explode(F.sequence(F.lit(1), F.lit(seasons))).alias("_years"))
+    lags = lags.withColumn("_past", F.add_months("month_start", -12 * F.col("_years"))).filter(
+        F.col("_past") <= F.col("_last"))
+    hist = series.select("psc_group", F.col("month_start").alias("_past"), F.col("amount").alias("_v"))
+    seasonal = lags.join(hist, ["psc_group", "_past"], "inner").groupBy("psc_group", "month_start").agg(
+        F.avg(F.col("_v").cast("double")).alias("_seasonal"))
+    recent = (series.join(last, "psc_group")
+              .filter(F.col("month_start") > F.add_months("_last", -12))
+              .groupBy("psc_group").agg(F.avg(F.col("amount").cast("double")).alias("_recent")))
+    out = future.join(seasonal, ["psc_group", "month_start"], "left").join(recent, "psc_group", "left")
+    return out.select(
+        "psc_group", "month_start", F.col("horizon").cast("int").alias("horizon"),
+        F.coalesce("_seasonal", "_recent").alias("forecast_obligation"),
+        F.when(F.col("_seasonal").isNotNull(), F.lit("seasonal mean")).otherwise(F.lit("trailing mean"))
+        .alias("method"))
+
+
+# Legal-form words dropped when comparing company names (whole words only).
+LEGAL_FORM_WORDS = ("CORPORATION", "CORP", "INCORPORATED", "INC", "LLC", "LLP", "LP", "LTD", "LIMITED",
+                    "COMPANY", "CO", "PLC")
+
+
+def name_key(name: Column, legal_forms: Sequence[str] = LEGAL_FORM_WORDS) -> Column:
+    """Upper-case words of a company name without punctuation or legal-form words."""
+    words = F.regexp_replace(F.upper(name), r"[^A-Z0-9 ]", " ")
+    pattern = r"\b(" + "|".join(legal_forms) + r")\b"
+    return F.trim(F.regexp_replace(F.regexp_replace(words, pattern, " "), r"\s+", " "))
+
+
+def supplier_name_clusters(staged: DataFrame) -> DataFrame:
+    """Reported parent and recipient names that reduce to the same name key, with the
+    dollars behind each; clusters whose names resolve to several suppliers suggest
+    ownership rules."""
+    names = (staged.select(F.col("parent_name_reported").alias("name"), "parent_name", "obligation_amount")
+             .unionByName(staged.select(F.col("recipient_name").alias("name"), "parent_name", "obligation_amount"))
+             .filter(F.col("name").isNotNull()))
+    keyed = names.withColumn("cluster_key", name_key(F.col("name"))).filter(F.col("cluster_key") != "")
+    per_name = keyed.groupBy("cluster_key", "name").agg(
+        F.sum("obligation_amount").alias("_dollars"), F.count(F.lit(1)).alias("_rows"))
+    clusters = per_name.groupBy("cluster_key").agg(
+        F.count(F.lit(1)).cast("bigint").alias("name_count"),
+        F.sort_array(F.collect_list("name")).alias("names"),
+        F.max_by("name", F.struct(F.abs("_dollars"), F.col("name"))).alias("suggested_name"),
+        F.sum("_rows").cast("bigint").alias("rows"))
+    owners = keyed.groupBy("cluster_key").agg(
+        F.count_distinct("parent_name").cast("bigint").alias("resolved_supplier_count"))
+    return (clusters.filter(F.col("name_count") > 1).join(owners, "cluster_key", "inner")
+            .select("cluster_key", "names", "name_count", "suggested_name", "resolved_supplier_count", "rows"))

@@ -33,12 +33,14 @@ class Warehouse:
     """Builds and caches the staging, warehouse and mart tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None,
-                 strict_tests: bool = False):
+                 strict_tests: bool = False, actions: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.root = (root or f"{shared_dir(spark)}/warehouse-{uuid.uuid4().hex}").rstrip("/")
         self.strict_tests = strict_tests
         self.sources = SourceTables.read(spark, data_dir)
+        if actions is not None:
+            self.sources.actions = actions
         self._tables: dict[str, DataFrame] = {}
         self.test_results: dict[str, DataFrame] = {}
 

@@ -102,6 +102,11 @@ def supplier_monthly_metrics(fact: DataFrame, suppliers: DataFrame,
         F.sum("net_obligation").over(trailing).cast("decimal(38,2)").alias("trailing_12m_obligation"))
 
 
+def default_series(price_map: DataFrame) -> str | None:
+    """The series of the DEFAULT mapping row (one value, read once)."""
+    return price_map.filter(F.col("psc_group") == "DEFAULT").agg(F.min("series_id")).first()[0]
+
+
 def attach_price_change(metrics: DataFrame, price_map: DataFrame, price_fact: DataFrame) -> DataFrame:
     """The group's price series (else the DEFAULT series) and its change that month.
 
@@ -110,18 +115,16 @@ def attach_price_change(metrics: DataFrame, price_map: DataFrame, price_fact: Da
     """
     mapped = bounded_broadcast(price_map.select(F.col("psc_group").alias("_map_group"),
                                                 F.col("series_id").alias("_mapped_series")))
-    default = bounded_broadcast(price_map.filter(F.col("psc_group") == "DEFAULT")
-                                .select(F.col("series_id").alias("_default_series")).limit(1))
+    default = default_series(price_map)
     prices = bounded_broadcast(price_fact.select(
         F.col("series_id").alias("price_series_id"), F.col("month_start").alias("_price_month"),
         F.col("yoy_change").alias("price_yoy_change")))
     group = fn.category_group(F.col("category_code"))
     with_series = (metrics.join(mapped, group == F.col("_map_group"), "left")
-                          .join(default, F.lit(True), "left")
-                          .withColumn("_series", F.coalesce("_mapped_series", "_default_series")))
+                          .withColumn("_series", F.coalesce(F.col("_mapped_series"), F.lit(default))))
     return (with_series.join(prices, (F.col("_series") == F.col("price_series_id"))
                              & (F.col("month_start") == F.col("_price_month")), "left")
-                       .drop("_map_group", "_mapped_series", "_default_series", "_series", "_price_month"))
+                       .drop("_map_group", "_mapped_series", "_series", "_price_month"))
 
 
 RANKED_INDICATORS = ("hhi", "not_competed_share", "modifications_per_new_award",
