@@ -132,9 +132,7 @@ def build_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
-    w.table("fact")
-    return w.test_results["warehouse"]
+    return _w(spark, data_dir).run_warehouse_tests()
 
 
 # Marts -----------------------------------------------------------------------------------

@@ -15,11 +15,11 @@ KEY = "contract_transaction_unique_key"
 def copy_order(df: DataFrame) -> list[Column]:
     """Newest first: parsed last-modified time (NULL last), then load time, then file name.
 
-    Copies that tie on all three are ordered by their archive columns in archive order
-    (greatest first), so exact repeats collapse to one row and the choice never depends
-    on partitioning or input order.
+    Copies that tie on all three are ordered by the archive columns that downstream
+    jobs read, in archive order (greatest first), so exact repeats collapse to one row
+    and the choice never depends on partitioning or input order.
     """
-    rest = [c for c in schemas.ARCHIVE_COLUMNS if c in df.columns]
+    rest = [c for c in schemas.COPY_TIE_BREAK_COLUMNS if c in df.columns]
     return [
         F.col("last_modified_date").try_cast("timestamp").desc_nulls_last(),
         F.col(schemas.LOADED_AT).desc_nulls_last(),
@@ -29,7 +29,7 @@ def copy_order(df: DataFrame) -> list[Column]:
 
 def oldest_copy_first(df: DataFrame) -> list[Column]:
     """The exact reverse of :func:`copy_order`: oldest first, NULL times before all others."""
-    rest = [c for c in schemas.ARCHIVE_COLUMNS if c in df.columns]
+    rest = [c for c in schemas.COPY_TIE_BREAK_COLUMNS if c in df.columns]
     return [
         F.col("last_modified_date").try_cast("timestamp").asc_nulls_first(),
         F.col(schemas.LOADED_AT).asc_nulls_first(),

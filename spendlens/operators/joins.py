@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from .. import config
 
 
+_SMALL: dict[tuple[str, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it; larger inputs stay shuffled.
 
-    Lookups (ownership rules, category names, price maps) are tiny, but they are
-    inputs, so their size is checked rather than assumed.
+    Lookups (ownership rules, category names, price maps, dimensions) are small, but
+    they are inputs, so their size is checked rather than assumed. The check counts at
+    most ``max_rows + 1`` rows and is remembered per plan within the session.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _SMALL:
+        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SMALL[key] else df
 
 
 def calendar_broadcast(months: DataFrame) -> DataFrame:

@@ -643,7 +643,7 @@ def reference_sql() -> dict[str, str]:
     restate = LATE_RESTATEMENT_SQL.format(
         full=GROUP_TOTALS_SQL.format(group=raw_group, source=f"({full_latest})"),
         every=GROUP_TOTALS_SQL.format(group=raw_group, source="latest_copy"))
-    rest = ", ".join(f"{c} ASC NULLS FIRST" for c in schemas.ARCHIVE_COLUMNS)
+    rest = ", ".join(f"{c} ASC NULLS FIRST" for c in schemas.COPY_TIE_BREAK_COLUMNS)
     queries = {
         "state_exposure_t12m": STATE_EXPOSURE_SQL,
         "agency_concentration_t12m": "SELECT agency_name, sub_agency_name, month_start, t12m_obligation, "

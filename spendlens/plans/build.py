@@ -9,8 +9,10 @@ just as the marts are read by many reports.
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,19 +44,31 @@ class Warehouse:
         if actions is not None:
             self.sources.actions = actions
         self._tables: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {name: threading.Lock() for name in BUILDERS}
         self.test_results: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> DataFrame:
-        """The named model, built and written on first use."""
-        if name not in self._tables:
-            builder = BUILDERS[name]
-            self._tables[name] = self._write(name, builder(self))
-            after = AFTER_BUILD.get(name)
-            if after:
-                after(self)
+        """The named model, built and written on first use (safe to call from threads).
+
+        Missing dependencies of the model are built concurrently first, so independent
+        branches of the model graph run as parallel Spark jobs.
+        """
+        if name in self._tables:
+            return self._tables[name]
+        missing = [d for d in DEPENDS.get(name, ()) if d not in self._tables]
+        if len(missing) > 1:
+            with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+                list(pool.map(self.table, missing))
+        with self._locks[name]:
+            if name not in self._tables:
+                built = self._write(name, BUILDERS[name](self))
+                after = AFTER_BUILD.get(name)
+                if after:
+                    after(self, built)
+                self._tables[name] = built
         return self._tables[name]
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:
@@ -80,33 +94,51 @@ class Warehouse:
         self.test_results[suite] = stored
         return stored
 
-    def build_all(self) -> dict[str, DataFrame]:
-        """Every model in dependency order, with its data tests."""
-        return {name: self.table(name) for name in BUILD_ORDER}
+    def build_all(self, run_tests: bool = True, threads: int = 4) -> dict[str, DataFrame]:
+        """Every model, with independent models of a level built concurrently, then the
+        warehouse and mart test suites."""
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for level in BUILD_LEVELS:
+                list(pool.map(self.table, level))
+        if run_tests:
+            self.run_warehouse_tests()
+            self.run_mart_tests()
+        return {name: self._tables[name] for name in BUILD_ORDER}
+
+    def run_warehouse_tests(self) -> DataFrame:
+        """Unique, not-null and relationship tests of the dimensions and the fact."""
+        if "warehouse" not in self.test_results:
+            tables = {name: self.table(name) for name in
+                      ("dim_date", "dim_supplier", "dim_product_service", "dim_agency",
+                       "dim_location", "dim_contract", "price_fact", "fact")}
+            self.record_tests("warehouse", warehouse.warehouse_tests(tables))
+        return self.test_results["warehouse"]
+
+    def run_mart_tests(self) -> DataFrame:
+        """Bounds, reconciliation, naming and rule-overlap tests of the marts."""
+        if "marts" not in self.test_results:
+            from . import quality
+            self.record_tests("marts", quality.mart_tests(
+                self.table("fact"), self.table("supplier_monthly_metrics"),
+                self.table("category_monthly_metrics"), self.table("category_risk_scores"),
+                self.sources.ownership))
+        return self.test_results["marts"]
 
 
 def _staging(w: Warehouse) -> DataFrame:
     return staging.stage_transactions(w.sources.actions, w.sources.ownership)
 
 
-def _staging_tests(w: Warehouse) -> None:
-    w.record_tests("staging", staging.staging_tests(w.table("staging")))
+def _staging_tests(w: Warehouse, staged: DataFrame) -> None:
+    w.record_tests("staging", staging.staging_tests(staged))
 
 
-def _warehouse_tests(w: Warehouse) -> None:
-    tables = {name: w.table(name) for name in
-              ("dim_date", "dim_supplier", "dim_product_service", "dim_agency",
-               "dim_location", "dim_contract", "price_fact")}
-    tables["fact"] = w._tables["fact"]
-    w.record_tests("warehouse", warehouse.warehouse_tests(tables))
-
-
-def _mart_tests(w: Warehouse) -> None:
+def _score_tests(w: Warehouse, scores: DataFrame) -> None:
     from . import quality
-    scores = w._tables["category_risk_scores"]
-    w.record_tests("marts", quality.mart_tests(
-        w.table("fact"), w.table("supplier_monthly_metrics"),
-        w.table("category_monthly_metrics"), scores, w.sources.ownership))
+    from ..operators.checks import test_result
+    w.record_tests("scores", test_result("risk_score_within_bounds", quality.check_score_bounds(scores))
+                   .unionByName(test_result("material_groups_are_named",
+                                            quality.check_material_groups_named(scores))))
 
 
 BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
@@ -130,12 +162,30 @@ BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
         w.table("dim_contract"), w.table("dim_supplier"), w.table("dim_product_service")),
 }
 
-AFTER_BUILD: dict[str, Callable[[Warehouse], None]] = {
+AFTER_BUILD: dict[str, Callable[[Warehouse, DataFrame], None]] = {
     "staging": _staging_tests,
-    "fact": _warehouse_tests,
-    "category_risk_scores": _mart_tests,
+    "category_risk_scores": _score_tests,
 }
 
+# Models each model reads (beyond the input tables).
+DEPENDS: dict[str, tuple[str, ...]] = {
+    "dim_date": ("staging",), "dim_agency": ("staging",), "dim_location": ("staging",),
+    "dim_product_service": ("staging",), "dim_supplier": ("staging",), "dim_contract": ("staging",),
+    "fact": ("staging",), "price_fact": ("price_index",),
+    "category_monthly_metrics": ("fact",), "category_monthly_behavior": ("fact",),
+    "supplier_monthly_metrics": ("fact", "dim_supplier"),
+    "category_risk_scores": ("category_monthly_metrics", "category_monthly_behavior", "price_fact"),
+    "contract_risk_summary": ("dim_contract", "dim_supplier", "dim_product_service"),
+}
+
+BUILD_LEVELS = (
+    ("staging", "price_index"),
+    ("price_fact", "dim_date", "dim_agency", "dim_location", "dim_product_service", "dim_supplier",
+     "dim_contract", "fact"),
+    ("category_monthly_metrics", "category_monthly_behavior", "supplier_monthly_metrics"),
+    ("category_risk_scores", "contract_risk_summary"),
+)
+
 BUILD_ORDER = ("staging", "price_index", "price_fact", "dim_date", "dim_agency", "dim_location",
                "dim_product_service", "dim_supplier", "dim_contract", "fact",
                "category_monthly_metrics", "category_monthly_behavior",

@@ -49,6 +49,25 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+# Archive columns that staging or the raw views read, in archive order. Copies of one
+# transaction that differ only outside these columns stage identically, so ties
+# between copies are broken on these alone and the other columns are never scanned.
+COPY_TIE_BREAK_COLUMNS = (
+    "contract_transaction_unique_key", "contract_award_unique_key", "award_id_piid",
+    "modification_number", "parent_award_id_piid", "federal_action_obligation",
+    "current_total_value_of_award", "base_and_all_options_value", "potential_total_value_of_award",
+    "action_date", "action_date_fiscal_year", "period_of_performance_start_date",
+    "period_of_performance_current_end_date", "period_of_performance_potential_end_date",
+    "awarding_agency_code", "awarding_agency_name", "awarding_sub_agency_name",
+    "awarding_office_code", "awarding_office_name", "recipient_uei", "recipient_name",
+    "recipient_parent_uei", "recipient_parent_name", "recipient_country_code", "recipient_state_code",
+    "primary_place_of_performance_country_code", "primary_place_of_performance_state_code",
+    "award_type", "type_of_contract_pricing", "transaction_description", "action_type",
+    "product_or_service_code", "product_or_service_code_description", "naics_code", "naics_description",
+    "dod_acquisition_program_description", "extent_competed", "number_of_offers_received",
+    "usaspending_permalink", "last_modified_date",
+)
+
 # The 16 raw columns the raw-table views show.
 RAW_VIEW_COLUMNS = (
     "contract_transaction_unique_key", "contract_award_unique_key", "modification_number",
