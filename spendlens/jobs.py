@@ -469,6 +469,21 @@ def monthly_refresh(spark: SparkSession, data_dir: str, run_date=None,
     return _run_summary(spark, w, exports)
 
 
+# Row order of the report-sized exports: (column, descending) pairs.
+EXPORT_ORDER = {
+    "month": [("month_start", False)],
+    "category_group": [("psc_group", False)],
+    "category_group_monthly": [("month_start", False), ("psc_group", False)],
+    "category_detail_monthly": [("month_start", False), ("psc_code", False)],
+    "price_index": [("series_id", False), ("month_start", False)],
+    "qa_yearly_totals": [("fiscal_year", False), ("scope_basis", False)],
+    "qa_field_coverage": [("fiscal_year", False)],
+    "qa_top_suppliers": [("net_obligation", True), ("supplier_name", False)],
+    "qa_supplier_by_year": [("supplier_name", False), ("fiscal_year", False)],
+    "qa_reported_names": [("fiscal_year", False), ("supplier_name", False), ("net_obligation", True)],
+}
+
+
 def _export_all(spark: SparkSession, w) -> DataFrame:
     from .plans import reports as r
     out = f"{shared_dir(spark)}/exports-{uuid.uuid4().hex}"
@@ -494,7 +509,8 @@ def _export_all(spark: SparkSession, w) -> DataFrame:
         "qa_supplier_by_year": (quality.qa_supplier_by_year(w.table("fact"), w.table("dim_supplier")), True),
         "qa_reported_names": (quality.qa_reported_names(w.table("staging")), True),
     }
-    counts = [(name, export_csv(df, f"{out}/{name}.csv", single_file=single))
+    counts = [(name, export_csv(r.ordered(df, EXPORT_ORDER[name]) if single and name in EXPORT_ORDER else df,
+                                f"{out}/{name}.csv", single_file=single))
               for name, (df, single) in exports.items()]
     w.build_all()
     sizes = quality.qa_table_sizes(spark, {name: w.path(name) for name in w._tables})

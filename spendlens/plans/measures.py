@@ -283,3 +283,107 @@ def reference_sql() -> dict[str, str]:
         "contract_value_by_group": CONTRACT_VALUE_SQL,
     }
     return {name: with_ctes(sql, ctes) for name, sql in queries.items()}
+
+
+def group_hhi() -> Column:
+    """Mean HHI of the selected rows; meaningful when one group is selected."""
+    return F.avg("hhi")
+
+
+def headline_measures(months: DataFrame, groups: DataFrame, details: DataFrame,
+                      selected_months: list | None = None, psc_groups: list[str] | None = None) -> DataFrame:
+    """The headline measures for one report selection, as one row.
+
+    Month and group selections filter the group- and code-level extracts. Snapshot
+    measures (trailing sums, shares, exposure, tier 1) are NULL unless exactly one
+    month is selected; the count is of selected months, not of months with data.
+    """
+    month_table = months.select("month_start")
+    if selected_months is not None:
+        month_table = month_table.filter(F.col("month_start").isin(*selected_months))
+    g = groups.join(calendar_broadcast(month_table), "month_start", "left_semi")
+    c = details.join(calendar_broadcast(month_table), "month_start", "left_semi")
+    if psc_groups is not None:
+        g = g.filter(F.col("psc_group").isin(*psc_groups))
+        c = c.filter(F.col("psc_group").isin(*psc_groups))
+    one_month = month_table.agg((F.count(F.lit(1)) == 1).alias("_one")).first()["_one"]
+    ga = g.agg(total_obligation().alias("total_obligation"),
+               trailing_12m_obligation().alias("_t"), concentrated_obligation().alias("_conc"),
+               weighted_not_competed().alias("_nc"), total_cost_escalation_exposure().alias("_exp"),
+               group_hhi().alias("_hhi"))
+    ca = c.agg(tier1_obligation().alias("_tier1"), tier1_categories().alias("_tier1_n"))
+    row_g, row_c = ga.first(), ca.first()
+
+    def snap(v):
+        return v if one_month else None
+
+    t = snap(row_g["_t"])
+    spark = groups.sparkSession
+    ratio = (lambda a, b: None if a is None or b in (None, 0) else float(a) / float(b))
+    values = [(row_g["total_obligation"], t, snap(row_g["_conc"]), ratio(snap(row_g["_conc"]), t),
+               ratio(snap(row_g["_nc"]), t), snap(row_g["_exp"]), snap(row_c["_tier1"]),
+               int(row_c["_tier1_n"] or 0) if one_month else 0, ratio(snap(row_c["_tier1"]), t),
+               snap(row_g["_hhi"]))]
+    return spark.createDataFrame(values, "total_obligation decimal(38,2), trailing_12m_obligation decimal(38,2), "
+                                         "concentrated_obligation decimal(38,2), concentrated_share double, "
+                                         "not_competed_share double, total_cost_escalation_exposure double, "
+                                         "tier1_obligation decimal(38,2), tier1_categories bigint, "
+                                         "tier1_share double, group_hhi double")
+
+
+def executive_overview(months: DataFrame, groups: DataFrame, details: DataFrame, month) -> dict[str, DataFrame]:
+    """The executive page for one month: headline measures, material codes with score
+    and spend, the concentrated share over all months, and tier 1 codes by spend."""
+    material = (details.filter((F.col("month_start") == F.lit(month)) & F.col("is_material"))
+                .select("psc_code", "psc_description", "risk_score", "t12m_obligation", "priority_tier"))
+    tier1 = material.filter(F.col("priority_tier").startswith("1")).orderBy(F.col("t12m_obligation").desc())
+    return {
+        "headline": headline_measures(months, groups, details, [month]),
+        "material_codes": material,
+        "concentrated_share_trend": headline_measures_by_month(months, groups, details).select(
+            "month_start", "concentrated_share"),
+        "tier1_codes": tier1,
+    }
+
+
+def supplier_risk(supplier_rows: DataFrame, months: DataFrame, fiscal_years: list[int] | None = None,
+                  psc_groups: list[str] | None = None, k: int = 15) -> dict[str, DataFrame]:
+    """The supplier page under year and group selections: top suppliers, the yearly
+    share of the six largest, the supplier table and the active supplier count."""
+    rows = with_fiscal_year(supplier_rows, months)
+    if fiscal_years is not None:
+        rows = rows.filter(F.col("fiscal_year").isin(*fiscal_years))
+    if psc_groups is not None:
+        rows = rows.filter(F.col("psc_group").isin(*psc_groups))
+    table = rows.groupBy("supplier_key", "supplier_name").agg(
+        supplier_obligation().alias("supplier_obligation"),
+        F.sum("not_competed_obligation").alias("_nc"),
+        F.sum("modification_count").cast("bigint").alias("modifications"))
+    total = F.sum("supplier_obligation").over(Window.partitionBy())
+    table = table.select("supplier_key", "supplier_name", "supplier_obligation",
+                         fn.safe_ratio(F.col("supplier_obligation"), total).alias("supplier_share"),
+                         fn.safe_ratio(F.col("_nc"), F.col("supplier_obligation")).alias("not_competed_share"),
+                         "modifications")
+    return {
+        "top_suppliers": table.orderBy(F.col("supplier_obligation").desc_nulls_last(),
+                                       F.col("supplier_name").asc_nulls_last()).limit(k),
+        "top6_yearly_share": top6_supplier_yearly_share(rows.drop("fiscal_year"), months),
+        "supplier_table": table,
+        "active_suppliers": rows.agg(active_suppliers().alias("active_suppliers")),
+    }
+
+
+def commodity_cost_risk(groups: DataFrame, categories: DataFrame, prices: DataFrame, month,
+                        core_only: bool = True) -> dict[str, DataFrame]:
+    """The commodity page: HHI trend per group, the category matrix for one month, and
+    the mean price change per series and month."""
+    cats = categories.filter(F.col("is_core_aerospace_product")) if core_only else categories
+    matrix = commodity_cost_matrix(groups, cats) if core_only else groups.join(
+        bounded_broadcast(cats.select("psc_group", "category_name")), "psc_group", "inner").select(
+        "psc_group", "month_start", "category_name", "t12m_obligation", "hhi", "not_competed_share",
+        "price_yoy_change", "cost_escalation_exposure")
+    return {
+        "hhi_trend": matrix.select("psc_group", "category_name", "month_start", "hhi"),
+        "category_matrix": matrix.filter(F.col("month_start") == F.lit(month)),
+        "price_change": prices.groupBy("series_id", "month_start").agg(F.avg("yoy_change").alias("yoy_change")),
+    }

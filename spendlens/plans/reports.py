@@ -145,3 +145,10 @@ def reference_sql() -> dict[str, str]:
     names = ("extract_month", "extract_category_group", "extract_group_monthly", "extract_detail_monthly",
              "extract_supplier_monthly", "extract_contracts", "extract_price_index")
     return {n: with_ctes(f"SELECT * FROM {n}", ctes) for n in names}
+
+
+def ordered(df: DataFrame, keys: list[tuple[str, bool]]) -> DataFrame:
+    """Sort by (column, descending) pairs with NULLs after values ascending and before
+    values descending."""
+    cols = [F.col(c).desc_nulls_first() if desc else F.col(c).asc_nulls_last() for c, desc in keys]
+    return df.orderBy(*cols)

@@ -276,3 +276,35 @@ def test_staging_is_independent_of_input_order_and_partitions(spark, data_root):
     a = staging.stage_transactions(actions, rules)
     b = staging.stage_transactions(actions.repartition(7).orderBy(F.rand(3)), rules)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_snapshot_measures_need_exactly_one_month(spark):
+    months = spark.createDataFrame([(D("2020-01-01"),), (D("2020-02-01"),)], "month_start date")
+    groups = spark.createDataFrame(
+        [("15", D("2020-01-01"), Decimal("10"), Decimal("100"), "High", 0.5, 2.0, 3000),
+         ("15", D("2020-02-01"), Decimal("20"), Decimal("110"), "Low", 1.0, 1.0, 1000)],
+        "psc_group string, month_start date, month_obligation decimal(38,2), t12m_obligation decimal(38,2), "
+        "concentration_band string, not_competed_share double, cost_escalation_exposure double, hhi int")
+    details = spark.createDataFrame(
+        [("1510", "15", D("2020-01-01"), Decimal("60"), 1)],
+        "psc_code string, psc_group string, month_start date, t12m_obligation decimal(38,2), priority_rank int")
+    one = measures.headline_measures(months, groups, details, [D("2020-01-01")]).first()
+    both = measures.headline_measures(months, groups, details).first()
+    empty = measures.headline_measures(months, groups, details, [D("2021-01-01")]).first()
+    assert (int(one.total_obligation), int(one.trailing_12m_obligation)) == (10, 100)
+    assert (one.concentrated_share, one.tier1_categories, one.tier1_share) == (1.0, 1, 0.6)
+    assert one.not_competed_share == 0.5 and one.group_hhi == 3000
+    assert int(both.total_obligation) == 30
+    assert (both.trailing_12m_obligation, both.concentrated_share, both.tier1_categories) == (None, None, 0)
+    assert (empty.total_obligation, empty.trailing_12m_obligation) == (None, None)
+
+
+def test_lookup_csv_keeps_commas_and_types(spark):
+    import tempfile
+    from spendlens.sources.lookups import LOOKUP_SCHEMAS, load_lookup
+    folder = tempfile.mkdtemp(prefix="spendlens-lookup-")
+    with open(f"{folder}/names.csv", "w") as fh:
+        fh.write('category_name,psc_group\n"Aircraft, parts",15\nDefense research,AC\n')
+    got = load_lookup(spark, f"{folder}/names.csv", LOOKUP_SCHEMAS["category_names"]).collect()
+    assert sorted((r.psc_group, r.category_name) for r in got) == [("15", "Aircraft, parts"),
+                                                                    ("AC", "Defense research")]
