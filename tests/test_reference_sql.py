@@ -7,12 +7,16 @@ import pytest
 from spendlens import jobs
 from spendlens.compare import diff_rows, duckdb_rows, register_tables, spark_rows
 from spendlens.plans import analysis, marts, measures, quality, reports, staging, warehouse
+from spendlens.sources import raw_store
 from spendlens.tables import INPUT_TABLES
 
 REFERENCE = {}
-for module in (staging, warehouse, marts, quality, reports, measures, analysis):
+for module in (staging, warehouse, marts, quality, reports, measures, analysis, raw_store):
     REFERENCE.update(module.reference_sql())
 
+# Jobs whose function name carries their fixed parameter.
+JOB_NAMES = {"reload_fiscal_year": "reload_fiscal_year_2024", "latest_load_totals": "latest_load_totals_2024"}
+
 FOLDERS = ("sf0.001", "odd")
 
 
@@ -32,7 +36,7 @@ def duck(data_root):
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(REFERENCE))
 def test_job_matches_reference_sql(spark, duck, data_root, folder, name):
-    df = getattr(jobs, name)(spark, f"{data_root}/{folder}")
+    df = getattr(jobs, JOB_NAMES.get(name, name))(spark, f"{data_root}/{folder}")
     columns, expected = duckdb_rows(duck[folder], REFERENCE[name])
     assert df.columns == list(columns)
     actual = spark_rows(df)
