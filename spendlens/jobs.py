@@ -516,3 +516,28 @@ def _export_all(spark: SparkSession, w) -> DataFrame:
     sizes = quality.qa_table_sizes(spark, {name: w.path(name) for name in w._tables})
     export_csv(sizes, f"{out}/qa_table_sizes.csv")
     return spark.createDataFrame(counts, "file_name string, row_count bigint")
+
+
+# Report pages ----------------------------------------------------------------------------
+
+def headline_measures_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline measures for the latest report month (a single-month selection)."""
+    months = extract_month(spark, data_dir)
+    latest = months.agg(F.max("month_start")).first()[0]
+    return measures.headline_measures(months, extract_group_monthly(spark, data_dir),
+                                      extract_detail_monthly(spark, data_dir), [latest])
+
+
+def supplier_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier page table over all years and groups: dollars, share of all supplier
+    dollars, not-competed share and modifications."""
+    pages = measures.supplier_risk(extract_supplier_monthly(spark, data_dir), extract_month(spark, data_dir))
+    return pages["supplier_table"]
+
+
+def price_change_by_series_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commodity page: mean year-over-year price change per series and month."""
+    pages = measures.commodity_cost_risk(
+        extract_group_monthly(spark, data_dir), extract_category_group(spark, data_dir),
+        extract_price_index(spark, data_dir), None)
+    return pages["price_change"]

@@ -359,9 +359,9 @@ def supplier_risk(supplier_rows: DataFrame, months: DataFrame, fiscal_years: lis
         supplier_obligation().alias("supplier_obligation"),
         F.sum("not_competed_obligation").alias("_nc"),
         F.sum("modification_count").cast("bigint").alias("modifications"))
-    total = F.sum("supplier_obligation").over(Window.partitionBy())
+    total = rows.agg(F.sum("net_obligation")).first()[0]
     table = table.select("supplier_key", "supplier_name", "supplier_obligation",
-                         fn.safe_ratio(F.col("supplier_obligation"), total).alias("supplier_share"),
+                         fn.safe_ratio(F.col("supplier_obligation"), F.lit(total)).alias("supplier_share"),
                          fn.safe_ratio(F.col("_nc"), F.col("supplier_obligation")).alias("not_competed_share"),
                          "modifications")
     return {
