@@ -15,6 +15,7 @@ from .. import functions as fn
 from ..operators.concentration import concentration
 from ..operators.dedup import oldest_copy_first
 from ..operators.joins import bounded_broadcast
+from ..operators.quantiles import exact_medians
 from ..operators.trailing import expand_trailing
 from .staging import in_scope_actions, latest_transaction_copy
 
@@ -175,7 +176,7 @@ def schedule_slip_by_supplier(fact: DataFrame, suppliers: DataFrame,
         F.count_if(ext).cast("bigint").alias("extensions"),
         F.coalesce(F.sum(F.when(mod & (moved > 0), moved)), F.lit(0)).cast("bigint").alias("days_added"),
         F.count_distinct(F.when(ext, F.col("contract_key"))).cast("bigint").alias("awards_extended"))
-    names = suppliers.select("supplier_key", "supplier_name")
+    names = bounded_broadcast(suppliers.select("supplier_key", "supplier_name"))
     return agg.join(names, "supplier_key", "left").select(
         "supplier_key", "supplier_name", "modifications", "extensions",
         fn.safe_ratio(F.col("extensions"), F.col("modifications")).alias("extension_rate"),
@@ -226,34 +227,24 @@ def one_row_per_transaction(staged: DataFrame) -> DataFrame:
     return staged.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n")
 
 
-def exact_medians(values: DataFrame, group_col: str, value_col: str) -> DataFrame:
-    """Exact median per group (mean of the two middle values for an even count).
-
-    Values are first counted per (group, value), so the ordered pass runs over distinct
-    values rather than rows; the middle ranks are found from running counts.
-    """
-    counts = values.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(group_col).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(group_col)
-    ranked = counts.select(group_col, value_col, F.sum("_c").over(running).alias("_cum"),
-                           F.sum("_c").over(whole).alias("_n"))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    return ranked.groupBy(group_col).agg(
-        ((F.min(F.when(F.col("_cum") >= lo, F.col(value_col)))
-          + F.min(F.when(F.col("_cum") >= hi, F.col(value_col)))) / 2).alias("median"))
-
-
 def modification_outliers(staged: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Non-zero modifications whose amount is more than ``threshold`` median absolute
-    deviations from their group's median."""
+    deviations from their group's median.
+
+    The modifications and their deviations are checkpointed once each, since both
+    median passes read them several times.
+    """
+    from ..session import shared_dir
+    shared_dir(staged.sparkSession)
     mods = (one_row_per_transaction(staged)
             .filter(F.col("is_modification") & (F.col("obligation_amount") != 0))
-            .select("transaction_key", "psc_group", "obligation_amount"))
-    med = exact_medians(mods, "psc_group", "obligation_amount").withColumnRenamed("median", "_med")
-    with_med = mods.join(med, "psc_group", "inner").withColumn(
-        "_dev", F.abs(F.col("obligation_amount") - F.col("_med")))
-    mad = exact_medians(with_med.select("psc_group", "_dev"), "psc_group", "_dev").withColumnRenamed("median", "_mad")
+            .select("transaction_key", "psc_group", "obligation_amount")).checkpoint(eager=True)
+    med = bounded_broadcast(exact_medians(mods, "psc_group", "obligation_amount")
+                            .withColumnRenamed("median", "_med").checkpoint(eager=True))
+    with_med = (mods.join(med, "psc_group", "inner")
+                .withColumn("_dev", F.abs(F.col("obligation_amount") - F.col("_med")))).checkpoint(eager=True)
+    mad = bounded_broadcast(exact_medians(with_med.select("psc_group", "_dev"), "psc_group", "_dev")
+                            .withColumnRenamed("median", "_mad").checkpoint(eager=True))
     scored = with_med.join(mad, "psc_group", "inner")
     kept = scored.filter((F.col("_mad") > 0) & (F.col("_dev") > F.lit(threshold) * F.col("_mad")))
     return kept.select(

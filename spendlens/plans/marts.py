@@ -87,7 +87,7 @@ def supplier_monthly_metrics(fact: DataFrame, suppliers: DataFrame,
         F.count_distinct("contract_key").cast("bigint").alias("contract_count"),
         F.count_if(F.col("is_modification")).cast("bigint").alias("modification_count"),
         F.sum(F.when(F.col("is_not_competed"), F.col("obligation_amount"))).cast("decimal(28,2)").alias("not_competed_obligation"))
-    names = suppliers.select("supplier_key", "supplier_name")
+    names = bounded_broadcast(suppliers.select("supplier_key", "supplier_name"))
     named = monthly.join(names, "supplier_key", "inner")
     group_month = Window.partitionBy("psc_group", "month_start")
     month_index = F.year("month_start") * 12 + F.month("month_start")
@@ -182,7 +182,7 @@ def name_categories_by_code(df: DataFrame, names: DataFrame) -> DataFrame:
 def contract_risk_summary(contracts: DataFrame, suppliers: DataFrame, products: DataFrame) -> DataFrame:
     """Award drilldown: the contract dimension with supplier and category names and the
     growth of net dollars since the first action."""
-    s = suppliers.select("supplier_key", "supplier_name")
+    s = bounded_broadcast(suppliers.select("supplier_key", "supplier_name"))
     p = bounded_broadcast(products.select("psc_key", "psc_code", "psc_description", "category_name"))
     joined = contracts.join(s, "supplier_key", "inner").join(p, "psc_key", "inner")
     return joined.select(

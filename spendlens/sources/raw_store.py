@@ -59,9 +59,10 @@ def load_log_rows(actions: DataFrame) -> DataFrame:
 class RawStore:
     """Raw table and load log under ``root`` (a folder every executor can reach)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rows_per_writer: int = 2_000_000):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.rows_per_writer = rows_per_writer
         self.raw_path = f"{self.root}/raw_contract_actions"
         self.log_path = f"{self.root}/load_log"
 
@@ -78,9 +79,18 @@ class RawStore:
         if files is not None:
             actions = actions.filter(F.col(schemas.SOURCE_FILE).isin(*files))
         entries = load_log_rows(actions).collect()
-        # Cluster rows by archive so each partition folder is written by one task
-        # (the archive is the unit of reload), not by every task that saw a row of it.
-        kept = filter_scope(blank_fields_to_null(actions)).repartition(F.col(schemas.SOURCE_FILE))
+        # Cluster rows by archive so a partition folder is written by few tasks, and
+        # spread a large archive over ceil(rows / rows_per_writer) writers so one huge
+        # file never lands on a single task.
+        spread = self.spark.createDataFrame(
+            [(e.source_file, max(1, -(-e.rows_loaded // self.rows_per_writer))) for e in entries],
+            "_file string, _spread int")
+        kept = filter_scope(blank_fields_to_null(actions))
+        kept = (kept.join(F.broadcast(spread), kept[schemas.SOURCE_FILE].eqNullSafe(spread["_file"]), "left")
+                    .repartition(F.col(schemas.SOURCE_FILE),
+                                 F.pmod(F.xxhash64(F.col("contract_transaction_unique_key")),
+                                        F.coalesce(F.col("_spread"), F.lit(1))))
+                    .select(*schemas.RAW_COLUMNS))
         (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(schemas.SOURCE_FILE).parquet(self.raw_path))
         emptied = [e.source_file for e in entries if e.rows_loaded == 0]

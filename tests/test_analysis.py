@@ -99,3 +99,17 @@ def test_ownership_chain_follows_every_hop(spark):
     got = {r.transaction_key: (r.single_hop_name, r.ultimate_parent_name, r.hops)
            for r in analysis.ownership_chain_closure(staged, rules).collect()}
     assert got == {"T1": ("BETA", "DELTA", 3), "T2": ("ALPHA", "ALPHA", 0), "T3": ("LOOP2", "LOOP2", 1)}
+
+
+def test_exact_medians_match_brute_force(spark):
+    import random
+    import statistics
+    from spendlens.operators.quantiles import exact_medians
+    rng = random.Random(11)
+    rows = [("hot", Decimal(rng.randrange(-5000, 5000)) / 100) for _ in range(3000)]
+    rows += [("small", Decimal(v)) for v in (5, 1, 3, 3)] + [("one", Decimal("7.25"))]
+    rows += [("ties", Decimal("2.00")) for _ in range(50)]
+    df = spark.createDataFrame(rows, "g string, v decimal(18,2)")
+    got = {r.g: r.median for r in exact_medians(df, "g", "v", buckets=16).collect()}
+    for g in ("hot", "small", "one", "ties"):
+        assert got[g] == statistics.median([v for k, v in rows if k == g])
