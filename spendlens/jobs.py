@@ -70,28 +70,34 @@ def latest_load_totals_2024(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed price observations (gaps dropped) labelled with their series."""
     return _w(spark, data_dir).table("price_index")
 
 
 def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per price series: observations kept and first and last dates."""
     return warehouse.price_coverage(_w(spark, data_dir).table("price_index"))
 
 
 # Staging ---------------------------------------------------------------------------------
 
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, de-duplicated transactions under the owner at the time."""
     return _w(spark, data_dir).table("staging")
 
 
 def latest_transaction_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest in-scope copy of every transaction, as raw text."""
     return raw_view(staging.latest_transaction_copy(read_contract_actions(spark, data_dir)))
 
 
 def apply_supplier_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged transaction's reported parent and resolved owner."""
     return staging.staged_ownership_view(_w(spark, data_dir).table("staging"))
 
 
 def check_staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging data tests: unique key, required columns, scope labels."""
     w = _w(spark, data_dir)
     w.table("staging")
     return w.test_results["staging"]
@@ -100,112 +106,137 @@ def check_staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 # Warehouse -------------------------------------------------------------------------------
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily calendar with fiscal year and quarter."""
     return _w(spark, data_dir).table("dim_date")
 
 
 def build_dim_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agency, sub-agency and office dimension with hashed keys."""
     return _w(spark, data_dir).table("dim_agency")
 
 
 def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place-of-performance dimension with a domestic flag."""
     return _w(spark, data_dir).table("dim_location")
 
 
 def build_dim_product_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product and service codes with description, group, name and type."""
     return _w(spark, data_dir).table("dim_product_service")
 
 
 def build_dim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidated suppliers with identifier counts and home state."""
     return _w(spark, data_dir).table("dim_supplier")
 
 
 def build_dim_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Award dimension from first and latest actions and totals."""
     return _w(spark, data_dir).table("dim_contract")
 
 
 def build_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction fact keyed to the dimensions, with end-date moves."""
     return _w(spark, data_dir).table("fact")
 
 
 def build_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index with the change twelve observations back."""
     return _w(spark, data_dir).table("price_fact")
 
 
 def check_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse data tests: unique and required keys, relationships."""
     return _w(spark, data_dir).run_warehouse_tests()
 
 
 # Marts -----------------------------------------------------------------------------------
 
 def category_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 12-month spend, suppliers, HHI, top shares and competition per category-month."""
     return _w(spark, data_dir).table("category_monthly_metrics")
 
 
 def category_monthly_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 12-month new awards, modifications, extensions and rates per category-month."""
     return _w(spark, data_dir).table("category_monthly_behavior")
 
 
 def supplier_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier spend per group and month with share and trailing sum."""
     return _w(spark, data_dir).table("supplier_monthly_metrics")
 
 
 def category_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Material-only percentile risk score, band and priority tier per category-month."""
     return _w(spark, data_dir).table("category_risk_scores")
 
 
 def contract_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Award drilldown with supplier, category and dollar growth."""
     return _w(spark, data_dir).table("contract_risk_summary")
 
 
 # Checks ----------------------------------------------------------------------------------
 
 def check_hhi_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category-months whose HHI or top-four share is out of range."""
     return quality.check_hhi_bounds(_w(spark, data_dir).table("category_monthly_metrics"))
 
 
 def check_score_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores out of range or on rows that are not material."""
     return quality.check_score_bounds(_w(spark, data_dir).table("category_risk_scores"))
 
 
 def check_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marts whose totals differ from the fact's by more than a cent."""
     w = _w(spark, data_dir)
     return quality.check_reconciliation(w.table("fact"), w.table("supplier_monthly_metrics"),
                                         w.table("category_monthly_metrics"))
 
 
 def check_material_groups_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Material product groups without a proper name."""
     return quality.check_material_groups_named(_w(spark, data_dir).table("category_risk_scores"))
 
 
 def check_ownership_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of ownership rules for one name whose intervals overlap."""
     return quality.check_ownership_overlap(_w(spark, data_dir).sources.ownership)
 
 
 # QA reports ------------------------------------------------------------------------------
 
 def qa_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, contracts, suppliers and dollars by fiscal year and scope."""
     return quality.qa_yearly_totals(_w(spark, data_dir).table("fact"))
 
 
 def qa_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fiscal year: competition not reported, offers missing, program dollars."""
     return quality.qa_field_coverage(_w(spark, data_dir).table("staging"))
 
 
 def qa_top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 largest suppliers by net dollars."""
     w = _w(spark, data_dir)
     return quality.qa_top_suppliers(w.table("fact"), w.table("dim_supplier"))
 
 
 def qa_supplier_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier-years with at least $50 million in absolute net dollars."""
     w = _w(spark, data_dir)
     return quality.qa_supplier_by_year(w.table("fact"), w.table("dim_supplier"))
 
 
 def qa_reported_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large dollars by year, resolved and reported names, parent UEI and recipient."""
     return quality.qa_reported_names(_w(spark, data_dir).table("staging"))
 
 
 def qa_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and stored bytes per written model, largest first."""
     w = _w(spark, data_dir)
     w.build_all()
     return quality.qa_table_sizes(spark, {name: w.path(name) for name in w._tables})
@@ -214,32 +245,39 @@ def qa_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Report extracts -------------------------------------------------------------------------
 
 def extract_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report month table with fiscal labels."""
     return reports.extract_month(_w(spark, data_dir).table("dim_date"))
 
 
 def extract_category_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report category table: name, type and core flag per group."""
     return reports.extract_category_group(_w(spark, data_dir).table("dim_product_service"))
 
 
 def extract_group_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group-level scores with numeric priority rank."""
     return reports.extract_group_monthly(_w(spark, data_dir).table("category_risk_scores"))
 
 
 def extract_detail_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code-level scores with description, group and priority rank."""
     w = _w(spark, data_dir)
     return reports.extract_detail_monthly(w.table("category_risk_scores"), w.table("dim_product_service"))
 
 
 def extract_supplier_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier spend per group and month, missing not-competed as 0."""
     return reports.extract_supplier_monthly(_w(spark, data_dir).table("supplier_monthly_metrics"))
 
 
 def extract_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Awards with at least $1 million in absolute net dollars."""
     w = _w(spark, data_dir)
     return reports.extract_contracts(w.table("contract_risk_summary"), w.table("dim_product_service"))
 
 
 def extract_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index with year-over-year change."""
     return reports.extract_price_index(_w(spark, data_dir).table("price_fact"))
 
 
@@ -252,36 +290,43 @@ def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 # Report measures -------------------------------------------------------------------------
 
 def headline_measures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Executive headline measures for every report month."""
     return measures.headline_measures_by_month(
         extract_month(spark, data_dir), extract_group_monthly(spark, data_dir),
         extract_detail_monthly(spark, data_dir))
 
 
 def supplier_measures_by_group_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier page measures per group and fiscal year."""
     return measures.supplier_measures_by_group_year(
         extract_supplier_monthly(spark, data_dir), extract_month(spark, data_dir))
 
 
 def top_suppliers_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 largest suppliers of each group with shares."""
     return measures.top_suppliers_by_group(extract_supplier_monthly(spark, data_dir))
 
 
 def top6_supplier_yearly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly dollar share of the six largest suppliers."""
     return measures.top6_supplier_yearly_share(
         extract_supplier_monthly(spark, data_dir), extract_month(spark, data_dir))
 
 
 def commodity_cost_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core groups per month: trailing spend, HHI, competition, price exposure."""
     return measures.commodity_cost_matrix(
         extract_group_monthly(spark, data_dir), extract_category_group(spark, data_dir))
 
 
 def contract_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Not-competed large awards of group 15, as the drilldown page lists them."""
     return measures.contract_drilldown(extract_contracts(spark, data_dir), psc_group="15",
                                        is_not_competed=True)
 
 
 def contract_value_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and value of large awards per group and competition status."""
     return measures.contract_value_by_group(extract_contracts(spark, data_dir))
 
 
@@ -307,98 +352,120 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 # Analyses --------------------------------------------------------------------------------
 
 def state_exposure_t12m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing dollars per place and group with the place's share."""
     w = _w(spark, data_dir)
     return analysis.state_exposure_t12m(w.table("fact"), w.table("dim_location"))
 
 
 def agency_concentration_t12m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier concentration of each sub-agency's trailing spend."""
     w = _w(spark, data_dir)
     return analysis.agency_concentration_t12m(w.table("fact"), w.table("dim_agency"))
 
 
 def naics_concentration_t12m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier concentration of trailing spend per industry code."""
     return analysis.naics_concentration_t12m(_w(spark, data_dir).table("staging"))
 
 
 def ownership_consolidation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HHI with owners resolved versus names as reported, per group-month."""
     return analysis.ownership_consolidation_impact(_w(spark, data_dir).table("staging"))
 
 
 def real_dollar_obligations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly group dollars in October 2017 prices."""
     w = _w(spark, data_dir)
     return analysis.real_dollar_obligations(w.table("staging"), w.sources.price_map, w.table("price_fact"))
 
 
 def supplier_entry_exit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active, entering and last-seen suppliers per group and fiscal year."""
     return analysis.supplier_entry_exit(_w(spark, data_dir).table("fact"))
 
 
 def award_growth_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Awards grown to three times their first action by $10 million or more."""
     return analysis.award_growth_outliers(_w(spark, data_dir).table("contract_risk_summary"))
 
 
 def schedule_slip_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier: modifications, extensions, rate, days added, awards extended."""
     w = _w(spark, data_dir)
     return analysis.schedule_slip_by_supplier(w.table("fact"), w.table("dim_supplier"))
 
 
 def sole_source_trend_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Not-competed dollars and share per agency and fiscal year."""
     w = _w(spark, data_dir)
     return analysis.sole_source_trend_by_agency(w.table("fact"), w.table("dim_agency"))
 
 
 def obligation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dollars and actions for all subtotals of fiscal year, agency and group."""
     return analysis.obligation_cube(_w(spark, data_dir).table("staging"))
 
 
 def recipient_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent UEIs that resolve to several supplier names."""
     return analysis.recipient_name_variants(_w(spark, data_dir).table("staging"))
 
 
 def modification_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modifications far from their group's median by a robust score."""
     return analysis.modification_outliers(_w(spark, data_dir).table("staging"))
 
 
 def award_vehicle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Awards rolled up through parent links to their top vehicle."""
     return analysis.award_vehicle_rollup(_w(spark, data_dir).table("dim_contract"))
 
 
 def ownership_chain_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ultimate owner of each transaction through every ownership hop."""
     w = _w(spark, data_dir)
     return analysis.ownership_chain_closure(w.table("staging"), w.sources.ownership)
 
 
 def approx_distinct_recipients_by_group_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HLL estimate of distinct recipients per group and month."""
     return analysis.approx_distinct_recipients_by_group_month(_w(spark, data_dir).table("staging"))
 
 
 def approx_action_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amounts per group."""
     return analysis.approx_action_size_quantiles(_w(spark, data_dir).table("staging"))
 
 
 def audit_sample_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded uniform sample of up to 20 transactions per group."""
     return analysis.audit_sample_actions(_w(spark, data_dir).table("staging"), k=20)
 
 
 def cast_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values that staging's strict casts would reject."""
     return analysis.cast_failures(staging.latest_transaction_copy(read_contract_actions(spark, data_dir)))
 
 
 def transaction_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct in-scope copy of each transaction as a version."""
     return analysis.transaction_revision_history(read_contract_actions(spark, data_dir))
 
 
 def late_action_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly group dollars from full archives versus all files, where they differ."""
     return analysis.late_action_restatement(read_contract_actions(spark, data_dir))
 
 
 # Learning --------------------------------------------------------------------------------
 
 def predict_schedule_extension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a modification extends the end date over 30 days."""
     return learning.predict_schedule_extension(_w(spark, data_dir).table("staging"))
 
 
 def classify_psc_group_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product group predicted from a base action's description."""
     return learning.classify_psc_group_from_text(_w(spark, data_dir).table("staging"))
 
 
@@ -415,10 +482,12 @@ def incremental_stage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_group_obligations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-month forecast of each group's monthly dollars."""
     return analysis.forecast_group_obligations(_w(spark, data_dir).table("staging"))
 
 
 def supplier_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company names that reduce to one name key, as ownership-rule candidates."""
     return analysis.supplier_name_clusters(_w(spark, data_dir).table("staging"))
 
 

@@ -45,6 +45,8 @@ class Warehouse:
             self.sources.actions = actions
         self._tables: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {name: threading.Lock() for name in BUILDERS}
+        self._suite_lock = threading.Lock()
+        self._mart_lock = threading.Lock()
         self.test_results: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -94,19 +96,34 @@ class Warehouse:
         self.test_results[suite] = stored
         return stored
 
-    def build_all(self, run_tests: bool = True, threads: int = 4) -> dict[str, DataFrame]:
-        """Every model, with independent models of a level built concurrently, then the
-        warehouse and mart test suites."""
-        with ThreadPoolExecutor(max_workers=threads) as pool:
-            for level in BUILD_LEVELS:
-                list(pool.map(self.table, level))
+    def build_all(self, run_tests: bool = True, threads: int = 8) -> dict[str, DataFrame]:
+        """Every model and, optionally, the warehouse and mart test suites.
+
+        Each model starts as soon as the models it reads exist, so independent branches
+        (dimensions, marts, test suites) run as concurrent Spark jobs.
+        """
+        tasks = list(BUILD_ORDER)
         if run_tests:
-            self.run_warehouse_tests()
-            self.run_mart_tests()
+            tasks += ["_warehouse_tests", "_mart_tests"]
+
+        def run(task: str) -> None:
+            if task == "_warehouse_tests":
+                self.run_warehouse_tests()
+            elif task == "_mart_tests":
+                self.run_mart_tests()
+            else:
+                self.table(task)
+
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            list(pool.map(run, tasks))
         return {name: self._tables[name] for name in BUILD_ORDER}
 
     def run_warehouse_tests(self) -> DataFrame:
         """Unique, not-null and relationship tests of the dimensions and the fact."""
+        with self._suite_lock:
+            return self._warehouse_tests()
+
+    def _warehouse_tests(self) -> DataFrame:
         if "warehouse" not in self.test_results:
             tables = {name: self.table(name) for name in
                       ("dim_date", "dim_supplier", "dim_product_service", "dim_agency",
@@ -116,6 +133,10 @@ class Warehouse:
 
     def run_mart_tests(self) -> DataFrame:
         """Bounds, reconciliation, naming and rule-overlap tests of the marts."""
+        with self._mart_lock:
+            return self._mart_tests()
+
+    def _mart_tests(self) -> DataFrame:
         if "marts" not in self.test_results:
             from . import quality
             self.record_tests("marts", quality.mart_tests(
@@ -178,14 +199,6 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "contract_risk_summary": ("dim_contract", "dim_supplier", "dim_product_service"),
 }
 
-BUILD_LEVELS = (
-    ("staging", "price_index"),
-    ("price_fact", "dim_date", "dim_agency", "dim_location", "dim_product_service", "dim_supplier",
-     "dim_contract", "fact"),
-    ("category_monthly_metrics", "category_monthly_behavior", "supplier_monthly_metrics"),
-    ("category_risk_scores", "contract_risk_summary"),
-)
-
 BUILD_ORDER = ("staging", "price_index", "price_fact", "dim_date", "dim_agency", "dim_location",
                "dim_product_service", "dim_supplier", "dim_contract", "fact",
                "category_monthly_metrics", "category_monthly_behavior",

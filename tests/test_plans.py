@@ -33,3 +33,26 @@ def test_price_scan_reads_only_needed_columns(spark, data_root):
     prices = warehouse.load_price_index(read_price_observations(spark, folder), read_price_series(spark, folder))
     plan = _plan(warehouse.price_coverage(prices))
     assert "ReadSchema: struct<series_id:string,observation_date:string,value:string>" in plan
+
+
+def test_no_job_plans_a_nested_loop_or_cartesian_join(spark, data_root):
+    from spendlens import jobs
+    from spendlens.plans import analysis, marts, measures, quality, reports, staging, warehouse
+    names = set()
+    for module in (staging, warehouse, marts, quality, reports, measures, analysis):
+        names.update(module.reference_sql())
+    names.discard("check_ownership_overlap")
+    folder = f"{data_root}/sf0.001"
+    bad = {}
+    for name in sorted(names):
+        plan = _plan(getattr(jobs, name)(spark, folder))
+        if "NestedLoopJoin" in plan or "CartesianProduct" in plan:
+            bad[name] = plan[:300]
+    assert not bad, bad
+
+
+def test_overlap_check_uses_equi_joins_only(spark, data_root):
+    from spendlens.plans import quality
+    from spendlens.tables import read_ownership_rules
+    plan = _plan(quality.check_ownership_overlap(read_ownership_rules(spark, f"{data_root}/sf0.001")))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
