@@ -316,22 +316,28 @@ def cast_failures(latest: DataFrame) -> DataFrame:
 
 def transaction_revision_history(raw: DataFrame) -> DataFrame:
     """Every distinct in-scope copy of each transaction as a numbered version, oldest
-    first, with its dollar change; the latest copy is current."""
-    copies = in_scope_actions(raw).dropDuplicates()
-    oldest_first = oldest_copy_first(copies)
+    first, with its dollar change; the latest copy is current.
+
+    Versions are numbered by a distributed sort, so a transaction with a very large
+    number of copies is spread over many tasks; the previous version's amount comes
+    from a join on (key, version).
+    """
+    from ..operators.sequence import number_within_key
     key = "contract_transaction_unique_key"
-    w = Window.partitionBy(key).orderBy(*oldest_first)
-    amount = F.col("federal_action_obligation").cast(schemas.MONEY)
-    versioned = copies.select(
-        F.col(key).alias("transaction_key"), F.row_number().over(w).cast("int").alias("version"),
+    copies = in_scope_actions(raw).dropDuplicates()
+    versioned = number_within_key(copies, key, oldest_copy_first(copies), "version", "_n").select(
+        F.col(key).alias("transaction_key"), "version",
         F.col(schemas.SOURCE_FILE).alias("source_file"),
         F.col("last_modified_date").try_cast("timestamp").alias("last_modified_at"),
-        F.col(schemas.LOADED_AT).alias("loaded_at"), amount.alias("obligation_amount"),
-        F.count(F.lit(1)).over(Window.partitionBy(key)).alias("_n"))
-    prev = F.lag("obligation_amount").over(Window.partitionBy("transaction_key").orderBy("version"))
-    return versioned.select(
+        F.col(schemas.LOADED_AT).alias("loaded_at"),
+        F.col("federal_action_obligation").cast(schemas.MONEY).alias("obligation_amount"), "_n")
+    previous = versioned.select(F.col("transaction_key").alias("_k"), (F.col("version") + 1).alias("_v"),
+                                F.col("obligation_amount").alias("_prev"))
+    joined = versioned.join(previous, (F.col("transaction_key").eqNullSafe(F.col("_k")))
+                            & (F.col("version") == F.col("_v")), "left")
+    return joined.select(
         "transaction_key", "version", "source_file", "last_modified_at", "loaded_at", "obligation_amount",
-        (F.col("obligation_amount") - prev).cast("decimal(19,2)").alias("obligation_change"),
+        (F.col("obligation_amount") - F.col("_prev")).cast("decimal(19,2)").alias("obligation_change"),
         (F.col("version") == F.col("_n")).alias("is_current"))
 
 

@@ -113,3 +113,14 @@ def test_exact_medians_match_brute_force(spark):
     got = {r.g: r.median for r in exact_medians(df, "g", "v", buckets=16).collect()}
     for g in ("hot", "small", "one", "ties"):
         assert got[g] == statistics.median([v for k, v in rows if k == g])
+
+
+def test_numbering_within_a_hot_key_is_dense_and_ordered(spark):
+    from spendlens.operators.sequence import number_within_key
+    rows = [("hot", i) for i in range(5000)] + [("cold", i) for i in range(7)] + [(None, 1), (None, 2)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(8)
+    out = number_within_key(df, "k", [F.col("v").asc()], "n", "total").collect()
+    for key, size in (("hot", 5000), ("cold", 7), (None, 2)):
+        got = sorted((r.v, r.n, r.total) for r in out if r.k == key)
+        assert [n for _, n, _ in got] == list(range(1, size + 1))
+        assert {t for _, _, t in got} == {size}
