@@ -239,7 +239,7 @@ def qa_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and stored bytes per written model, largest first."""
     w = _w(spark, data_dir)
     w.build_all()
-    return quality.qa_table_sizes(spark, {name: w.path(name) for name in w._tables})
+    return quality.qa_table_sizes(spark, dict(w._tables))
 
 
 # Report extracts -------------------------------------------------------------------------
@@ -582,7 +582,7 @@ def _export_all(spark: SparkSession, w) -> DataFrame:
                                 f"{out}/{name}.csv", single_file=single))
               for name, (df, single) in exports.items()]
     w.build_all()
-    sizes = quality.qa_table_sizes(spark, {name: w.path(name) for name in w._tables})
+    sizes = quality.qa_table_sizes(spark, dict(w._tables))
     export_csv(sizes, f"{out}/qa_table_sizes.csv")
     return spark.createDataFrame(counts, "file_name string, row_count bigint")
 

@@ -92,6 +92,9 @@ def predict_schedule_extension(staged: DataFrame, train_through: int = 2024,
         F.col("is_modification") & F.col("end_date_moved_days").isNotNull())
     train = feats.filter(F.col("fiscal_year") <= train_through)
     score = feats.filter(F.col("fiscal_year").isin(*score_years))
+    if train.select("label").distinct().count() < 2:
+        empty = "transaction_key string, supplier_key string, extension_probability double"
+        return staged.sparkSession.createDataFrame([], empty)
     model = extension_pipeline().fit(train)
     scored = model.transform(score)
     return scored.select("transaction_key", "supplier_key",
@@ -116,7 +119,10 @@ def classify_psc_group_from_text(staged: DataFrame, train_through: int = 2025,
             .filter((F.col("is_modification") == F.lit(False)) & F.col("transaction_description").isNotNull())
             .select("transaction_key", "fiscal_year", "psc_group",
                     F.col("transaction_description").alias("description")))
-    model = description_pipeline().fit(base.filter(F.col("fiscal_year") <= train_through))
+    train = base.filter(F.col("fiscal_year") <= train_through)
+    if train.limit(1).count() == 0:
+        return staged.sparkSession.createDataFrame([], "transaction_key string, predicted_group string")
+    model = description_pipeline().fit(train)
     labels = model.stages[3].labels
     to_group = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=labels)
     scored = to_group.transform(model.transform(base.filter(F.col("fiscal_year") == score_year)))

@@ -47,9 +47,9 @@ def test_csv_round_trip_of_models(spark, built):
 
 def test_table_sizes_count_rows(spark, built):
     from spendlens.plans import quality
-    paths = {name: built.path(name) for name in ("staging", "fact", "dim_date")}
-    sizes = {r.table_name: (r.rows, r.bytes) for r in quality.qa_table_sizes(spark, paths).collect()}
-    for name in paths:
+    tables = {name: built.table(name) for name in ("staging", "fact", "dim_date")}
+    sizes = {r.table_name: (r.rows, r.bytes) for r in quality.qa_table_sizes(spark, tables).collect()}
+    for name in tables:
         assert sizes[name][0] == built.table(name).count()
         assert sizes[name][1] > 0
 
@@ -101,3 +101,17 @@ def test_full_build_reports_tables_and_tests(spark, built):
     assert len(warehouse_tests) == 21
     marts = {r.test_name: r.failures for r in built.test_results["marts"].collect()}
     assert marts["marts_reconcile_to_fact"] in (0, 1)
+
+
+def test_jobs_run_on_empty_actions(spark, data_root):
+    import tempfile
+    from spendlens.tables import INPUT_TABLES
+    folder = tempfile.mkdtemp(prefix="spendlens-empty-")
+    for t in INPUT_TABLES:
+        df = spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet")
+        (df.limit(0) if t == "contract_actions" else df).write.parquet(f"{folder}/{t}.parquet")
+    for name in ("category_risk_scores", "headline_measures_by_month", "qa_table_sizes",
+                 "transaction_revision_history", "predict_schedule_extension", "build_dim_date"):
+        assert getattr(jobs, name)(spark, folder).count() == 0 or name == "qa_table_sizes"
+    failing = {r.check_name for r in jobs.check_reconciliation(spark, folder).collect()}
+    assert failing == {"supplier_mart", "psc", "psc_group"}
