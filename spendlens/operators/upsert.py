@@ -55,6 +55,14 @@ class KeyedTable:
         stored = StructType(list(self.schema.fields) + [self._bucket_field()])
         return self.spark.read.schema(stored).parquet(self.path).select(*self.schema.fieldNames())
 
+    def read_buckets(self, buckets: list[int]) -> DataFrame:
+        """Rows of the given buckets only (the other bucket folders are never listed or read)."""
+        if not buckets or not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        stored = StructType(list(self.schema.fields) + [self._bucket_field()])
+        return (self.spark.read.schema(stored).parquet(self.path).filter(F.col(BUCKET).isin(*buckets))
+                .select(*self.schema.fieldNames()))
+
     def merge(self, incoming: DataFrame) -> None:
         """Merge ``incoming`` rows (same columns as the table) by key."""
         rows = incoming.select(*self.schema.fieldNames())
@@ -63,12 +71,8 @@ class KeyedTable:
         touched = [r[0] for r in best_in.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        if self.exists():
-            stored = StructType(list(self.schema.fields) + [self._bucket_field()])
-            current = self.spark.read.schema(stored).parquet(self.path).filter(F.col(BUCKET).isin(*touched))
-            combined = current.unionByName(best_in)
-        else:
-            combined = best_in
+        current = self.read_buckets(touched).withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets))
+        combined = current.unionByName(best_in)
         merged = latest_copy(combined, self.key, self.order(combined))
         shared_dir(self.spark)
         # Cut lineage from the stored buckets before they are replaced.

@@ -93,7 +93,7 @@ class CategoryMonthTotals:
         if not self._exists(delta_path):
             keyed = incoming.withColumn(BUCKET, bucket_of(F.col(KEY), self.copies.buckets))
             touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
-            old = (self.copies.read().filter(bucket_of(F.col(KEY), self.copies.buckets).isin(*touched))
+            old = (self.copies.read_buckets(touched)
                    .join(incoming.select(KEY).distinct(), KEY, "left_semi")) if touched else incoming.limit(0)
             new = latest_copy(old.unionByName(incoming))
             delta = _month_group_deltas(new, 1).unionByName(_month_group_deltas(old, -1))
