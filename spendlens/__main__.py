@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("data_dir", help="folder with the input tables as Parquet")
-    run.add_argument("--out", help="write the result as Parquet here")
+    run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", default=None, help="Spark master (default: the environment's)")
     args = parser.parse_args(argv)
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(master=args.master) if args.master else build_session()
     result = found[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
 

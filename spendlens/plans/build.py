@@ -76,7 +76,7 @@ class Warehouse:
     def _write(self, name: str, df: DataFrame) -> DataFrame:
         columns = df.columns
         schema = df.schema
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if name in PARTITIONED:
             writer = writer.partitionBy(PARTITIONED[name])
         writer.parquet(self.path(name))
@@ -85,7 +85,7 @@ class Warehouse:
     def record_tests(self, suite: str, results: DataFrame) -> DataFrame:
         """Write a test suite's (test_name, failures) rows and report failures."""
         path = self.path(f"_tests/{suite}")
-        results.write.mode("overwrite").parquet(path)
+        results.write.mode("errorifexists").parquet(path)
         stored = self.spark.read.parquet(path)
         failing = stored.filter(F.col("failures") > 0).collect()
         for row in failing:

@@ -32,13 +32,14 @@ CSV_READ_OPTIONS = {
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = True) -> int:
-    """Write ``df`` as headered CSV under ``path`` and return its row count.
+    """Write ``df`` as headered CSV under ``path`` (which must not exist yet) and return
+    its row count.
 
     ``single_file`` writes one part file (for report-sized extracts); larger tables
     keep their partitions, each part with its own header line.
     """
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     for key, value in CSV_WRITE_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)

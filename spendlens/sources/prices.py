@@ -31,7 +31,10 @@ def stack_series(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def replace_price_index(prices: DataFrame, path: str) -> DataFrame:
-    """Replace the whole stored history (past values get revised) and read it back."""
-    prices.write.mode("overwrite").parquet(path)
-    return prices.sparkSession.read.parquet(path)
+def replace_price_index(prices: DataFrame, root: str) -> DataFrame:
+    """Store the whole history as a new version under ``root`` (past values get revised,
+    so every load replaces the complete series) and read that version back."""
+    import uuid
+    path = f"{root.rstrip('/')}/version={uuid.uuid4().hex}"
+    prices.write.mode("errorifexists").parquet(path)
+    return prices.sparkSession.read.schema(prices.schema).parquet(path)
