@@ -36,3 +36,26 @@ def number_within_key(df: DataFrame, key: str, order: Sequence[Column], out_col:
     if count_col:
         numbered = numbered.withColumn(count_col, F.col("_total"))
     return numbered.drop("_task", "_id", "_first", "_offset", "_total")
+
+
+def previous_within_key(df: DataFrame, key: str, order: Sequence[Column], value_col: str, out_col: str,
+                        hot_rows: int = 1_000_000) -> DataFrame:
+    """``df`` plus ``out_col``: ``value_col`` of the previous row of the same key under
+    ``order`` (NULL on a key's first row).
+
+    Keys with at most ``hot_rows`` rows use an ordinary window. Larger keys, found by a
+    partial-aggregated count, are numbered by :func:`number_within_key` and joined to
+    their predecessor on (key, number), so no key's rows are ever ordered in one task.
+    """
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = [r[0] for r in sizes.filter(F.col("_rows") > hot_rows).select(key).collect()]
+    w = Window.partitionBy(key).orderBy(*order)
+    if not hot:
+        return df.withColumn(out_col, F.lag(value_col).over(w))
+    is_hot = F.col(key).isin(*hot)
+    normal = df.filter(~is_hot | F.col(key).isNull()).withColumn(out_col, F.lag(value_col).over(w))
+    numbered = number_within_key(df.filter(is_hot), key, order, "_seq")
+    prior = numbered.select(F.col(key).alias("_p_key"), (F.col("_seq") + 1).alias("_p_seq"),
+                            F.col(value_col).alias(out_col))
+    joined = numbered.join(prior, (F.col(key) == F.col("_p_key")) & (F.col("_seq") == F.col("_p_seq")), "left")
+    return normal.unionByName(joined.drop("_seq", "_p_key", "_p_seq"))

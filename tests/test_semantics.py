@@ -308,3 +308,11 @@ def test_lookup_csv_keeps_commas_and_types(spark):
     got = load_lookup(spark, f"{folder}/names.csv", LOOKUP_SCHEMAS["category_names"]).collect()
     assert sorted((r.psc_group, r.category_name) for r in got) == [("15", "Aircraft, parts"),
                                                                     ("AC", "Defense research")]
+
+
+def test_end_date_moves_agree_for_hot_awards(spark, data_root):
+    from spendlens import jobs
+    staged = jobs.stage_transactions(spark, f"{data_root}/odd")
+    usual = warehouse.fact_contract_transactions(staged)
+    split = warehouse.fact_contract_transactions(staged, hot_award_rows=3)
+    assert sorted(map(tuple, usual.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
