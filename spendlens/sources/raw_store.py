@@ -82,15 +82,18 @@ class RawStore:
         # Cluster rows by archive so a partition folder is written by few tasks, and
         # spread a large archive over ceil(rows / rows_per_writer) writers so one huge
         # file never lands on a single task.
-        spread = self.spark.createDataFrame(
-            [(e.source_file, max(1, -(-e.rows_loaded // self.rows_per_writer))) for e in entries],
-            "_file string, _spread int")
         kept = filter_scope(blank_fields_to_null(actions))
-        kept = (kept.join(F.broadcast(spread), kept[schemas.SOURCE_FILE].eqNullSafe(spread["_file"]), "left")
-                    .repartition(F.col(schemas.SOURCE_FILE),
-                                 F.pmod(F.xxhash64(F.col("contract_transaction_unique_key")),
-                                        F.coalesce(F.col("_spread"), F.lit(1))))
-                    .select(*schemas.RAW_COLUMNS))
+        large = [(e.source_file, -(-e.rows_loaded // self.rows_per_writer)) for e in entries
+                 if e.rows_loaded > self.rows_per_writer]
+        if large:
+            spread = self.spark.createDataFrame(large, "_file string, _spread int")
+            kept = (kept.join(F.broadcast(spread), kept[schemas.SOURCE_FILE].eqNullSafe(spread["_file"]), "left")
+                        .repartition(F.col(schemas.SOURCE_FILE),
+                                     F.pmod(F.xxhash64(F.col("contract_transaction_unique_key")),
+                                            F.coalesce(F.col("_spread"), F.lit(1))))
+                        .select(*schemas.RAW_COLUMNS))
+        else:
+            kept = kept.repartition(F.col(schemas.SOURCE_FILE))
         (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(schemas.SOURCE_FILE).parquet(self.raw_path))
         emptied = [e.source_file for e in entries if e.rows_loaded == 0]

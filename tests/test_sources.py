@@ -153,3 +153,21 @@ def test_csv_export_round_trip(spark):
     assert export_csv(df, f"{folder}/out.csv") == 3
     back = read_csv_export(spark, f"{folder}/out.csv", "a string, b string, n int")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_large_archives_spread_over_writers_keep_all_rows(spark):
+    rows = [raw_row(contract_transaction_unique_key=f"K{i}", _source_file="BIG.zip") for i in range(40)]
+    rows += [raw_row(contract_transaction_unique_key="S1", _source_file="SMALL.zip")]
+    spread = RawStore(spark, tempfile.mkdtemp(prefix="spendlens-test-"), rows_per_writer=7)
+    # Tiny partitions would be merged by adaptive execution; keep them apart to see the spread.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread.load(raw_frame(spark, rows))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = {r.file for r in spread.raw().select(F.input_file_name().alias("file")).collect()}
+    assert sum("BIG.zip" in f for f in files) > 1
+    assert sorted(r[0] for r in spread.raw().select("contract_transaction_unique_key").collect()) == \
+        sorted(r["contract_transaction_unique_key"] for r in rows)
+    spread.load(raw_frame(spark, rows[:5]))
+    assert spread.raw().filter(F.col("_source_file") == "BIG.zip").count() == 5
