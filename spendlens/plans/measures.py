@@ -268,6 +268,42 @@ FROM extract_contracts GROUP BY psc_group, is_not_competed
 """
 
 
+PRICE_CHANGE_SQL = """
+SELECT series_id, month_start, avg(yoy_change) AS yoy_change FROM extract_price_index GROUP BY series_id, month_start
+"""
+
+SUPPLIER_TABLE_SQL = """
+SELECT supplier_key, supplier_name, CAST(sum(net_obligation) AS DECIMAL(38,2)) AS supplier_obligation,
+       CASE WHEN (SELECT sum(net_obligation) FROM supplier_rows) <> 0
+            THEN CAST(sum(net_obligation) AS DOUBLE) / CAST((SELECT sum(net_obligation) FROM supplier_rows) AS DOUBLE)
+       END AS supplier_share,
+       CASE WHEN sum(net_obligation) <> 0
+            THEN CAST(sum(not_competed_obligation) AS DOUBLE) / CAST(sum(net_obligation) AS DOUBLE) END
+           AS not_competed_share,
+       CAST(sum(modification_count) AS BIGINT) AS modifications
+FROM supplier_rows GROUP BY supplier_key, supplier_name
+"""
+
+LATEST_MONTH_HEADLINE_SQL = """
+SELECT g.total_obligation, g.t AS trailing_12m_obligation, g.conc AS concentrated_obligation,
+       CASE WHEN g.t <> 0 THEN CAST(g.conc AS DOUBLE) / CAST(g.t AS DOUBLE) END AS concentrated_share,
+       CASE WHEN g.t <> 0 THEN g.nc / CAST(g.t AS DOUBLE) END AS not_competed_share,
+       g.exposure AS total_cost_escalation_exposure, c.tier1 AS tier1_obligation,
+       CAST(c.tier1_n AS BIGINT) AS tier1_categories,
+       CASE WHEN g.t <> 0 THEN CAST(c.tier1 AS DOUBLE) / CAST(g.t AS DOUBLE) END AS tier1_share,
+       g.hhi AS group_hhi
+FROM (SELECT CAST(sum(month_obligation) AS DECIMAL(38,2)) AS total_obligation,
+             CAST(sum(t12m_obligation) AS DECIMAL(38,2)) AS t,
+             CAST(sum(t12m_obligation) FILTER (WHERE concentration_band = 'High') AS DECIMAL(38,2)) AS conc,
+             sum(not_competed_share * CAST(t12m_obligation AS DOUBLE)) AS nc,
+             sum(cost_escalation_exposure) AS exposure, avg(hhi) AS hhi
+      FROM extract_group_monthly WHERE month_start = (SELECT max(month_start) FROM extract_month)) g,
+     (SELECT CAST(sum(t12m_obligation) FILTER (WHERE priority_rank = 1) AS DECIMAL(38,2)) AS tier1,
+             count(DISTINCT psc_code) FILTER (WHERE priority_rank = 1) AS tier1_n
+      FROM extract_detail_monthly WHERE month_start = (SELECT max(month_start) FROM extract_month)) c
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """DuckDB SQL for the report measures, over the input tables."""
     from ..sqltext import with_ctes
@@ -281,6 +317,9 @@ def reference_sql() -> dict[str, str]:
         "commodity_cost_matrix": COMMODITY_MATRIX_SQL,
         "contract_drilldown": CONTRACT_DRILLDOWN_SQL,
         "contract_value_by_group": CONTRACT_VALUE_SQL,
+        "price_change_by_series_month": PRICE_CHANGE_SQL,
+        "supplier_risk_table": SUPPLIER_TABLE_SQL,
+        "headline_measures_latest_month": LATEST_MONTH_HEADLINE_SQL,
     }
     return {name: with_ctes(sql, ctes) for name, sql in queries.items()}
 
