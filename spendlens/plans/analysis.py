@@ -616,8 +616,32 @@ LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY start_name,
 """
 
 
+AWARD_ROLLUP_SQL = """
+WITH RECURSIVE nodes AS (
+    SELECT award_piid AS node, min(parent_award_piid) AS parent FROM dim_contract
+    WHERE award_piid IS NOT NULL GROUP BY award_piid
+), walk(start, cur, depth, seen) AS (
+    SELECT node, node, 0, [node] FROM nodes
+    UNION ALL
+    SELECT w.start, n.parent, w.depth + 1, list_append(w.seen, n.parent)
+    FROM walk w JOIN nodes n ON n.node = w.cur
+    WHERE n.parent IS NOT NULL AND NOT list_contains(w.seen, n.parent)
+), ends AS (
+    SELECT start, arg_max(cur, depth) AS root, max(depth) AS depth FROM walk GROUP BY start
+)
+SELECT coalesce(e.root, c.award_piid) AS root_piid, CAST(count(*) AS BIGINT) AS awards,
+       CAST(sum(c.net_obligation) AS DECIMAL(38,2)) AS net_obligation,
+       CAST(count(DISTINCT c.supplier_key) AS BIGINT) AS suppliers, CAST(max(e.depth) AS INTEGER) AS max_depth
+FROM dim_contract c LEFT JOIN ends e ON e.start = c.award_piid
+GROUP BY coalesce(e.root, c.award_piid)
+"""
+
+
 def reference_sql() -> dict[str, str]:
-    """DuckDB SQL for the deterministic analyses, over the input tables."""
+    """DuckDB SQL for the deterministic analyses, over the input tables.
+
+    The award roll-up SQL walks links without cycles only; the data has none.
+    """
     from ..sqltext import with_ctes
     from .marts import mart_ctes
     from .staging import PSC_GROUP_SQL, STAGING_CTES
@@ -667,6 +691,7 @@ def reference_sql() -> dict[str, str]:
     chain_ctes = ", ".join(f"{n} AS (\n{b.strip()}\n)" for n, b in ctes)
     out["ownership_chain_closure"] = OWNERSHIP_CHAIN_SQL.replace(
         "WITH RECURSIVE chain", f"WITH RECURSIVE {chain_ctes},\nchain")
+    out["award_vehicle_rollup"] = AWARD_ROLLUP_SQL.replace("WITH RECURSIVE nodes", f"WITH RECURSIVE {chain_ctes},\nnodes")
     return out
 
 
