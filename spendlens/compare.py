@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference result, order-insensitively.
+"""Compare a Spark result with the DuckDB result of the same query's SQL definition, order-insensitively.
 
 Doubles are compared after rounding to ``digits`` significant places so that
 different but equivalent summation orders agree.
