@@ -59,3 +59,57 @@ def previous_within_key(df: DataFrame, key: str, order: Sequence[Column], value_
                             F.col(value_col).alias(out_col))
     joined = numbered.join(prior, (F.col(key) == F.col("_p_key")) & (F.col("_seq") == F.col("_p_seq")), "left")
     return normal.unionByName(joined.drop("_seq", "_p_key", "_p_seq"))
+
+
+def running_within_key(df: DataFrame, key: str, order: Sequence[Column], counts: dict[str, Column],
+                       number_col: str, first_col: str, first_of: str, hot_rows: int = 1_000_000) -> DataFrame:
+    """``df`` plus, per row under ``order`` within ``key``: its position ``number_col``,
+    ``first_col`` (the key's first ``first_of`` value), and for each name in ``counts``
+    how many earlier rows of the key satisfy that condition.
+
+    Ordinary keys use windows. Keys above ``hot_rows`` rows are range-sorted over many
+    tasks; per (key, task) chunk totals give each chunk's offsets, and windows run only
+    inside a chunk, which is at most one task's share of the key.
+    """
+    names = list(counts)
+    flags = {n: F.coalesce(c, F.lit(False)).cast("long") for n, c in counts.items()}
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = [r[0] for r in sizes.filter(F.col("_rows") > hot_rows).select(key).collect()]
+    w = Window.partitionBy(key).orderBy(*order)
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+
+    def usual(part: DataFrame) -> DataFrame:
+        out = part.withColumn(number_col, F.row_number().over(w)).withColumn(first_col, F.first(first_of).over(w))
+        for n in names:
+            out = out.withColumn(n, F.coalesce(F.sum(flags[n]).over(earlier), F.lit(0)))
+        return out
+
+    if not hot:
+        return usual(df)
+    is_hot = F.col(key).isin(*hot)
+    normal = usual(df.filter(~is_hot | F.col(key).isNull()))
+    shared_dir(df.sparkSession)
+    ranged = (df.filter(is_hot).orderBy(F.col(key).asc_nulls_last(), *order)
+                .withColumn("_task", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
+                .select("*", *[flags[n].alias(f"_f_{n}") for n in names])
+                .checkpoint(eager=True))
+    chunks = ranged.groupBy(key, "_task").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first_id"),
+        F.min_by(F.col(first_of), F.col("_id")).alias("_chunk_first"),
+        *[F.sum(f"_f_{n}").alias(f"_s_{n}") for n in names])
+    by_task = Window.partitionBy(key).orderBy("_task")
+    before = by_task.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select(
+        F.col(key).alias("_c_key"), F.col("_task").alias("_c_task"), "_first_id",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.first("_chunk_first").over(by_task.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        .alias(first_col),
+        *[F.coalesce(F.sum(f"_s_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in names])
+    inside = Window.partitionBy(key, "_task").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
+    joined = ranged.join(F.broadcast(chunks), (F.col(key) == F.col("_c_key")) & (F.col("_task") == F.col("_c_task")))
+    out = joined.withColumn(number_col, (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1).cast("int"))
+    for n in names:
+        out = out.withColumn(n, F.col(f"_o_{n}") + F.coalesce(F.sum(f"_f_{n}").over(inside), F.lit(0)))
+    helper = ["_task", "_id", "_c_key", "_c_task", "_first_id", "_offset"] + \
+        [f"_f_{n}" for n in names] + [f"_o_{n}" for n in names]
+    return normal.unionByName(out.drop(*helper))

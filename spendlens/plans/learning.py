@@ -19,11 +19,12 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
 from .. import functions as fn
+from ..operators.sequence import previous_within_key, running_within_key
 
 CATEGORICAL = ("action_type", "pricing_type", "psc_group", "agency_name", "award_type", "extent_competed")
 NUMERIC = ("log_amount", "is_negative", "is_zero", "not_competed", "offers", "days_to_prior_end",
@@ -31,27 +32,26 @@ NUMERIC = ("log_amount", "is_negative", "is_zero", "not_competed", "offers", "da
            "prior_moves", "prior_extensions")
 
 
-def modification_features(staged: DataFrame, extension_days: int = config.EXTENSION_DAYS) -> DataFrame:
+def modification_features(staged: DataFrame, extension_days: int = config.EXTENSION_DAYS,
+                          hot_award_rows: int = 1_000_000) -> DataFrame:
     """Per staged transaction: attributes known on its action date plus its label.
 
-    Award history uses only earlier actions of the award (window frames end before the
-    current row); the label is whether this action moved the end date out by more than
-    ``extension_days``.
+    Award history uses only earlier actions of the award; the label is whether this
+    action moved the end date out by more than ``extension_days``. Awards above
+    ``hot_award_rows`` actions are ordered by a distributed sort, never in one task.
     """
     order = [F.col("action_date").asc_nulls_last(), F.col("modification_number").asc_nulls_last(),
              F.col("transaction_key").asc_nulls_last(), F.col("parent_name").asc_nulls_last()]
-    award = Window.partitionBy("award_key").orderBy(*order)
-    before = award.rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("performance_current_end_date")
-    prior_end = F.lag(end).over(award)
-    moved = F.datediff(end, prior_end)
-    amount = F.col("obligation_amount").cast("double")
-    base = staged.select(
-        "*", prior_end.alias("_prior_end"), moved.alias("end_date_moved_days"),
-        F.row_number().over(award).alias("action_number"),
-        F.min("action_date").over(award).alias("_first_date"))
-    hist = Window.partitionBy("award_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    with_prior = previous_within_key(staged, "award_key", order, "performance_current_end_date",
+                                     "_prior_end", hot_award_rows).withColumn(
+        "end_date_moved_days", F.datediff(end, F.col("_prior_end")))
     moved_col = F.col("end_date_moved_days")
+    base = running_within_key(
+        with_prior, "award_key", order,
+        {"_prior_moves": moved_col != 0, "_prior_extensions": moved_col > extension_days},
+        "action_number", "_first_date", "action_date", hot_award_rows)
+    amount = F.col("obligation_amount").cast("double")
     return base.select(
         "transaction_key", fn.supplier_key(F.col("parent_name")).alias("supplier_key"), "fiscal_year",
         "is_modification", "end_date_moved_days",
@@ -68,10 +68,8 @@ def modification_features(staged: DataFrame, extension_days: int = config.EXTENS
         F.datediff(F.col("action_date"), F.col("_first_date")).cast("double").alias("days_since_first_action"),
         F.log1p(F.abs(F.coalesce(F.col("current_total_value_of_award").cast("double"), F.lit(0.0))))
         .alias("log_award_value"),
-        F.coalesce(F.sum(F.when(moved_col != 0, 1).otherwise(0)).over(hist), F.lit(0)).cast("double")
-        .alias("prior_moves"),
-        F.coalesce(F.sum(F.when(moved_col > extension_days, 1).otherwise(0)).over(hist), F.lit(0)).cast("double")
-        .alias("prior_extensions"),
+        F.col("_prior_moves").cast("double").alias("prior_moves"),
+        F.col("_prior_extensions").cast("double").alias("prior_extensions"),
         (moved_col > extension_days).cast("double").alias("label"))
 
 

@@ -30,3 +30,10 @@ def test_text_classifier_predicts_held_out_groups(spark, data_root):
     assert total > 0 and {r.fiscal_year for r in joined.select("fiscal_year").distinct().collect()} == {2026}
     correct = joined.filter(F.col("predicted_group") == F.col("psc_group")).count()
     assert correct / total >= 0.9
+
+
+def test_features_agree_when_awards_are_split(spark, data_root):
+    staged = jobs.stage_transactions(spark, f"{data_root}/odd")
+    usual = learning.modification_features(staged)
+    split = learning.modification_features(staged, hot_award_rows=2)
+    assert sorted(map(tuple, usual.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
