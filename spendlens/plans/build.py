@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import apply_settings, shared_dir
@@ -23,6 +23,9 @@ from . import marts, staging, warehouse
 
 log = logging.getLogger(__name__)
 
+# Row-level tests counted while a model is written.
+OBSERVED = {"staging": staging.staging_row_tests}
+
 # Tables written partitioned, by column.
 PARTITIONED = {"fact": "fiscal_year"}
 
@@ -48,6 +51,7 @@ class Warehouse:
         self._suite_lock = threading.Lock()
         self._mart_lock = threading.Lock()
         self.test_results: dict[str, DataFrame] = {}
+        self._observed: dict[str, dict] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -76,10 +80,17 @@ class Warehouse:
     def _write(self, name: str, df: DataFrame) -> DataFrame:
         columns = df.columns
         schema = df.schema
+        observation = None
+        if name in OBSERVED:
+            # Row-level test counts are gathered by the write itself, not by another scan.
+            observation = Observation(f"{name}_tests")
+            df = df.observe(observation, *[F.count_if(cond).alias(test) for test, cond in OBSERVED[name]().items()])
         writer = df.write.mode("errorifexists")
         if name in PARTITIONED:
             writer = writer.partitionBy(PARTITIONED[name])
         writer.parquet(self.path(name))
+        if observation is not None:
+            self._observed[name] = observation.get
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*columns)
 
     def record_tests(self, suite: str, results: DataFrame) -> DataFrame:
@@ -151,7 +162,12 @@ def _staging(w: Warehouse) -> DataFrame:
 
 
 def _staging_tests(w: Warehouse, staged: DataFrame) -> None:
-    w.record_tests("staging", staging.staging_tests(staged))
+    from ..operators.checks import check_unique, test_result
+    counts = w._observed["staging"]
+    rows = w.spark.createDataFrame([(test, int(counts[test])) for test in staging.staging_row_tests()],
+                                   "test_name string, failures bigint")
+    unique = test_result("unique_transaction_key", check_unique(staged, "transaction_key"))
+    w.record_tests("staging", unique.unionByName(rows))
 
 
 def _score_tests(w: Warehouse, scores: DataFrame) -> None:
