@@ -17,9 +17,24 @@ from ..session import shared_dir
 
 
 def number_within_key(df: DataFrame, key: str, order: Sequence[Column], out_col: str = "row_number",
-                      count_col: str | None = None) -> DataFrame:
+                      count_col: str | None = None, hot_rows: int | None = None) -> DataFrame:
     """``df`` plus ``out_col`` (1-based position within ``key`` under ``order``) and,
-    optionally, ``count_col`` (rows of the key)."""
+    optionally, ``count_col`` (rows of the key).
+
+    With ``hot_rows`` set, keys up to that many rows are numbered by an ordinary window
+    and only larger keys take the distributed sort.
+    """
+    if hot_rows is not None:
+        sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        hot = [r[0] for r in sizes.filter(F.col("_rows") > hot_rows).select(key).collect()]
+        is_hot = F.col(key).isin(*hot) if hot else F.lit(False)
+        w = Window.partitionBy(key).orderBy(*order)
+        normal = df.filter(~is_hot | F.col(key).isNull()).withColumn(out_col, F.row_number().over(w).cast("int"))
+        if count_col:
+            normal = normal.withColumn(count_col, F.count(F.lit(1)).over(Window.partitionBy(key)))
+        if not hot:
+            return normal
+        return normal.unionByName(number_within_key(df.filter(is_hot), key, order, out_col, count_col))
     shared_dir(df.sparkSession)
     ranged = (df.orderBy(F.col(key).asc_nulls_last(), *order)
                 .withColumn("_task", F.spark_partition_id())

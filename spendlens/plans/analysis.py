@@ -314,18 +314,19 @@ def cast_failures(latest: DataFrame) -> DataFrame:
     return exploded.filter("_c.bad").select("transaction_key", "_c.column_name", "_c.value")
 
 
-def transaction_revision_history(raw: DataFrame) -> DataFrame:
+def transaction_revision_history(raw: DataFrame, hot_copies: int = 1_000_000) -> DataFrame:
     """Every distinct in-scope copy of each transaction as a numbered version, oldest
     first, with its dollar change; the latest copy is current.
 
-    Versions are numbered by a distributed sort, so a transaction with a very large
-    number of copies is spread over many tasks; the previous version's amount comes
-    from a join on (key, version).
+    Transactions with more than ``hot_copies`` copies are numbered by a distributed
+    sort, so they are spread over many tasks; the previous version's amount comes from
+    a join on (key, version).
     """
     from ..operators.sequence import number_within_key
     key = "contract_transaction_unique_key"
     copies = in_scope_actions(raw).dropDuplicates()
-    versioned = number_within_key(copies, key, oldest_copy_first(copies), "version", "_n").select(
+    versioned = number_within_key(copies, key, oldest_copy_first(copies), "version", "_n",
+                                  hot_rows=hot_copies).select(
         F.col(key).alias("transaction_key"), "version",
         F.col(schemas.SOURCE_FILE).alias("source_file"),
         F.col("last_modified_date").try_cast("timestamp").alias("last_modified_at"),

@@ -124,3 +124,11 @@ def test_numbering_within_a_hot_key_is_dense_and_ordered(spark):
         got = sorted((r.v, r.n, r.total) for r in out if r.k == key)
         assert [n for _, n, _ in got] == list(range(1, size + 1))
         assert {t for _, _, t in got} == {size}
+
+
+def test_revision_history_agrees_when_keys_are_split(spark, data_root):
+    from spendlens.tables import read_contract_actions
+    raw = read_contract_actions(spark, f"{data_root}/odd")
+    usual = analysis.transaction_revision_history(raw)
+    split = analysis.transaction_revision_history(raw, hot_copies=1)
+    assert sorted(map(tuple, usual.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
