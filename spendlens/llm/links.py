@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ..session import shared_dir
 
+PIVOT_ROUNDS = 3
+
 
 def saved(df: DataFrame) -> DataFrame:
     """The same rows, kept in the session's shared checkpoint folder; survives lost executors."""
@@ -50,19 +52,28 @@ def components(links: DataFrame) -> DataFrame:
 def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of rows that ``verify`` links, among the rows that share a key.
 
-    ``members`` has distinct (key, id) rows; two ids with a common key are a candidate pair.
-    ``verify`` takes pairs (a, b) and returns those that are linked. Within a group of copies
-    most pairs need no check: each id is first checked against the smallest id of the key group
-    it shares most keys with, which joins up true groups with one check per row. Only pairs
-    that still lie in different components are then checked one by one, so every link between
-    components is found. Returns (id, component) for ids with at least one link.
+    ``members`` has distinct (key, id) rows, and is read several times; two ids with a common key are a
+    candidate pair. ``verify`` takes pairs (a, b, shared), with the number of keys they share (null if not
+    all were counted), and returns the (a, b) that are linked. Within a group of copies most pairs need no check: in PIVOT_ROUNDS rounds
+    each id is checked against one other member of the key group it shares most keys with, which joins up
+    true groups with one check per row and round. Only pairs that still lie in different components are
+    then checked one by one, with all their keys, so every link between components is found. Returns
+    (id, component) for ids with at least one link.
     """
-    members = saved(members)
-    first = members.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("n")).filter("n > 1")
-    tries = members.join(first.select("key", "a"), "key").filter("id > a").groupBy("id", "a").count()
-    tries = tries.groupBy("id").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a"))
-    links = saved(verify(tries.select("a", F.col("id").alias("b"))))
-    known = saved(components(links))
+    some_keys = saved(members.filter(F.pmod(F.xxhash64("key"), F.lit(8)) == 0))  # enough to find group fellows
+    known = members.sparkSession.createDataFrame([], "id long, component long")
+    links = members.sparkSession.createDataFrame([], "a long, b long")
+    for number in range(PIVOT_ROUNDS):
+        labelled = some_keys.join(known, "id", "left").select("key", "id", F.coalesce("component", "id").alias("c"))
+        pivots = labelled.groupBy("key").agg(
+            F.min_by(F.struct("id", "c"), F.xxhash64("id", F.lit(number))).alias("pivot"), F.min("c").alias("lo"),
+            F.max("c").alias("hi")).filter("lo < hi").select("key", "pivot")
+        tries = labelled.join(pivots, "key").filter("c != pivot.c").groupBy("id", F.col("pivot.id").alias("a")).count()
+        tries = tries.groupBy("id").agg(F.max_by(F.struct("a", "count"), F.struct("count", "a")).alias("best"))
+        found = verify(tries.select(F.least("best.a", "id").alias("a"), F.greatest("best.a", "id").alias("b"),
+                                    F.lit(None).cast("long").alias("shared")).distinct())
+        links = saved(links.unionByName(found))
+        known = saved(components(links))
 
     labelled = members.join(known, "id", "left").select(
         "key", "id", F.coalesce("component", "id").alias("component"))
@@ -71,5 +82,5 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
     rest = saved(labelled.join(open_keys, "key"))
     left = rest.select("key", F.col("id").alias("a"), F.col("component").alias("ca"))
     right = rest.select("key", F.col("id").alias("b"), F.col("component").alias("cb"))
-    pairs = left.join(right, "key").filter("a < b AND ca != cb").select("a", "b").distinct()
+    pairs = left.join(right, "key").filter("a < b AND ca != cb").groupBy("a", "b").agg(F.count("*").alias("shared"))
     return components(links.unionByName(verify(pairs)))

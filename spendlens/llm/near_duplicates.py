@@ -1,7 +1,7 @@
 """Near-duplicate documents: an exact Jaccard join of word n-gram sets by vertical partitioning.
 
 All n-grams have one global order, rare ones first. Two sets that are similar enough must share
-one of their first n-grams in that order, so only those propose pairs. The order is then cut into
+some of their first n-grams in that order, so only those propose pairs. The order is then cut into
 fragments; each fragment counts the n-grams that a pair has in common there, and the sum over the
 fragments decides.
 """
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from .links import linked_groups, saved
-from .repeats import repeated_keys
-from .words import blocks, chunks_of, mix, shingle_sets
+from .repeats import Entries, repeated_keys
+from .words import blocks, chunks_of, mix, shingle_sets, sort_each
 
-SKETCH_BITS = 20
+SKETCH_BITS = (16, 26)  # least and most buckets of the n-gram counts, as powers of two
 FRAGMENTS = 4
+SPARE = 16  # one in so many n-grams is sent beyond what finds all pairs; unrelated sets then stand out
 PART_KEYS = 2_000_000  # keys that one task looks through for repeats
-_ENTRY = np.dtype([("key", "<u8"), ("id", "<i8")])
+FILTER_BITS = 26
 
 
 def _set_ids(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -34,17 +35,22 @@ def _set_ids(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, names, np.uint64(0)).view(np.int64)
 
 
-def _describe(docs: DataFrame, n: int) -> DataFrame:
-    """Per document its set's name and size; and in rows of their own, n-gram counts by hash bucket."""
-    pieces, size = 16, 1 << SKETCH_BITS
+def _describe(docs: DataFrame, n: int, bits: int) -> DataFrame:
+    """Per document its set's name and size; and in rows of their own, n-gram counts by hash bucket.
+
+    A partition counts up to 255 for each of the 2**bits buckets.
+    """
+    pieces, size = 16, 1 << bits
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "set_id", "n", "piece", "counts"]
-        sketch = np.zeros(size, np.int64)
+        sketch = np.zeros(size, np.uint8)
         for batch in batches:
             for block in blocks(batch.column("text")):
                 shingles, bounds = shingle_sets(block, n)
-                sketch += np.bincount((shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=size)
+                bucket, times = np.unique(shingles >> np.uint64(64 - bits), return_counts=True)
+                bucket = bucket.astype(np.int64)
+                sketch[bucket] = np.minimum(sketch[bucket] + times, 255)
                 rows = len(block)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(block.first, rows), pa.array(_set_ids(shingles, bounds)),
@@ -60,20 +66,21 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
 def _rarity(described: DataFrame) -> np.ndarray:
     """Class of each hash bucket: 0 for buckets of ordinary load, one more for each doubling."""
     def add(table: pa.Table) -> pa.Table:
-        counts = sum(np.frombuffer(x, np.int64) for x in table.column("counts").to_pylist())
-        return pa.table({"piece": table.column("piece")[:1], "counts": pa.array([counts.tobytes()], pa.binary())})
+        total = 0
+        for counts in table.column("counts").to_pylist():
+            total = total + np.frombuffer(counts, np.uint8).astype(np.int64)
+        rarity = np.log2(np.maximum(total / max(total.mean(), 1), 1)).astype(np.uint8)
+        return pa.table({"piece": table.column("piece")[:1], "counts": pa.array([rarity.tobytes()], pa.binary())})
 
     rows = sorted(described.filter("piece IS NOT NULL").select("piece", "counts").groupBy("piece").applyInArrow(
         add, "piece int, counts binary").collect())
-    if not rows:
-        return np.zeros(1 << SKETCH_BITS, np.uint8)
-    counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in rows])
-    return np.log2(np.maximum(counts / max(counts.mean(), 1), 1)).astype(np.uint8)
+    return np.concatenate([np.frombuffer(r.counts, np.uint8) for r in rows] or [np.zeros(1, np.uint8)])
 
 
 def ordered_shingles(shingles: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """Places of shingles in the global order: by rarity class, then by hash."""
-    group = rarity[(shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)].astype(np.uint64)
+    bits = len(rarity).bit_length() - 1
+    group = rarity[(shingles >> np.uint64(64 - max(bits, 1))).astype(np.int64) if bits else 0].astype(np.uint64)
     return (group << np.uint64(58)) | (mix(shingles) >> np.uint64(6))
 
 
@@ -85,32 +92,40 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     A text of fewer than ``n`` words is one shingle; null, empty and blank texts have none and link
     with nothing. Repeated rows each return one row.
     """
-    described = saved(_describe(docs, n))
+    bits = min(max((16 * docs.count()).bit_length(), SKETCH_BITS[0]), SKETCH_BITS[1])
+    described = saved(_describe(docs, n, bits))
     sets = described.filter("piece IS NULL").select("doc_id", "set_id", "n")
     rarity = _rarity(described)
     total = sets.agg(F.sum("n")).first()[0] or 0
     share = 100 - percent
 
-    def first_shingles(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    def first_shingles(batch: pa.RecordBatch) -> Iterator[Entries]:
         for block in blocks(batch.column("text"), 8 << 20):
             shingles, bounds = shingle_sets(block, n)
-            sizes = np.diff(bounds)
-            _, kept = np.unique(_set_ids(shingles, bounds), return_index=True)  # equal sets need one entry
-            text_of = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((places := ordered_shingles(shingles, rarity), text_of))
-            rank = np.arange(len(shingles)) - bounds[text_of]
-            use = (rank <= sizes[text_of] * share // 100) & np.isin(text_of, kept)
-            found = np.empty(use.sum(), _ENTRY)
-            found["key"] = places[order][use]
-            found["id"] = _set_ids(shingles, bounds)[text_of[use]]
-            yield found
-
-    members = saved(repeated_keys(docs.select("text"), first_shingles, _ENTRY, "key long, id long",
-                                  1 + total * share // 100 // PART_KEYS).distinct())
-    wanted = members.select(F.col("id").alias("set_id")).distinct().join(
-        sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id").select("doc_id").distinct()
-    fragments = saved(_fragments(docs.join(wanted, "doc_id", "left_semi"), n, rarity))
-    groups = linked_groups(members, lambda pairs: _similar(pairs, fragments, percent))
+            sizes, ids = np.diff(bounds), _set_ids(shingles, bounds)
+            places = ordered_shingles(shingles, rarity)
+            sort_each(places, bounds)
+            new = np.zeros(len(sizes), bool)
+            new[np.unique(ids, return_index=True)[1]] = True  # equal sets need one entry
+            taken = np.where(new, np.minimum(sizes, sizes * share // 100 + 1 + sizes // SPARE), 0)
+            use = np.arange(len(places)) - np.repeat(bounds[:-1], sizes) < np.repeat(taken, sizes)
+            yield ids, np.repeat(np.arange(len(ids)), taken), places[use], np.zeros(0, np.uint32)
+
+    members = saved(repeated_keys(docs.select("text"), first_shingles, 1 + total * share // 100 // PART_KEYS).select(
+        "key", "id").distinct())
+    # The smaller of two similar sets has at least this many of its first shingles in common with the other.
+    needed = F.greatest(F.lit(1), F.floor(F.floor(F.col("n") * percent / 100) / SPARE))
+    wanted = saved(members.groupBy("id").count().join(sets.select(F.col("set_id").alias("id"), "n").distinct(), "id").filter(
+        F.col("count") >= needed).select("id", "n"))
+    fragments = saved(_fragments(docs, n, _bitmap(wanted)))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        likely = pairs.join(wanted.toDF("a", "n_a"), "a").join(wanted.toDF("b", "n_b"), "b").filter(
+            (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+            & (F.col("shared").isNull() | (F.col("shared") >= F.floor(F.least("n_a", "n_b") / SPARE))))
+        return _similar(likely, fragments, percent)
+
+    groups = linked_groups(members, similar)
 
     labelled = sets.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "component", F.when(F.col("n") > 0, F.coalesce("component", "set_id")))
@@ -119,44 +134,62 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _fragments(docs: DataFrame, n: int, rarity: np.ndarray) -> DataFrame:
-    """Shingle sets in FRAGMENTS pieces of the global order: (id, size, fragment, shingles)."""
+def _bitmap(ids: DataFrame) -> np.ndarray:
+    """Which of 2**FILTER_BITS places the ids fall on: a filter of fixed size that lets some others pass."""
+    place = F.shiftrightunsigned("id", 64 - FILTER_BITS) + 1  # the bitmap functions count from 1
+    rows = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    found = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for row in rows:
+        found[(row.bucket - 1) * 4096:row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
+    return found
+
+
+def _fragments(docs: DataFrame, n: int, wanted: np.ndarray) -> DataFrame:
+    """Shingle sets whose id passes the filter, cut into FRAGMENTS ranges of hashes: (id, fragment, shingles).
+
+    32 bits of each hash tell the shingles of a fragment apart.
+    """
+    bits = (FRAGMENTS - 1).bit_length()
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
                 shingles, bounds = shingle_sets(block, n)
-                sizes = np.diff(bounds)
-                text_of = np.repeat(np.arange(len(sizes)), sizes)
-                places = mix(shingles)
-                piece = (places >> np.uint64(62)).astype(np.int64)
-                order = np.lexsort((places, text_of * FRAGMENTS + piece))
-                cuts = np.searchsorted((text_of * FRAGMENTS + piece)[order], np.arange(len(sizes) * FRAGMENTS + 1))
+                ids, sizes = _set_ids(shingles, bounds), np.diff(bounds)
+                place = ids.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+                byte, bit = (place >> np.uint64(3)).astype(np.int64), (place & np.uint64(7)).astype(np.uint8)
+                use = (sizes > 0) & (wanted[byte] >> bit & 1 > 0)
+                ids, places = ids[use], mix(shingles[np.repeat(use, sizes)])
+                sizes = sizes[use]
+                sort_each(places, np.concatenate([[0], np.cumsum(sizes)]))
+                piece = np.repeat(np.arange(len(sizes)), sizes) * FRAGMENTS + (places >> np.uint64(64 - bits)).astype(int)
+                cuts = np.concatenate([[0], np.cumsum(np.bincount(piece, minlength=len(sizes) * FRAGMENTS))])
+                values = (places >> np.uint64(32 - bits)).astype(np.uint32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(_set_ids(shingles, bounds), FRAGMENTS)),
-                     pa.array(np.repeat(sizes, FRAGMENTS)),
+                    [pa.array(np.repeat(ids, FRAGMENTS)),
                      pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(sizes))),
-                     chunks_of(places[order], cuts).cast(pa.binary())], ["id", "size", "fragment", "shingles"])
+                     chunks_of(values, cuts).cast(pa.binary())], ["id", "fragment", "shingles"])
 
-    return docs.select("text").mapInArrow(cut, "id long, size long, fragment int, shingles binary").dropDuplicates(
+    return docs.select("text").mapInArrow(cut, "id long, fragment int, shingles binary").dropDuplicates(
         ["id", "fragment"])
 
 
 @F.arrow_udf(LongType())
 def _common(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Number of values that two sorted sets of 64-bit values share."""
+    """Number of values that two sets of 32-bit values share."""
     def count(x: bytes, y: bytes) -> int:
-        both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
+        both = np.sort(np.concatenate([np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)]))
         return int((both[1:] == both[:-1]).sum())
 
     return pa.array([count(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.int64())
 
 
 def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose common n-grams, summed over the fragments, reach the similarity."""
-    left = fragments.select(F.col("id").alias("a"), F.col("size").alias("n_a"), "fragment", F.col("shingles").alias("x"))
-    right = fragments.select(F.col("id").alias("b"), F.col("size").alias("n_b"), "fragment", F.col("shingles").alias("y"))
-    common = pairs.join(left, "a").join(right, ["b", "fragment"]).filter(
-        F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    sums = common.select("a", "b", "n_a", "n_b", _common("x", "y").alias("n")).groupBy("a", "b", "n_a", "n_b").agg(
-        F.sum("n").alias("n"))
+    """Pairs (a, b) of sets of n_a and n_b whose common n-grams, summed over the fragments, suffice."""
+    left = fragments.select(F.col("id").alias("a"), "fragment", F.col("shingles").alias("x"))
+    right = fragments.select(F.col("id").alias("b"), "fragment", F.col("shingles").alias("y"))
+    pairs = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
+    sums = pairs.join(left, ["a", "fragment"]).join(right, ["b", "fragment"]).select(
+        "a", "b", "n_a", "n_b", _common("x", "y").alias("n")).groupBy("a", "b", "n_a", "n_b").agg(F.sum("n").alias("n"))
     return sums.filter(F.col("n") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("n")) * percent).select("a", "b")

@@ -14,54 +14,71 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-_SCHEMA = pa.schema([("part", pa.int64()), ("entries", pa.binary())])
+AGAIN = np.uint64(1 << 63)  # set in a packed key that its block has more than once
+_PACKED = pa.schema([("part", pa.int64()), ("ids", pa.binary()), ("sizes", pa.binary()), ("keys", pa.binary()),
+                     ("places", pa.binary())])
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def repeated_keys(df: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[np.ndarray]], kind: np.dtype,
-                  schema: str, parts: int) -> DataFrame:
-    """Entries whose ``key`` occurs in more than one entry.
+def _packed(part: int, ids: np.ndarray, rows: np.ndarray, keys: np.ndarray, places: np.ndarray) -> tuple:
+    """Entries in order of their row, with each row's id once."""
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    sizes = np.diff(np.append(first, len(rows))).astype(np.uint32)
+    return part, ids[rows[first]].tobytes(), sizes.tobytes(), keys.tobytes(), places.tobytes()
 
-    ``entries`` turns a batch of ``df`` into structured arrays of type ``kind``, whose first field
-    is ``key``; ``schema`` names the same fields for Spark. ``parts`` is the number of partitions
-    of the key space, each of which one task reads whole.
-    """
-    flagged = np.dtype([*((n, kind[n]) for n in kind.names), ("again", "u1")])
 
+def repeated_keys(df: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[Entries]], parts: int) -> DataFrame:
+    """Entries (key, id, place) whose key occurs in more than one entry.
+
+    ``entries`` turns a batch of ``df`` into arrays: an id per text (int64); then, in order of the texts,
+    the text (int64) of each entry, its key (uint64 below 2**63) and its place (uint32, or an empty array
+    where places don't matter; they are then 0). ``parts`` is the number of partitions of the key space,
+    each of which one task reads whole.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, blocks = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for found in entries(batch):
-                found = found[np.argsort(found["key"], kind="stable")]
-                first = np.ones(len(found), bool)
-                first[1:] = found["key"][1:] != found["key"][:-1]
-                sent = np.zeros(first.sum(), flagged)
-                for name in kind.names:
-                    sent[name] = found[name][first]
-                sent["again"] = np.diff(np.append(np.flatnonzero(first), len(found))) > 1
-                part = (sent["key"] % np.uint64(parts)).astype(np.int64)
+            for ids, rows, keys, places in entries(batch):
+                order = np.argsort(keys, kind="stable")
+                new = np.ones(len(keys), bool)
+                new[1:] = keys[order[1:]] != keys[order[:-1]]
+                first = np.zeros(len(keys), bool)
+                first[order[new]] = True
+                many = np.diff(np.append(np.flatnonzero(new), len(keys))) > 1
+                marked = keys.copy()
+                marked[order[new][many]] |= AGAIN
+                packed = []
+                part = np.where(first, keys % np.uint64(parts), np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
-                sent, cuts = sent[order], np.searchsorted(part[order], np.arange(parts + 1))
-                rows = [(p, sent[lo:hi].tobytes()) for p, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])) if hi > lo]
-                if not first.all():  # known to repeat: a group of their own, which passes through
-                    rows.append((-1 - (task << 32 | blocks), found[~first].tobytes()))
+                cuts = np.searchsorted(part[order], np.arange(parts + 2))
+                for p in range(parts + 1):
+                    if cuts[p] < cuts[p + 1]:
+                        own = order[cuts[p]:cuts[p + 1]]
+                        # Entries after the first are known to repeat: a group of their own, which passes through.
+                        packed.append(_packed(p if p < parts else -1 - (task << 32 | blocks), ids, rows[own],
+                                              marked[own], places[own] if len(places) else places))
                 blocks += 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
-                    schema=_SCHEMA)
+                    [pa.array(c, f.type) for c, f in zip(zip(*packed), _PACKED)] if packed else
+                    [pa.array([], f.type) for f in _PACKED], schema=_PACKED)
 
     def repeats(table: pa.Table) -> pa.Table:
-        own = table.column("part")[0].as_py() >= 0
-        found = np.concatenate([np.frombuffer(x, flagged if own else kind)
-                                for x in table.column("entries").to_pylist()])
-        if own:
-            order = np.argsort(found["key"], kind="stable")
-            key = found["key"][order]
-            same = key[1:] == key[:-1]
-            many = found["again"][order] > 0
+        def column(name: str, kind: str) -> np.ndarray:
+            return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+        ids, keys = np.repeat(column("ids", "<i8"), column("sizes", "<u4")), column("keys", "<u8")
+        places = column("places", "<u4") if len(keys) and any(table.column("places").to_pylist()) else np.zeros(
+            len(keys), np.uint32)
+        plain = keys & ~AGAIN
+        if table.column("part")[0].as_py() >= 0:
+            order = np.argsort(plain, kind="stable")
+            same = plain[order[1:]] == plain[order[:-1]]
+            many = keys[order] >= AGAIN
             many[1:] |= same
             many[:-1] |= same
-            found = found[order[many]]
-        arrays = [np.ascontiguousarray(found[n]) for n in kind.names]
-        return pa.table({n: a.view(np.int64) if a.dtype == np.uint64 else a for n, a in zip(kind.names, arrays)})
+            order = order[many]
+            plain, ids, places = plain[order], ids[order], places[order]
+        return pa.table({"key": plain.view(np.int64), "id": ids, "place": places.astype(np.int64)})
 
-    return df.mapInArrow(pack, "part long, entries binary").groupBy("part").applyInArrow(repeats, schema)
+    return df.mapInArrow(pack, "part long, ids binary, sizes binary, keys binary, places binary").groupBy(
+        "part").applyInArrow(repeats, "key long, id long, place long")

@@ -110,6 +110,12 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         row = end
 
 
+def sort_each(values: np.ndarray, bounds: np.ndarray) -> None:
+    """Sort ``values[bounds[i]:bounds[i + 1]]`` in place for each i."""
+    for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        values[lo:hi].sort()
+
+
 def shingle_sets(block: Block, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct sorted ``n``-word shingles of each text, and where each text's set begins.
 
@@ -128,9 +134,9 @@ def shingle_sets(block: Block, n: int) -> tuple[np.ndarray, np.ndarray]:
             rows.append((words * _GRAM_CODES[:len(words)]).sum(dtype=np.uint64) + np.uint64(len(words)))
         grams = np.concatenate([grams, mix(np.array(rows, np.uint64))])
         text_of = np.concatenate([text_of, short])
-    order = np.argsort(grams)
-    order = order[np.argsort(text_of[order], kind="stable")]
-    grams, text_of = grams[order], text_of[order]
+        order = np.argsort(text_of, kind="stable")
+        grams, text_of = grams[order], text_of[order]
+    sort_each(grams, np.searchsorted(text_of, np.arange(len(block) + 1)))
     new = np.ones(len(grams), bool)
     new[1:] = (grams[1:] != grams[:-1]) | (text_of[1:] != text_of[:-1])
     grams, text_of = grams[new], text_of[new]
