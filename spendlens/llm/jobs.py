@@ -12,6 +12,7 @@ from .lines import deduplicate_lines
 from .main_text import fit_weights, main_text
 from .near_duplicates import near_duplicates
 from .packing import pack
+from .passages import shared_passages
 from .personal_data import KINDS, personal_data
 from .quality import fit_quality, held_out, quality_score
 from .toxicity import fit_toxicity, toxicity
@@ -48,6 +49,11 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_vectors(read(spark, data_dir, "embeddings"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that an earlier document has as well, also with changed words."""
+    return shared_passages(read(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones."""
     docs = read(spark, data_dir, "documents")
