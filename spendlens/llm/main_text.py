@@ -49,7 +49,8 @@ def _kind(tag: str, attributes: str, within_main: bool) -> tuple[str | None, boo
 def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """Texts and tags of a page in order: (name, text, boilerplate, breaks a block).
 
-    The name of a text is the place it stands in (``article``, ``main``, ``aside`` or ``text``);
+    The name of a text is the place it stands in (``article``, ``main``, ``aside``, ``text``, or ``skipped`` for
+    boilerplate within a main part);
     the name of a tag is its own, and its text is empty.
     """
     stack: list[tuple[str, str, bool]] = [("", "text", False)]
@@ -68,7 +69,9 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
         elif tag not in _VOID and not match["attributes"].endswith("/") and tag in _BLOCKS | _ASIDE | {"span"}:
             if tag != "p":
                 place, aside = _kind(tag, match["attributes"], any(s[0] in _MAIN for s in stack))
-                stack.append((tag, "aside" if stack[-1][2] else place or stack[-1][1], aside or stack[-1][2]))
+                if aside and stack[-1][1] in _MAIN:
+                    place = "skipped"
+                stack.append((tag, stack[-1][1] if stack[-1][2] else place or stack[-1][1], aside or stack[-1][2]))
         yield f"<{match['close']}{tag}>", "", stack[-1][2], tag in _BLOCKS
     if end < len(page):
         yield stack[-1][1], page[end:], stack[-1][2], False
@@ -123,7 +126,7 @@ def extract(page: str, weights: dict[str, float]) -> str:
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, (name, text, aside, _) in enumerate(parts):
         if text:
-            plain = -_PLAIN if aside else _PLAIN
+            plain = 0.0 if name == "skipped" else -_PLAIN if aside else _PLAIN
             total += weights.get(name, plain) * len(text.split())
         else:
             total += weights.get(name, -0.1)

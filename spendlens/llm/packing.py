@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from .links import saved
 
-WORD_CACHE = 300_000
+WORD_CACHE = 400_000
+_STOPS = frozenset(".,;:!?")
 
 
 class _WordTokens(dict):
@@ -34,8 +35,13 @@ class _WordTokens(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= WORD_CACHE:
             self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, self.dtype).tobytes()
+        if word[-1:] in _STOPS and word[-2:-1].isalpha():
+            found = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and "<" not in word and (lower := word.lower()) != word:
+            found = self[lower]
+        else:
+            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+        self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
@@ -45,7 +51,8 @@ class _WordTokens(dict):
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Tokens of each document with ``end_id`` after them, and their place in the partition.
 
-    The tokenizer must drop white space, so that words can be encoded one by one. Returns
+    The tokenizer must lower-case its input, drop white space and part letters from punctuation, so that
+    words can be encoded one by one and once for all their forms. Returns
     (part, place, doc_id, size, width, ids): ``width`` bytes a token, little-endian.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from .links import components, saved
 from .words import mix
 
 TABLES = 12
-SCALE = 7.0  # cells per unit of distance: vectors 0.2 apart mostly share a cell in some table
+SCALE = 0.875  # vectors 0.2 apart are then about half a cell apart in a table, for any number of dimensions
 
 
 def nearest_cells(x: np.ndarray) -> np.ndarray:
@@ -42,7 +42,7 @@ def cell_keys(vectors: np.ndarray) -> np.ndarray:
     keys = []
     for table in range(TABLES):
         axes = np.linalg.qr(random.normal(size=(max(8, vectors.shape[1]), 8)))[0][:vectors.shape[1]]
-        x = vectors @ axes * SCALE + random.uniform(0, 1, 8)
+        x = vectors @ axes * SCALE * vectors.shape[1] ** 0.5 + random.uniform(0, 1, 8)
         own = nearest_cells(x)
         away = x - own
         beyond = own + away / np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-9)
