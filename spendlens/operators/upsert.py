@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ..session import shared_dir
+from ..session import is_stored, shared_dir
 from .dedup import latest_copy
 
 BUCKET = "_bucket"
@@ -42,11 +42,7 @@ class KeyedTable:
         return StructField(BUCKET, IntegerType(), True)
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).limit(0).collect()
-            return True
-        except Exception:
-            return False
+        return is_stored(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The table's rows (without the bucket column); empty before the first merge."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, ANSI casts, adaptive execution
@@ -41,6 +42,17 @@ def apply_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table lies at ``path``. Any failure but a missing or empty folder is raised."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for written tables and checkpoints.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from .. import functions as fn
 from .. import schemas
 from ..plans.staging import blank_fields_to_null, filter_scope
+from ..session import is_stored
 
 
 class MissingColumnsError(ValueError):
@@ -104,20 +105,9 @@ class RawStore:
         return log_rows
 
     def _files_with_rows(self, names: Sequence[str]) -> list[str]:
-        """Those of ``names`` whose latest logged load kept rows (so a partition exists)."""
-        if not names or not self._has_log():
-            return []
-        w = Window.partitionBy("source_file").orderBy(F.col("loaded_at").desc_nulls_last())
-        latest = (self.log().filter(F.col("source_file").isin(*names))
-                  .withColumn("_n", F.row_number().over(w)).filter("_n = 1"))
-        return [r.source_file for r in latest.filter(F.col("rows_loaded") > 0).select("source_file").collect()]
-
-    def _has_log(self) -> bool:
-        try:
-            self.log().limit(1).count()
-            return True
-        except Exception:
-            return False
+        """Those of ``names`` that have a partition in the raw table."""
+        return [name for name in names if is_stored(
+            self.spark, f"{self.raw_path}/{partition_folder(schemas.SOURCE_FILE, name)}")]
 
     def _clear(self, source_file: str) -> None:
         """Empty one file's partition by overwriting it with no rows."""

@@ -9,6 +9,7 @@ changes nothing twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,7 @@ from .. import schemas
 from ..operators.dedup import KEY, copy_order, latest_copy
 from ..operators.upsert import BUCKET, KeyedTable, bucket_of
 from ..plans.staging import in_scope_actions
+from ..session import is_stored
 
 
 def latest_copy_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
@@ -73,11 +75,14 @@ class CategoryMonthTotals:
         self.copies = latest_copy_table(spark, f"{self.root}/latest", buckets)
 
     def _exists(self, path: str) -> bool:
+        """Whether a finished write lies at ``path``; a failed look-up is raised."""
         try:
-            self.spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+            self.spark.read.text(f"{path}/_SUCCESS")
             return True
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
 
     def _totals_path(self, batch_id: int) -> str:
         return f"{self.root}/totals/batch={batch_id}"
@@ -115,11 +120,9 @@ class CategoryMonthTotals:
 
     def latest(self) -> DataFrame:
         """Totals after the last applied batch (repeated progress rows are harmless)."""
-        try:
-            last = self.spark.read.parquet(f"{self.root}/progress").agg(F.max("batch_id")).first()[0]
-        except Exception:
-            last = None
-        return self.totals_after(-1 if last is None else last)
+        if not is_stored(self.spark, f"{self.root}/progress"):
+            return self.totals_after(-1)
+        return self.totals_after(self.spark.read.parquet(f"{self.root}/progress").agg(F.max("batch_id")).first()[0])
 
 
 def start_category_month_totals_stream(spark: SparkSession, source_dir: str, root: str, checkpoint_path: str,

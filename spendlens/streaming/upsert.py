@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..plans.staging import in_scope_actions, type_transactions
 from ..operators.intervals import apply_ownership
+from ..session import is_stored
 from .ingest import latest_copy_table
 
 
@@ -30,10 +31,9 @@ class StageUpserter:
         self.progress_path = f"{self.root}/merged_files"
 
     def merged_files(self) -> set[str]:
-        try:
-            return {r[0] for r in self.spark.read.parquet(self.progress_path).select("source_file").collect()}
-        except Exception:
+        if not is_stored(self.spark, self.progress_path):
             return set()
+        return {r[0] for r in self.spark.read.parquet(self.progress_path).select("source_file").collect()}
 
     def merge_files(self, actions: DataFrame, files: Sequence[str]) -> None:
         """Merge the rows of ``files`` (one group) and record them as merged."""

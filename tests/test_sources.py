@@ -23,6 +23,7 @@ from spendlens.sources.raw_store import (
 )
 
 from helpers import raw_frame, raw_row
+from spendlens.session import is_stored
 
 
 def _store(spark):
@@ -48,6 +49,27 @@ def test_reload_replaces_and_empty_reload_clears(spark):
     assert (fb.rows_read, fb.rows_loaded) == (2, 1)
 
 
+def test_full_and_empty_loads_in_turn(spark):
+    store = _store(spark)
+    full = [raw_row(contract_transaction_unique_key=f"A{i}", _source_file="FA.zip") for i in range(3)]
+    empty = [dict(r, product_or_service_code="7035", naics_code="334111") for r in full]
+    counts = []
+    for rows in (full, empty, full, empty):
+        store.load(raw_frame(spark, rows))
+        counts.append(store.raw().count())
+    assert counts == [3, 0, 3, 0]
+
+
+def test_only_a_missing_table_counts_as_not_stored(spark, tmp_path):
+    assert not is_stored(spark, str(tmp_path / "none"))
+    spark.range(3).write.parquet(str(tmp_path / "some"))
+    assert is_stored(spark, str(tmp_path / "some"))
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_text("not a Parquet file")
+    with pytest.raises(Exception):
+        is_stored(spark, str(tmp_path / "broken"))
+
+
 def test_missing_columns_fail_without_changes(spark):
     store = _store(spark)
     rows = [raw_row()]
