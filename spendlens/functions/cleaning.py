@@ -35,7 +35,7 @@ def is_not_competed(raw_extent: Column, values=config.NOT_COMPETED_VALUES) -> Co
 
 def offers_count(text: Column) -> Column:
     """Offer count text such as '3', '3.0' or '2.5' as an int, rounded half away from zero."""
-    return F.round(text.cast("decimal(28,6)"), 0).cast("int")
+    return F.round(text.cast("decimal(38,18)"), 0).cast("int")
 
 
 def acquisition_program(text: Column) -> Column:

@@ -421,6 +421,11 @@ def award_vehicle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.award_vehicle_rollup(_w(spark, data_dir).table("dim_contract"))
 
 
+def award_vehicle_depths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each award's top-level vehicle and its depth below it, through order chains and rings."""
+    return analysis.award_vehicle_depths(spark.read.parquet(f"{data_dir}/award_links.parquet"))
+
+
 def ownership_chain_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ultimate owner of each transaction through every ownership hop."""
     w = _w(spark, data_dir)

@@ -6,6 +6,7 @@ robust outliers, award hierarchies and sketches."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from .. import config, schemas
 from .. import functions as fn
 from ..operators.concentration import concentration
 from ..operators.dedup import oldest_copy_first
+from ..operators.graphs import follow_parent_links
 from ..operators.joins import bounded_broadcast
 from ..operators.quantiles import exact_medians
 from ..operators.trailing import expand_trailing
@@ -144,12 +146,13 @@ def supplier_entry_exit(fact: DataFrame) -> DataFrame:
     years = (fact.select(fn.category_group(F.col("psc_key")).alias("psc_group"), "supplier_key", "fiscal_year")
                  .distinct())
     span = Window.partitionBy("psc_group", "supplier_key")
+    known = F.col("supplier_key").isNotNull()
     marked = years.select("*", F.min("fiscal_year").over(span).alias("_first"),
                           F.max("fiscal_year").over(span).alias("_last"))
     return marked.groupBy("psc_group", "fiscal_year").agg(
         F.count_distinct("supplier_key").cast("bigint").alias("active_suppliers"),
-        F.count_if(F.col("fiscal_year") == F.col("_first")).cast("bigint").alias("entering_suppliers"),
-        F.count_if(F.col("fiscal_year") == F.col("_last")).cast("bigint").alias("last_seen_suppliers"))
+        F.count_if(known & (F.col("fiscal_year") == F.col("_first"))).cast("bigint").alias("entering_suppliers"),
+        F.count_if(known & (F.col("fiscal_year") == F.col("_last"))).cast("bigint").alias("last_seen_suppliers"))
 
 
 def award_growth_outliers(summary: DataFrame, ratio: float = 3.0, minimum: float = 10_000_000) -> DataFrame:
@@ -157,7 +160,7 @@ def award_growth_outliers(summary: DataFrame, ratio: float = 3.0, minimum: float
     by at least ``minimum``."""
     first = F.col("first_action_obligation")
     net = F.col("net_obligation")
-    kept = summary.filter((first > 0) & (net >= F.lit(ratio) * first)
+    kept = summary.filter((first > 0) & (net >= F.lit(Decimal(str(ratio))) * first)
                           & (F.col("obligation_change_since_first_action") >= minimum))
     return kept.select("contract_key", "award_piid", "supplier_name", "psc_code", "first_action_obligation",
                        "net_obligation", "obligation_change_since_first_action",
@@ -177,7 +180,7 @@ def schedule_slip_by_supplier(fact: DataFrame, suppliers: DataFrame,
         F.coalesce(F.sum(F.when(mod & (moved > 0), moved)), F.lit(0)).cast("bigint").alias("days_added"),
         F.count_distinct(F.when(ext, F.col("contract_key"))).cast("bigint").alias("awards_extended"))
     names = bounded_broadcast(suppliers.select("supplier_key", "supplier_name"))
-    return agg.join(names, "supplier_key", "left").select(
+    return agg.join(names, "supplier_key").select(
         "supplier_key", "supplier_name", "modifications", "extensions",
         fn.safe_ratio(F.col("extensions"), F.col("modifications")).alias("extension_rate"),
         "days_added", "awards_extended")
@@ -246,7 +249,7 @@ def modification_outliers(staged: DataFrame, threshold: float = 10.0) -> DataFra
     mad = bounded_broadcast(exact_medians(with_med.select("psc_group", "_dev"), "psc_group", "_dev")
                             .withColumnRenamed("median", "_mad").checkpoint(eager=True))
     scored = with_med.join(mad, "psc_group", "inner")
-    kept = scored.filter((F.col("_mad") > 0) & (F.col("_dev") > F.lit(threshold) * F.col("_mad")))
+    kept = scored.filter((F.col("_mad") > 0) & (F.col("_dev") > F.lit(Decimal(str(threshold))) * F.col("_mad")))
     return kept.select(
         "transaction_key", "psc_group", "obligation_amount",
         F.col("_med").cast("double").alias("group_median"), F.col("_mad").cast("double").alias("group_mad"),
@@ -254,9 +257,9 @@ def modification_outliers(staged: DataFrame, threshold: float = 10.0) -> DataFra
         .alias("robust_score"))
 
 
-def approx_distinct_recipients_by_group_month(staged: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_distinct_recipients_by_group_month(staged: DataFrame, lg_k: int = 14) -> DataFrame:
     """Mergeable HLL sketches of recipient UEIs per group and month (small sets are
-    counted exactly by the sketch's list mode; relative error about 1.6% at lg_k 12)."""
+    counted exactly by the sketch's list mode; relative error about 0.8% at lg_k 14)."""
     agg = staged.groupBy("psc_group", F.col("action_month").alias("month_start")).agg(
         F.hll_sketch_agg(F.col("recipient_uei"), lg_k).alias("_sketch"),
         F.count(F.lit(1)).cast("bigint").alias("actions"))
@@ -383,13 +386,18 @@ def ownership_chain_closure(staged: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def award_vehicle_rollup(contracts: DataFrame) -> DataFrame:
-    """Awards rolled up through parent award links to their top-level vehicle."""
-    from ..operators.graphs import follow_parent_links
+    """Awards rolled up through parent award links to their top-level vehicle.
+
+    Each award starts from its own parent, since order numbers repeat between vehicles.
+    """
     nodes = (contracts.filter(F.col("award_piid").isNotNull())
              .groupBy("award_piid").agg(F.min("parent_award_piid").alias("parent_award_piid")))
-    roots = follow_parent_links(nodes, "award_piid", "parent_award_piid")
-    awards = contracts.join(roots, "award_piid", "left").withColumn(
-        "root_piid", F.coalesce(F.col("root"), F.col("award_piid")))
+    roots = follow_parent_links(nodes, "award_piid", "parent_award_piid").select(
+        F.col("award_piid").alias("_parent"), F.col("root").alias("_root"), F.col("depth").alias("_depth"))
+    parent = F.col("parent_award_piid")
+    awards = contracts.join(roots, parent == F.col("_parent"), "left").select(
+        "net_obligation", "supplier_key", F.coalesce("_root", parent, "award_piid").alias("root_piid"),
+        F.when(parent.isNull(), 0).when(F.col("_parent").isNull(), 1).otherwise(F.col("_depth") + 1).alias("depth"))
     return awards.groupBy("root_piid").agg(
         F.count(F.lit(1)).cast("bigint").alias("awards"),
         F.sum("net_obligation").cast("decimal(38,2)").alias("net_obligation"),
@@ -397,6 +405,24 @@ def award_vehicle_rollup(contracts: DataFrame) -> DataFrame:
         F.max("depth").cast("int").alias("max_depth"))
 
 
+def award_vehicle_depths(links: DataFrame) -> DataFrame:
+    """Top-level vehicle of each award, its depth below it, and whether the award lies on a ring.
+
+    The root of a ring, and of the awards that lead into it, is the ring's smallest key. Its link is
+    cut, after which every chain ends and has a depth.
+    """
+    parent = F.nullif("parent_award_key", F.lit(""))
+    nodes = links.select("award_key", parent.alias("parent"))
+    first = follow_parent_links(nodes, "award_key", "parent")
+    rings = first.filter("in_cycle").select("award_key", F.lit(True).alias("in_cycle"), (
+        F.col("award_key") == F.col("root")).alias("_cut"))
+    cut = nodes.join(rings, "award_key", "left").select(
+        "award_key", F.when(F.coalesce("_cut", F.lit(False)), None).otherwise(F.col("parent")).alias("parent"))
+    return follow_parent_links(cut, "award_key", "parent").drop("in_cycle").join(rings, "award_key", "left").select(
+        "award_key", F.col("root").alias("root_award_key"), "depth",
+        F.coalesce("in_cycle", F.lit(False)).alias("in_cycle"))
+
+
 # Reference SQL (DuckDB), composed on the mart SQL.
 
 def trailing_concentration_sql(source: str, groups: Sequence[str], supplier: str,

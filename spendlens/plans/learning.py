@@ -90,9 +90,11 @@ def predict_schedule_extension(staged: DataFrame, train_through: int = 2024,
         F.col("is_modification") & F.col("end_date_moved_days").isNotNull())
     train = feats.filter(F.col("fiscal_year") <= train_through)
     score = feats.filter(F.col("fiscal_year").isin(*score_years))
-    if train.select("label").distinct().count() < 2:
-        empty = "transaction_key string, supplier_key string, extension_probability double"
-        return staged.sparkSession.createDataFrame([], empty)
+    rows, rate = train.agg(F.count(F.lit(1)), F.avg("label")).first()
+    if not rows and not score.isEmpty():
+        raise ValueError(f"no modifications through fiscal year {train_through} to train on")
+    if rate in (None, 0.0, 1.0):  # one label only: nothing tells rows apart
+        return score.select("transaction_key", "supplier_key", F.lit(rate).cast("double").alias("extension_probability"))
     model = extension_pipeline().fit(train)
     scored = model.transform(score)
     return scored.select("transaction_key", "supplier_key",

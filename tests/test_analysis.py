@@ -132,3 +132,41 @@ def test_revision_history_agrees_when_keys_are_split(spark, data_root):
     usual = analysis.transaction_revision_history(raw)
     split = analysis.transaction_revision_history(raw, hot_copies=1)
     assert sorted(map(tuple, usual.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
+
+
+def test_order_numbers_that_repeat_between_vehicles(spark):
+    rows = [("0001", "V1", Decimal("5.00"), "s1"), ("0001", "V2", Decimal("7.00"), "s1"), ("V1", None, Decimal("1.00"), "s2")]
+    contracts = spark.createDataFrame(
+        rows, "award_piid string, parent_award_piid string, net_obligation decimal(28,2), supplier_key string")
+    out = {r.root_piid: (r.awards, r.net_obligation, r.max_depth)
+           for r in analysis.award_vehicle_rollup(contracts).collect()}
+    assert out == {"V1": (2, Decimal("6.00"), 1), "V2": (1, Decimal("7.00"), 1)}
+
+
+def test_award_depths_through_chains_and_rings(spark):
+    rows = [("a", None), ("b", "a"), ("c", "b"), ("d", "gone"), ("e", ""), ("self", "self"), ("under", "self"),
+            ("r3", "r1"), ("r1", "r2"), ("r2", "r3"), ("t", "r3"), ("u", "t")]
+    links = spark.createDataFrame([(k, "0001", p) for k, p in rows],
+                                  "award_key string, award_piid string, parent_award_key string")
+    out = {r.award_key: (r.root_award_key, r.depth, r.in_cycle) for r in analysis.award_vehicle_depths(links).collect()}
+    assert out == {
+        "a": ("a", 0, False), "b": ("a", 1, False), "c": ("a", 2, False), "d": ("gone", 1, False), "e": ("e", 0, False),
+        "self": ("self", 0, True), "under": ("self", 1, False), "r1": ("r1", 0, True), "r3": ("r1", 1, True),
+        "r2": ("r1", 2, True), "t": ("r1", 2, False), "u": ("r1", 3, False)}
+
+
+def test_suppliers_without_a_key_neither_enter_nor_leave(spark):
+    fact = spark.createDataFrame([("1500", "s1", 2020), ("1500", None, 2020), ("1500", "s1", 2021)],
+                                 "psc_key string, supplier_key string, fiscal_year int")
+    out = {r.fiscal_year: tuple(r)[2:] for r in analysis.supplier_entry_exit(fact).collect()}
+    assert out == {2020: (1, 1, 0), 2021: (1, 0, 1)}
+
+
+def test_award_that_grew_to_exactly_three_times(spark):
+    first = Decimal("5000000.04")
+    rows = [("k", "p", "s", "1500", first, first * 3, first * 2, 1)]
+    summary = spark.createDataFrame(rows, (
+        "contract_key string, award_piid string, supplier_name string, psc_code string, "
+        "first_action_obligation decimal(28,2), net_obligation decimal(38,2), "
+        "obligation_change_since_first_action decimal(38,2), modification_count long"))
+    assert analysis.award_growth_outliers(summary).count() == 1
