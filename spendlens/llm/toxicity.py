@@ -106,10 +106,12 @@ def _label_words(places: np.ndarray, text_of: np.ndarray, toxic: np.ndarray) ->
     """Words that mark toxic documents: a feature of theirs occurs in four or more of them, and at
     least four times as often in those as in clean ones."""
     size, n = 1 << TABLE_BITS, len(toxic)
-    seen = np.unique(places.astype(np.int64) * n + text_of[:, None])
-    place, text = seen // n, seen % n
-    bad = np.bincount(place, toxic[text], size)
-    clean = np.bincount(place, 1 - toxic[text], size)
+    bad, clean = np.zeros(size), np.zeros(size)
+    for column in places.T:  # one kind of feature at a time, which needs less memory
+        seen = np.unique(column.astype(np.int64) * n + text_of)
+        place, text = seen // n, seen % n
+        bad += np.bincount(place, toxic[text], size)
+        clean += np.bincount(place, 1 - toxic[text], size)
     marks = (bad >= 4) & (bad >= 4 * clean)
     return marks[places].any(1) & (toxic[text_of] > 0)
 
