@@ -504,8 +504,8 @@ LEFT JOIN price_fact b ON b.series_id = n.series_id AND b.month_start = DATE '20
 
 SUPPLIER_ENTRY_EXIT_SQL = """
 SELECT psc_group, fiscal_year, CAST(count(DISTINCT supplier_key) AS BIGINT) AS active_suppliers,
-       CAST(count(*) FILTER (WHERE fiscal_year = first_year) AS BIGINT) AS entering_suppliers,
-       CAST(count(*) FILTER (WHERE fiscal_year = last_year) AS BIGINT) AS last_seen_suppliers
+       CAST(count(*) FILTER (WHERE supplier_key IS NOT NULL AND fiscal_year = first_year) AS BIGINT) AS entering_suppliers,
+       CAST(count(*) FILTER (WHERE supplier_key IS NOT NULL AND fiscal_year = last_year) AS BIGINT) AS last_seen_suppliers
 FROM (SELECT *, min(fiscal_year) OVER (PARTITION BY psc_group, supplier_key) AS first_year,
              max(fiscal_year) OVER (PARTITION BY psc_group, supplier_key) AS last_year
       FROM (SELECT DISTINCT {group} AS psc_group, supplier_key, fiscal_year FROM fact))
@@ -533,7 +533,7 @@ FROM (SELECT supplier_key,
              CAST(count(DISTINCT contract_key) FILTER (WHERE is_modification AND end_date_moved_days > 30) AS BIGINT)
                  AS awards_extended
       FROM fact GROUP BY supplier_key) f
-LEFT JOIN dim_supplier s ON s.supplier_key = f.supplier_key
+JOIN dim_supplier s ON s.supplier_key = f.supplier_key
 """
 
 SOLE_SOURCE_SQL = """
@@ -656,11 +656,11 @@ WITH RECURSIVE nodes AS (
 ), ends AS (
     SELECT start, arg_max(cur, depth) AS root, max(depth) AS depth FROM walk GROUP BY start
 )
-SELECT coalesce(e.root, c.award_piid) AS root_piid, CAST(count(*) AS BIGINT) AS awards,
+SELECT coalesce(e.root, c.parent_award_piid, c.award_piid) AS root_piid, CAST(count(*) AS BIGINT) AS awards,
        CAST(sum(c.net_obligation) AS DECIMAL(38,2)) AS net_obligation,
-       CAST(count(DISTINCT c.supplier_key) AS BIGINT) AS suppliers, CAST(max(e.depth) AS INTEGER) AS max_depth
-FROM dim_contract c LEFT JOIN ends e ON e.start = c.award_piid
-GROUP BY coalesce(e.root, c.award_piid)
+       CAST(count(DISTINCT c.supplier_key) AS BIGINT) AS suppliers, CAST(max(CASE WHEN c.parent_award_piid IS NULL THEN 0 ELSE coalesce(e.depth, 0) + 1 END) AS INTEGER) AS max_depth
+FROM dim_contract c LEFT JOIN ends e ON e.start = c.parent_award_piid
+GROUP BY coalesce(e.root, c.parent_award_piid, c.award_piid)
 """
 
 
