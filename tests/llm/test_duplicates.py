@@ -74,6 +74,20 @@ def test_lines_within_some_edits(spark, edits):
     assert texts[90] is None and texts[91] == "" and texts[None] == "short"
 
 
+def test_long_lines_with_replaced_words(spark):
+    random = np.random.default_rng(8)
+    rows = []
+    for i, size in enumerate([14, 25, 60, 200]):
+        line = list(random.choice(WORDS, size))
+        changed = list(line)
+        for at in range(3, size, 15):
+            changed[at] = "other"
+        other = [w if at % 4 else "other" for at, w in enumerate(line)]
+        rows += [(i, " ".join(line)), (100 + i, f"own {i}\n" + " ".join(changed)), (200 + i, " ".join(other))]
+    found = {r.doc_id: r.text for r in deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: f"own {i - 100}" if 100 <= i < 200 else text for i, text in rows}
+
+
 def test_shared_passage_with_changed_words(spark):
     random = np.random.default_rng(5)
     text = lambda n: list(map(str, random.integers(0, 10**6, n)))
