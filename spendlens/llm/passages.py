@@ -42,15 +42,28 @@ def seeds(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([least[whole], np.array(short, np.int64)]))
 
 
-def _numbered(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Keys changed by how often their text had them before: the n-th copy in a text meets the n-th in others."""
-    order = np.lexsort((keys, rows))
+def _copies(keys: np.ndarray, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys for matching, and the seed that each stands for, in order of the seeds' texts.
+
+    Every copy of a seed in a text has the same key, so that it meets the first copy in others; later copies have
+    a second key by their number, so that passages with repeats inside also meet in order. Where a seed recurs
+    within WINDOW words, as in runs of one word, its copies are numbered from the start of the run.
+    """
+    order = np.lexsort((places, keys, rows))
     new = np.ones(len(keys), bool)
     new[1:] = (keys[order[1:]] != keys[order[:-1]]) | (rows[order[1:]] != rows[order[:-1]])
+    start = new.copy()
+    start[1:] |= np.diff(places[order]) > WINDOW
     at = np.arange(len(keys))
-    number = np.empty(len(keys), np.uint64)
+    step, number = np.empty(len(keys), np.uint64), np.empty(len(keys), np.uint64)
+    step[order] = at - np.maximum.accumulate(np.where(start, at, 0))
     number[order] = at - np.maximum.accumulate(np.where(new, at, 0))
-    return np.where(number > 0, mix(keys + number), keys)
+    plain = np.where(step > 0, mix(keys + step), keys)
+    again = np.flatnonzero(number > step)
+    seed = np.concatenate([at, again])
+    found = np.concatenate([plain, mix(mix(keys[again]) + number[again])])
+    order = np.argsort(seed, kind="stable")
+    return found[order], seed[order]
 
 
 def chains(matches: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
@@ -106,8 +119,9 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.6
             text_of = np.searchsorted(block.bounds, at, side="right") - 1
             found = seeds(grams, np.searchsorted(text_of, np.arange(len(block) + 1)))
             rows = text_of[found]
-            yield (ids[block.first:block.first + len(block)], rows, _numbered(grams[found], rows) & _KEY,
-                   (at[found] - block.bounds[rows]).astype(np.uint32))
+            places = at[found] - block.bounds[rows]
+            keys, seed = _copies(grams[found], rows, places)
+            yield ids[block.first:block.first + len(block)], rows[seed], keys & _KEY, places[seed].astype(np.uint32)
 
     known = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     words = known.agg(F.sum(F.length("text") / 5)).first()[0] or 0

@@ -101,6 +101,16 @@ def test_shared_passage_with_changed_words(spark):
     assert found[0].start_word - found[0].source_start == 20
 
 
+def test_each_copy_of_a_passage_finds_its_source(spark):
+    random = np.random.default_rng(6)
+    text = lambda n: list(map(str, random.integers(0, 10**6, n)))
+    passage = text(70)
+    copies = [w for _ in range(3) for w in text(40) + passage]
+    rows = [(1, " ".join(text(20) + passage)), (2, " ".join(copies)), (3, "x " * 300), (4, "y " + "x " * 200)]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.source_id, r.start_word // 110) for r in found) == [(2, 1, 0), (2, 1, 1), (2, 1, 2), (4, 3, 0)]
+
+
 def test_chains_rise_in_both_texts():
     rising = [(i, i + 5) for i in range(0, 50, 5)]
     found = list(chains(rising + [(7, 2), (12, 90)]))
