@@ -5,6 +5,8 @@ that any run of WINDOW + SEED_WORDS - 1 common words has a common seed. Seeds th
 are matched with the first document that has them; matches in the same order in both documents form
 chains, which lose score for the gaps between them. A Fenwick tree over the places in the source
 finds the best chain to extend. The words between a chain's seeds are aligned by their number.
+The first document with a seed may have only a part of the passage, so chains that adjoin in the later
+document count as one passage, whatever their sources.
 """
 
 from __future__ import annotations
@@ -103,13 +105,53 @@ def aligned_share(chain: list[tuple[int, int]]) -> float:
     return matched / (max(chain[-1][0] - chain[0][0], chain[-1][1] - chain[0][1]) + SEED_WORDS)
 
 
+def even_runs(chain: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """Cut a chain where its seeds are far apart, or not equally far in both texts."""
+    first = 0
+    for i in range(1, len(chain) + 1):
+        if i == len(chain) or not chain[i][0] - chain[i - 1][0] == chain[i][1] - chain[i - 1][1] <= 2 * WINDOW:
+            yield chain[first:i]
+            first = i
+
+
+def passages(matches: dict[int, list[tuple[int, int]]], reach: int,
+             min_share: float) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Chains (source, matches) of one document that span ``reach`` words, alone or with those that adjoin them."""
+    whole, parts = [], []
+    for source, own in matches.items():
+        for chain in chains(own):
+            (x0, y0), (x1, y1) = chain[0], chain[-1]
+            if min(x1 - x0, y1 - y0) + SEED_WORDS >= reach and aligned_share(chain) >= min_share:
+                whole.append((source, chain))
+            else:
+                parts.extend((source, run) for run in even_runs(chain))
+    yield from whole
+    covered = {x for _, chain in whole for x, _ in chain}
+    pieces = [(chain[0][0], chain[-1][0], None) for _, chain in whole]
+    for source, run in sorted(parts, key=lambda p: (-len(p[1]), p[1][0], p[0])):
+        places = {x for x, _ in run}
+        if not places <= covered:
+            covered |= places
+            pieces.append((run[0][0], run[-1][0], (source, run)))
+    pieces.sort(key=lambda p: p[:2])
+    first, end = 0, -1
+    for i in range(len(pieces) + 1):
+        if i == len(pieces) or (i > first and pieces[i][0] - end > 2 * WINDOW):
+            if i > first and end - pieces[first][0] + SEED_WORDS >= reach:
+                yield from (part for _, _, part in pieces[first:i] if part)
+            first, end = i, -1
+        if i < len(pieces):
+            end = max(end, pieces[i][1])
+
+
 def shared_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.6) -> DataFrame:
     """Passages of about ``min_words`` words or more that an earlier document has as well.
 
     Returns (doc_id, source_id, start_word, end_word, source_start, source_end, share): places count words
     between white space, ends exclusive, from the first to the last common seed. A passage can extend up to
     WINDOW - 1 words beyond either, so those between seeds may be that much shorter than ``min_words``.
-    ``source_id`` is the smallest doc_id with the seeds. Null texts and rows without an id have no passages;
+    ``source_id`` is the smallest doc_id with the seeds; a passage whose seeds have several such sources is
+    returned in parts, which can be shorter than ``min_words``. Null texts and rows without an id have no passages;
     rows with equal ids are one document.
     """
     def sample(batch: pa.RecordBatch) -> Iterator[Entries]:
@@ -128,19 +170,21 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.6
     found = saved(repeated_keys(known, sample, 1 + int(words * 2 / WINDOW / PART_SEEDS)))
     first = found.groupBy("key").agg(F.min(F.struct("id", "place")).alias("source"), F.max("id").alias("last")).filter(
         "last > source.id").select("key", "source")
-    matches = found.join(first, "key").filter("id > source.id").groupBy("id", F.col("source.id").alias("source_id")).agg(
-        F.collect_list(F.struct("place", F.col("source.place").alias("source"))).alias("matches"))
+    matches = found.join(first, "key").filter("id > source.id").groupBy("id").agg(F.collect_list(
+        F.struct("place", F.col("source.id").alias("source_id"), F.col("source.place").alias("source"))).alias("matches"))
     reach = max(1, min_words - 2 * (WINDOW - 1))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "source_id", "start_word", "end_word", "source_start", "source_end", "share"]
         for batch in batches:
             rows = []
-            for doc, source, pairs in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                for own in chains([(p["place"], p["source"]) for p in pairs]):
-                    (x0, y0), (x1, y1), share = own[0], own[-1], aligned_share(own)
-                    if min(x1 - x0, y1 - y0) + SEED_WORDS >= reach and share >= min_share:
-                        rows.append((doc, source, x0, x1 + SEED_WORDS, y0, y1 + SEED_WORDS, share))
+            for doc, found in zip(*(batch.column(i).to_pylist() for i in range(2))):
+                matches: dict[int, list[tuple[int, int]]] = {}
+                for m in found:
+                    matches.setdefault(m["source_id"], []).append((m["place"], m["source"]))
+                for source, own in passages(matches, reach, min_share):
+                    (x0, y0), (x1, y1) = own[0], own[-1]
+                    rows.append((doc, source, x0, x1 + SEED_WORDS, y0, y1 + SEED_WORDS, aligned_share(own)))
             columns = list(zip(*rows)) or [[]] * 7
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(c, pa.int64()) for c in columns[:6]), pa.array(columns[6], pa.float64())], names)

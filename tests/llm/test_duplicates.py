@@ -111,6 +111,22 @@ def test_each_copy_of_a_passage_finds_its_source(spark):
     assert sorted((r.doc_id, r.source_id, r.start_word // 110) for r in found) == [(2, 1, 0), (2, 1, 1), (2, 1, 2), (4, 3, 0)]
 
 
+def test_passage_whose_beginning_an_older_document_has(spark):
+    random = np.random.default_rng(7)
+    text = lambda n: list(map(str, random.integers(0, 10**6, n)))
+    rows = []
+    for i in range(0, 90, 3):
+        passage = text(60)
+        rows += [(i, " ".join(text(9) + passage[:30] + text(40))), (i + 1, " ".join(text(30) + passage)),
+                 (i + 2, " ".join(text(50) + passage + text(50)))]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for i in range(0, 90, 3):
+        own = [r for r in found if r.doc_id == i + 2]
+        assert {r.source_id for r in own} == {i, i + 1}
+        assert 50 <= min(r.start_word for r in own) < 60 and 100 < max(r.end_word for r in own) <= 110
+    assert {r.doc_id % 3 for r in found} == {2}
+
+
 def test_chains_rise_in_both_texts():
     rising = [(i, i + 5) for i in range(0, 50, 5)]
     found = list(chains(rising + [(7, 2), (12, 90)]))
