@@ -101,6 +101,12 @@ def test_shared_passage_with_changed_words(spark):
     assert found[0].start_word - found[0].source_start == 20
 
 
+def test_short_lines_repeat_exactly(spark):
+    rows = [(1, "Read more\n\nfirst"), (2, " Read more\n\nsecond\n\t"), (3, "Read mere\n\nthird\n\t")]
+    found = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "\nsecond\n\t", 3: rows[2][1]}
+
+
 def test_each_copy_of_a_passage_finds_its_source(spark):
     random = np.random.default_rng(6)
     text = lambda n: list(map(str, random.integers(0, 10**6, n)))
