@@ -20,8 +20,6 @@ from spendlens.llm.packing import pack
 from spendlens.llm.quality import fit_quality, quality_score
 from spendlens.session import shared_dir
 
-BOILERPLATE_DOCS = 10  # a line that so many documents have is boilerplate, not a quotation
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model does not reject."""
@@ -29,9 +27,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return docs.filter(quality_score("text", model) >= MIN_QUALITY)
 
 
-def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without boilerplate lines; a document that had nothing else goes."""
-    kept = deduplicate_lines(docs, min_docs=BOILERPLATE_DOCS)
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Texts without lines that repeat an earlier one; a document that had nothing else goes."""
+    kept = deduplicate_lines(docs)
     return kept.filter("lines_removed = 0 OR trim(text) != ''").withColumn(
         "n_chars", F.when(F.col("lines_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(
         docs.columns)
@@ -56,7 +54,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 STAGES = [
     ("quality", keep_good),
-    ("lines", drop_boilerplate),
+    ("lines", drop_repeated_lines),
     ("near_duplicates", keep_one_of_each),
     ("benchmark", drop_leaks),
     ("packing", pack_sequences),

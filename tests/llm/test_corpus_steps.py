@@ -69,6 +69,14 @@ def test_terms_that_disclose_a_protected_value(spark):
     assert found[5] == []
 
 
+def test_pipeline_drops_lines_that_two_documents_have(spark):
+    shared = "A line that just two documents have"
+    rows = [(1, f"{shared}\nfirst", 0), (2, f"{shared}\nsecond", 0), (3, shared, 0), (4, "own", 3)]
+    found = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(
+        rows, "doc_id long, text string, n_chars long"), "").collect()
+    assert sorted(map(tuple, found)) == [(1, rows[0][1], 0), (2, "second", 6), (4, "own", 3)]
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
