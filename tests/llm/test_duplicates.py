@@ -107,6 +107,12 @@ def test_short_lines_repeat_exactly(spark):
     assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "\nsecond\n\t", 3: rows[2][1]}
 
 
+def test_lines_that_repeat_within_one_document(spark):
+    rows = [(1, "the same line of some words\nown\nthe same line of some words"), (2, "another")]
+    found = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "the same line of some words\nown", 2: "another"}
+
+
 def test_each_copy_of_a_passage_finds_its_source(spark):
     random = np.random.default_rng(6)
     text = lambda n: list(map(str, random.integers(0, 10**6, n)))
