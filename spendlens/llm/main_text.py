@@ -28,6 +28,7 @@ _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul".split())
 _MAIN = frozenset(("article", "main"))
+_SECTIONS = frozenset(("", "article", "body", "center", "div", "main", "section", "td"))  # elements that hold paragraphs
 #: Elements that never hold main text, and words in class, id and role that mark such parts.
 _ASIDE = frozenset("nav footer aside form button head menu dialog".split())
 _ASIDE_WORDS = frozenset(
@@ -120,11 +121,39 @@ def fit_weights(pages: DataFrame, max_pages: int = 2_000) -> dict[str, float]:
     return weights
 
 
+def _enclosed(parts: list[tuple[str, str, bool, bool]]) -> list[bool]:
+    """Whether each part of a page is boilerplate with text of the same section before and after it."""
+    stack: list[tuple[str, int]] = [("", 0)]
+    sections, last, begun = [0] * len(parts), {}, [False] * len(parts)
+    closing = ""  # the tag that ends the boilerplate element before it
+    for i, (name, text, aside, _) in enumerate(parts):
+        if aside:
+            sections[i], begun[i] = stack[-1][1], stack[-1][1] in last
+            closing = closing or f"</{name[1:]}"
+            continue
+        ended, closing = name == closing, ""
+        if ended:
+            continue
+        if text.strip():
+            last[stack[-1][1]] = i
+        elif name.startswith("</"):
+            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name[2:-1]), 0)
+            if depth:
+                del stack[depth:]
+        elif name[1:-1] in _SECTIONS - {""}:
+            stack.append((name[1:-1], i + 1))
+    return [b and last[s] > i for i, (b, s) in enumerate(zip(begun, sections))]
+
+
 def extract(page: str, weights: dict[str, float]) -> str:
     """Main text of one page: blocks joined by an empty line, each with single spaces."""
     parts = list(tokens(page))
+    labelled = any(name in _MAIN for name, *_ in parts)
+    inner = [False] * len(parts) if labelled else _enclosed(parts)
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, (name, text, aside, _) in enumerate(parts):
+        if inner[i]:
+            continue
         if text:
             plain = 0.0 if name == "skipped" else -_PLAIN if aside else _PLAIN
             total += weights.get(name, plain) * len(text.split())

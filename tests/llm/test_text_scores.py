@@ -78,6 +78,13 @@ def test_page_text_and_odd_pages(spark):
     assert pages.limit(0).select(main_text("html", fit_weights(pages.limit(0)))).count() == 0
 
 
+def test_advert_within_the_text_of_a_plain_page():
+    begin, advert, end = ("begin " * 150).strip(), "buy " * 40, ("end " * 120).strip()
+    page = (f"<body><div class='menu'>{'home ' * 30}</div><div><p>{begin}</p><div class='ad'><div>{advert}</div></div>"
+            f"<p>{end}</p></div><div class='footer'>{advert}</div><div>{'stray ' * 20}</div></body>")
+    assert extract(page, {"aside": -4.0}) == f"{begin}\n\n{end}"
+
+
 def test_page_without_a_named_main_part():
     page = "<body><div class='menu'><a>Home</a></div><div><p>The story goes on here.</p><p>And on.</p></div></body>"
     assert extract(page, {}) == "The story goes on here.\n\nAnd on."
