@@ -21,6 +21,7 @@ from .words import Block, blocks
 PREFIXES = (5, 6, 7, 9)  # leading bytes of a word that count as a feature, besides the whole word
 TABLE_BITS = 21
 CHAIN = 64  # words of a chain; a longer text is several chains, each word in exactly one
+CONTEXT = 32  # words on either side of a chain that count when its words are tagged
 
 
 def word_features(block: Block) -> np.ndarray:
@@ -85,9 +86,12 @@ class SpanTagger:
         first, lengths = chains(block.bounds)
         if not len(first):
             return np.zeros(0)
-        at = np.minimum(first[:, None] + np.arange(CHAIN), len(scores) - 1)
-        tags, _ = marginals(scores[at], lengths, self.moves)
-        return tags[np.arange(CHAIN) < lengths[:, None]]
+        text_of = np.searchsorted(block.bounds, first, side="right") - 1
+        begin = np.maximum(first - CONTEXT, block.bounds[text_of])
+        end = np.minimum(first + lengths + CONTEXT, block.bounds[text_of + 1])
+        at = begin[:, None] + np.arange(CHAIN + 2 * CONTEXT)
+        tags, _ = marginals(scores[np.minimum(at, len(scores) - 1)], end - begin, self.moves)
+        return tags[(at >= first[:, None]) & (at < (first + lengths)[:, None])]
 
     def score(self, tags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Score of each text from its words' chances."""

@@ -6,7 +6,7 @@ import pyarrow as pa
 from spendlens.llm.jobs import document_quality, document_toxicity
 from spendlens.llm.main_text import extract, fit_weights, main_text
 from spendlens.llm.quality import fit_additive
-from spendlens.llm.toxicity import fit_tagger, marginals
+from spendlens.llm.toxicity import TABLE_BITS, SpanTagger, fit_tagger, marginals, word_features
 from spendlens.llm.words import blocks
 
 
@@ -88,3 +88,14 @@ def test_advert_within_the_text_of_a_plain_page():
 def test_page_without_a_named_main_part():
     page = "<body><div class='menu'><a>Home</a></div><div><p>The story goes on here.</p><p>And on.</p></div></body>"
     assert extract(page, {}) == "The story goes on here.\n\nAnd on."
+
+
+def test_word_tags_do_not_depend_on_where_chains_are_cut():
+    random = np.random.default_rng(9)
+    texts = [" ".join(f"w{i}" for i in random.integers(0, 500, n)) for n in (300, 0, 64, 130)]
+    tagger = SpanTagger(random.normal(size=1 << TABLE_BITS), 0.0, np.array([[1.0, -1.0], [-1.0, 1.0]]), np.zeros(3))
+    block, = blocks(pa.array(texts))
+    scores = tagger.weights[word_features(block)].sum(1)
+    whole = [marginals(scores[None, a:b], np.array([b - a]), tagger.moves)[0][0]
+             for a, b in zip(block.bounds[:-1], block.bounds[1:]) if a < b]
+    assert np.allclose(tagger.tag(block), np.concatenate(whole), atol=1e-3)
