@@ -33,7 +33,7 @@ def tokenizer_path() -> str:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the lines that repeat an earlier document's, up to one edit apart."""
+    """Documents without the lines that repeat an earlier one, also with small edits."""
     return deduplicate_lines(read(spark, data_dir, "documents"))
 
 
