@@ -15,6 +15,7 @@ from .packing import pack
 from .passages import shared_passages
 from .personal_data import KINDS, personal_data
 from .quality import fit_quality, held_out, quality_score
+from .token_counts import token_count
 from .toxicity import fit_toxicity, toxicity
 from .vectors import near_vectors
 
@@ -22,14 +23,16 @@ MIN_QUALITY = 0.3
 MIN_TOXICITY = 0.5
 TOKENIZER = "word_bpe_49k.json"  # a file in the folder that TOKENIZER_DIR names
 END_ID = 2
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+MAX_TOKENS = 1024
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +103,12 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return personal_data(read(spark, data_dir, "documents")).select(
         "doc_id", *map(count, KINDS), F.sha2(places(protected), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and byte-level tokens of every document, and whether it is too long for one sequence."""
+    docs = read(spark, data_dir, "documents")
+    return docs.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_count("text", tokenizer_path(BYTE_TOKENIZER)).alias("n_tokens")).withColumn(
+        "over_limit", F.col("n_tokens") > MAX_TOKENS)
