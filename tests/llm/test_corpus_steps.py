@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -69,6 +70,24 @@ def test_terms_that_disclose_a_protected_value(spark):
     assert found[5] == []
 
 
+@pytest.mark.parametrize("term", [r"D:\Exports", r"\E", r"\Q.*\E", "'quoted'", "[(x", "a|b$", "\\\\"])
+def test_terms_with_signs_of_patterns(spark, term):
+    # Made up for the test.
+    lines = [f"from 10.0.0.1 in {term} on {i} days" for i in range(5)] + [f"on {i} days in from" for i in range(9)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.doc_id: [s.value for s in r.spans] for r in personal_data(docs).collect()}
+    assert found[0] == ["10.0.0.1", term]
+    assert found[7] == []
+
+
+def test_one_text_with_very_many_addresses(spark):
+    addresses = [f"u{i}@mail.example.org" for i in range(50_000)]  # made up for the test
+    text = "\n".join([*addresses[:25_000], " ".join(addresses[25_000:])])
+    docs = spark.createDataFrame([(1, text), (2, "x")], "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in personal_data(docs).collect()}
+    assert found == {1: [("email", a) for a in addresses], 2: []}
+
+
 def test_pipeline_drops_lines_that_two_documents_have(spark):
     shared = "A line that just two documents have"
     rows = [(1, f"{shared}\nfirst", 0), (2, f"{shared}\nsecond", 0), (3, shared, 0), (4, "own", 3)]
