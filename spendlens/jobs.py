@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .plans import analysis, learning, measures, quality, reports, staging, warehouse
+from .plans import analysis, learning, lineage, market, measures, quality, refresh, reports, staging, warehouse
 from .plans.build import warehouse_for
 from .session import apply_settings, shared_dir
 from .sources.export import export_csv
@@ -49,7 +49,7 @@ def contract_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every archive file; return the load log (one row per file)."""
     store = _new_store(spark)
     store.load(read_contract_actions(spark, data_dir))
-    return store.log()
+    return store.log().drop("load_number", "folder")
 
 
 def reload_fiscal_year_2024(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +79,18 @@ def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.price_coverage(_w(spark, data_dir).table("price_index"))
 
 
+def load_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, rows, dollars and new or known transactions per day of loading."""
+    apply_settings(spark)
+    return lineage.load_health_by_day(read_contract_actions(spark, data_dir))
+
+
+def trace_headline_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every action and archive file behind the trailing spend of September 2025."""
+    w = _w(spark, data_dir)
+    return lineage.trace_trailing_spend(w.table("staging"), w.table("category_risk_scores"), "2025-09-01")
+
+
 # Staging ---------------------------------------------------------------------------------
 
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,22 +537,32 @@ def fiscal_year_of(day) -> int:
     return day.year + 1 if day.month >= 10 else day.year
 
 
-def monthly_refresh(spark: SparkSession, data_dir: str, run_date=None,
-                    first_year: int = 2018, last_year: int = 2026) -> DataFrame:
-    """The scheduled refresh: reload the current fiscal year's latest full archives
-    (year clamped to [first_year, last_year]) into the raw table, reload prices, rebuild
-    every model and test from the raw table, and export every report file."""
-    import datetime as dt
+def refresh_reports(spark: SparkSession, data_dir: str, store: RawStore, actions: DataFrame, fiscal_year: int):
+    """Reload a year's latest full archives into ``store``, then rebuild all models, tests and exports from it.
+
+    Raises before anything is built if a value doesn't fit its type. Returns the warehouse and the list of exports.
+    """
     from .plans.build import Warehouse
+    reload_fiscal_year(store, actions, fiscal_year)
+    refresh.require_readable(store.raw())
+    w = Warehouse(spark, data_dir, actions=store.raw())
+    w.build_all()
+    return w, _export_all(spark, w)
+
+
+def monthly_refresh(spark: SparkSession, data_dir: str, run_date=None, first_year: int = 2018, last_year: int = 2026,
+                    store: RawStore | None = None) -> DataFrame:
+    """The scheduled refresh: reload the current fiscal year's latest full archives (year clamped to [first_year,
+    last_year]) into the raw table ``store``, reload prices, rebuild every model and test, and export every report
+    file. Without a ``store``, all archives are first loaded into a new one."""
+    import datetime as dt
     day = run_date or dt.date.today()
     year = min(max(fiscal_year_of(day), first_year), last_year)
-    store = _new_store(spark)
     actions = read_contract_actions(spark, data_dir)
-    store.load(actions)
-    reload_fiscal_year(store, actions, year)
-    w = Warehouse(spark, data_dir, actions=store.raw())
-    exports = _export_all(spark, w)
-    return _run_summary(spark, w, exports)
+    if store is None:
+        store = _new_store(spark)
+        store.load(actions)
+    return _run_summary(spark, *refresh_reports(spark, data_dir, store, actions, year))
 
 
 # Row order of the report-sized exports: (column, descending) pairs.
@@ -605,8 +627,32 @@ def headline_measures_latest_month(spark: SparkSession, data_dir: str) -> DataFr
 def supplier_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplier page table over all years and groups: dollars, share of all supplier
     dollars, not-competed share and modifications."""
-    pages = measures.supplier_risk(extract_supplier_monthly(spark, data_dir), extract_month(spark, data_dir))
-    return pages["supplier_table"]
+    return measures.supplier_risk_by_selection(measures.supplier_selection(
+        extract_supplier_monthly(spark, data_dir), extract_month(spark, data_dir))).drop("is_active")
+
+
+def executive_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Executive page of every month: material codes, with the place of each first-tier code by dollars."""
+    return measures.executive_pages(extract_detail_monthly(spark, data_dir))
+
+
+def supplier_risk_2024_2025(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier page for fiscal years 2024 and 2025 and product groups 14, 15 and 28."""
+    return measures.supplier_risk_by_selection(measures.supplier_selection(
+        extract_supplier_monthly(spark, data_dir), extract_month(spark, data_dir), [2024, 2025], ["14", "15", "28"]))
+
+
+def hhi_trend_with_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concentration trend per core group, with the index as it would be without the largest award."""
+    w = _w(spark, data_dir)
+    return market.hhi_trend_with_drivers(w.table("fact"), w.table("category_monthly_metrics"),
+                                         extract_category_group(spark, data_dir))
+
+
+def merger_concentration_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier pairs whose merger would have made a group highly concentrated in September 2025."""
+    w = _w(spark, data_dir)
+    return market.merger_concentration_screen(w.table("fact"), w.table("dim_supplier"), "2025-09-01")
 
 
 def price_change_by_series_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -370,46 +370,46 @@ def headline_measures(months: DataFrame, groups: DataFrame, details: DataFrame,
                                          "tier1_share double, group_hhi double")
 
 
-def executive_overview(months: DataFrame, groups: DataFrame, details: DataFrame, month) -> dict[str, DataFrame]:
-    """The executive page for one month: headline measures, material codes with score
-    and spend, the concentrated share over all months, and tier 1 codes by spend."""
-    material = (details.filter((F.col("month_start") == F.lit(month)) & F.col("is_material"))
-                .select("psc_code", "psc_description", "risk_score", "t12m_obligation", "priority_tier"))
-    tier1 = material.filter(F.col("priority_tier").startswith("1")).orderBy(F.col("t12m_obligation").desc())
-    return {
-        "headline": headline_measures(months, groups, details, [month]),
-        "material_codes": material,
-        "concentrated_share_trend": headline_measures_by_month(months, groups, details).select(
-            "month_start", "concentrated_share"),
-        "tier1_codes": tier1,
-    }
+def executive_pages(details: DataFrame) -> DataFrame:
+    """The executive page's table for every month: material codes with their figures, and the place of each
+    first-tier code by trailing dollars.
+
+    Filter ``month_start`` for one page; its cards are that month's row of :func:`headline_measures_by_month`.
+    """
+    first_tier = F.col("priority_rank") == 1
+    # Codes of one month and tier; there are at most a few thousand codes.
+    by_dollars = Window.partitionBy("month_start", first_tier).orderBy(F.col("t12m_obligation").desc(), "psc_code")
+    return details.filter("is_material").select(
+        "month_start", "psc_code", "psc_description", "t12m_obligation", "hhi", "not_competed_share", "extension_rate",
+        "risk_score", "priority_tier", F.when(first_tier, F.row_number().over(by_dollars)).alias("tier1_position"))
 
 
-def supplier_risk(supplier_rows: DataFrame, months: DataFrame, fiscal_years: list[int] | None = None,
-                  psc_groups: list[str] | None = None, k: int = 15) -> dict[str, DataFrame]:
-    """The supplier page under year and group selections: top suppliers, the yearly
-    share of the six largest, the supplier table and the active supplier count."""
+def supplier_selection(supplier_rows: DataFrame, months: DataFrame, fiscal_years: list[int] | None = None,
+                       psc_groups: list[str] | None = None) -> DataFrame:
+    """The supplier mart's rows of the chosen years and product groups (all if None), with their fiscal year."""
     rows = with_fiscal_year(supplier_rows, months)
     if fiscal_years is not None:
         rows = rows.filter(F.col("fiscal_year").isin(*fiscal_years))
     if psc_groups is not None:
         rows = rows.filter(F.col("psc_group").isin(*psc_groups))
-    table = rows.groupBy("supplier_key", "supplier_name").agg(
-        supplier_obligation().alias("supplier_obligation"),
-        F.sum("not_competed_obligation").alias("_nc"),
-        F.sum("modification_count").cast("bigint").alias("modifications"))
-    total = rows.agg(F.sum("net_obligation")).first()[0]
-    table = table.select("supplier_key", "supplier_name", "supplier_obligation",
-                         fn.safe_ratio(F.col("supplier_obligation"), F.lit(total)).alias("supplier_share"),
-                         fn.safe_ratio(F.col("_nc"), F.col("supplier_obligation")).alias("not_competed_share"),
-                         "modifications")
-    return {
-        "top_suppliers": table.orderBy(F.col("supplier_obligation").desc_nulls_last(),
-                                       F.col("supplier_name").asc_nulls_last()).limit(k),
-        "top6_yearly_share": top6_supplier_yearly_share(rows.drop("fiscal_year"), months),
-        "supplier_table": table,
-        "active_suppliers": rows.agg(active_suppliers().alias("active_suppliers")),
-    }
+    return rows
+
+
+def supplier_risk_by_selection(selected: DataFrame) -> DataFrame:
+    """The supplier page's table: dollars, share of the selection, not-competed share and modifications.
+
+    A supplier is active if it has positive dollars in any selected month and group. The page's 15 largest suppliers
+    are the table's top rows, and its card counts the active ones.
+    """
+    total = selected.agg(F.sum("net_obligation")).first()[0]
+    table = selected.groupBy("supplier_key", "supplier_name").agg(
+        supplier_obligation().alias("supplier_obligation"), F.sum("not_competed_obligation").alias("_nc"),
+        F.sum("modification_count").cast("bigint").alias("modifications"),
+        F.max(F.coalesce(F.col("net_obligation") > 0, F.lit(False))).alias("is_active"))
+    return table.select(
+        "supplier_key", "supplier_name", "supplier_obligation",
+        fn.safe_ratio(F.col("supplier_obligation"), F.lit(total)).alias("supplier_share"),
+        fn.safe_ratio(F.col("_nc"), F.col("supplier_obligation")).alias("not_competed_share"), "modifications", "is_active")
 
 
 def commodity_cost_risk(groups: DataFrame, categories: DataFrame, prices: DataFrame, month,

@@ -83,6 +83,19 @@ LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("rows_loaded", T.LongType(), True),
     T.StructField("net_obligation_loaded", T.DecimalType(28, 2), True),
     T.StructField("loaded_at", T.TimestampType(), True),
+    T.StructField("load_number", T.LongType(), True),
+    T.StructField("folder", T.StringType(), True),
+])
+
+VERSION_LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType(), True),
+    T.StructField("folder", T.StringType(), True),
+])
+
+PRICE_HISTORY_SCHEMA = T.StructType([
+    T.StructField("series_id", T.StringType(), True),
+    T.StructField("observation_date", T.DateType(), True),
+    T.StructField("index_value", T.DecimalType(18, 6), True),
 ])
 
 OWNERSHIP_SCHEMA = T.StructType([

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas
+from .published import VersionedTable
+
 
 class PriceFileError(ValueError):
     """A price file does not have exactly two columns."""
@@ -31,10 +34,23 @@ def stack_series(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def replace_price_index(prices: DataFrame, root: str) -> DataFrame:
-    """Store the whole history as a new version under ``root`` (past values get revised,
-    so every load replaces the complete series) and read that version back."""
-    import uuid
-    path = f"{root.rstrip('/')}/version={uuid.uuid4().hex}"
-    prices.write.mode("errorifexists").parquet(path)
-    return prices.sparkSession.read.schema(prices.schema).parquet(path)
+def parse_observations(observations: DataFrame) -> DataFrame:
+    """Delivered text as dates and numbers with six decimals; values that are no number ('.') are dropped."""
+    return observations.select(
+        "series_id", F.to_date("observation_date").alias("observation_date"),
+        F.col("value").try_cast("decimal(18,6)").alias("index_value")).filter("index_value IS NOT NULL").distinct()
+
+
+def price_history(spark: SparkSession, root: str) -> VersionedTable:
+    """The stored price history. Past values get revised, so each delivery replaces all of it."""
+    return VersionedTable(spark, root, schemas.PRICE_HISTORY_SCHEMA)
+
+
+def price_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every observation of two histories with both values: added, removed, revised or unchanged."""
+    old, new = F.col("previous_value"), F.col("index_value")
+    change = (F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old == new, "unchanged")
+              .otherwise("revised"))
+    return before.withColumnRenamed("index_value", "previous_value").join(
+        after, ["series_id", "observation_date"], "full").select(
+        "series_id", "observation_date", "previous_value", "index_value", change.alias("change"))

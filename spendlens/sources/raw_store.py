@@ -1,24 +1,26 @@
-"""The raw contract table: one partition per archive file, replaced per file, plus an
-append-only load log.
+"""The raw contract table: the rows of each archive file's latest load, and the load log.
 
-A load validates the archive columns by name, keeps in-scope rows (blanks as NULL,
-repeats kept), replaces the partitions of the files it loads and appends one log row
-per file. Files whose reload keeps no rows have their partition emptied, so a reload
-never leaves stale rows behind.
+A load validates the archive columns by name and writes the in-scope rows (blanks as NULL, repeats
+kept) to a folder of its own, partitioned by archive file. Its log rows, one per file, then make it
+visible in one step: the table is the rows of each file's latest load. So a reload replaces a file's
+rows, one that keeps no rows clears them, a failed load changes nothing, and the table can be read as
+it was after any load.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import functions as fn
 from .. import schemas
 from ..plans.staging import blank_fields_to_null, filter_scope
-from ..session import is_stored
+from .published import new_folder, publish, published
 
 
 class MissingColumnsError(ValueError):
@@ -34,23 +36,13 @@ def require_columns(columns: Iterable[str], source: str,
         raise MissingColumnsError(f"{source}: missing columns {', '.join(missing)}")
 
 
-# Characters Spark escapes (as %XX) in partition folder names.
-_PARTITION_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^') | {chr(i) for i in range(1, 32)}
-
-
-def partition_folder(column: str, value: str) -> str:
-    """The folder name Spark gives a partition value."""
-    escaped = "".join(f"%{ord(ch):02X}" if ch in _PARTITION_ESCAPES else ch for ch in value)
-    return f"{column}={escaped}"
-
-
-def load_log_rows(actions: DataFrame) -> DataFrame:
-    """Per file: rows read (repeats included), rows kept in scope, net dollars kept
+def load_log_rows(actions: DataFrame, *by: str) -> DataFrame:
+    """Per file, and per value of the columns ``by`` if given: rows read (repeats included), rows kept in scope, net dollars kept
     (values that do not parse are skipped; 0 when nothing is kept) and load time."""
     clean = blank_fields_to_null(actions)
     scope = fn.in_scope(F.col("product_or_service_code"), F.col("naics_code"))
     amount = F.col("federal_action_obligation").try_cast("decimal(28,2)")
-    return clean.groupBy(F.col(schemas.SOURCE_FILE).alias("source_file")).agg(
+    return clean.groupBy(*by, F.col(schemas.SOURCE_FILE).alias("source_file")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_read"),
         F.count_if(scope).cast("bigint").alias("rows_loaded"),
         F.coalesce(F.sum(F.when(scope, amount)), F.lit(0)).cast("decimal(28,2)").alias("net_obligation_loaded"),
@@ -64,65 +56,55 @@ class RawStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.rows_per_writer = rows_per_writer
-        self.raw_path = f"{self.root}/raw_contract_actions"
         self.log_path = f"{self.root}/load_log"
 
     def load(self, actions: DataFrame, files: Sequence[str] | None = None) -> DataFrame:
         """Load archive rows (the 62 raw columns, one archive per ``_source_file``).
 
-        ``files`` restricts the load to those archive names. The per-file log rows are
-        computed first (one small row per file), then the kept rows replace their files'
-        partitions, files that kept nothing are emptied, and only then is the log appended,
-        so a failed write leaves the log untouched. Returns this load's log rows.
+        ``files`` restricts the load to those archive names; one of them without any row is loaded as
+        an empty archive. Returns this load's log rows.
         """
         require_columns(actions.columns, "contract archive")
         actions = actions.select(*schemas.RAW_COLUMNS)
         if files is not None:
             actions = actions.filter(F.col(schemas.SOURCE_FILE).isin(*files))
-        entries = load_log_rows(actions).collect()
-        # Cluster rows by archive so a partition folder is written by few tasks, and
-        # spread a large archive over ceil(rows / rows_per_writer) writers so one huge
-        # file never lands on a single task.
+        entries = [tuple(e) for e in load_log_rows(actions).collect()]  # one small row per archive
+        absent = set(files or ()) - {e[0] for e in entries}
+        entries += [(name, 0, 0, Decimal(0), None) for name in sorted(absent)]
+
+        # An archive's partition has one writer for each ``rows_per_writer`` rows.
+        folder = new_folder(f"{self.root}/loads")
+        writers = self.spark.createDataFrame(
+            [(e[0], -(-e[2] // self.rows_per_writer)) for e in entries if e[2]], "_file string, _writers int")
         kept = filter_scope(blank_fields_to_null(actions))
-        large = [(e.source_file, -(-e.rows_loaded // self.rows_per_writer)) for e in entries
-                 if e.rows_loaded > self.rows_per_writer]
-        if large:
-            spread = self.spark.createDataFrame(large, "_file string, _spread int")
-            kept = (kept.join(F.broadcast(spread), kept[schemas.SOURCE_FILE].eqNullSafe(spread["_file"]), "left")
-                        .repartition(F.col(schemas.SOURCE_FILE),
-                                     F.pmod(F.xxhash64(F.col("contract_transaction_unique_key")),
-                                            F.coalesce(F.col("_spread"), F.lit(1))))
-                        .select(*schemas.RAW_COLUMNS))
-        else:
-            kept = kept.repartition(F.col(schemas.SOURCE_FILE))
-        (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(schemas.SOURCE_FILE).parquet(self.raw_path))
-        emptied = [e.source_file for e in entries if e.rows_loaded == 0]
-        for name in self._files_with_rows(emptied):
-            self._clear(name)
-        log_rows = self.spark.createDataFrame(entries, schemas.LOAD_LOG_SCHEMA)
-        log_rows.write.mode("append").parquet(self.log_path)
+        kept = kept.join(F.broadcast(writers), kept[schemas.SOURCE_FILE].eqNullSafe(writers["_file"])).repartition(
+            int(self.spark.conf.get("spark.sql.shuffle.partitions")), schemas.SOURCE_FILE,
+            F.pmod(F.xxhash64("contract_transaction_unique_key"), "_writers"))
+        kept.select(*schemas.RAW_COLUMNS).write.mode("errorifexists").partitionBy(schemas.SOURCE_FILE).parquet(folder)
+
+        number = self.last_load() + 1
+        log_rows = self.spark.createDataFrame([(*e, number, folder) for e in entries], schemas.LOAD_LOG_SCHEMA)
+        publish(log_rows, self.log_path)
         return log_rows
 
-    def _files_with_rows(self, names: Sequence[str]) -> list[str]:
-        """Those of ``names`` that have a partition in the raw table."""
-        return [name for name in names if is_stored(
-            self.spark, f"{self.raw_path}/{partition_folder(schemas.SOURCE_FILE, name)}")]
-
-    def _clear(self, source_file: str) -> None:
-        """Empty one file's partition by overwriting it with no rows."""
-        empty = self.spark.createDataFrame([], schemas.RAW_SCHEMA).drop(schemas.SOURCE_FILE)
-        path = f"{self.raw_path}/{partition_folder(schemas.SOURCE_FILE, source_file)}"
-        empty.write.mode("overwrite").parquet(path)
-
-    def raw(self) -> DataFrame:
-        """The raw table with all 62 columns."""
-        return self.spark.read.schema(schemas.RAW_SCHEMA).parquet(self.raw_path).select(*schemas.RAW_COLUMNS)
+    def last_load(self) -> int:
+        """Number of the latest load; 0 before the first."""
+        return self.log().agg(F.coalesce(F.max("load_number"), F.lit(0))).first()[0]
+
+    def raw(self, load_number: int | None = None) -> DataFrame:
+        """The raw table with all 62 columns, as it is now or was after an earlier load."""
+        current: dict[str, list] = {}
+        for row in latest_loads(self.log(), load_number).filter("rows_loaded > 0").collect():  # one per archive
+            current.setdefault(row.folder, []).append(row.source_file)
+        name = F.col(schemas.SOURCE_FILE)
+        tables = [self.spark.read.schema(schemas.RAW_SCHEMA).parquet(folder).filter(
+            name.isin(*files) | (name.isNull() if None in files else F.lit(False))).select(*schemas.RAW_COLUMNS)
+            for folder, files in sorted(current.items())]
+        return reduce(DataFrame.unionByName, tables) if tables else self.spark.createDataFrame([], schemas.RAW_SCHEMA)
 
     def log(self) -> DataFrame:
-        """Every load's log rows: source_file, rows_read, rows_loaded,
-        net_obligation_loaded, loaded_at."""
-        return self.spark.read.schema(schemas.LOAD_LOG_SCHEMA).parquet(self.log_path)
+        """Every load's log rows, with the load's number and folder."""
+        return published(self.spark, self.log_path, schemas.LOAD_LOG_SCHEMA)
 
 
 FULL_ARCHIVE = re.compile(r"^FY(?P<year>\d{4})_(?P<agency>[^_]+)_actions_full_(?P<date>\d{8})\.zip$")
@@ -146,19 +128,39 @@ def reload_fiscal_year(store: RawStore, actions: DataFrame, fiscal_year: int) ->
     return store.load(actions, files=chosen)
 
 
+def latest_loads(log: DataFrame, load_number: int | None = None) -> DataFrame:
+    """Each file's log row of its latest load, up to ``load_number`` if given."""
+    if load_number is not None:
+        log = log.filter(F.col("load_number") <= load_number)
+    latest = F.max_by(F.struct(*log.columns), "load_number").alias("latest")
+    return log.groupBy("source_file").agg(latest).select("latest.*")
+
+
 def latest_load_totals(log: DataFrame, files: DataFrame) -> DataFrame:
     """Rows and dollars summed over each named file's latest load (0 if never loaded).
 
     ``files`` has one ``source_file`` column naming the files of a refresh.
     """
-    w = Window.partitionBy("source_file").orderBy(F.col("loaded_at").desc_nulls_last())
-    latest = (log.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1)
-                 .join(files.select("source_file").distinct(), "source_file", "left_semi"))
+    latest = latest_loads(log).join(files.select("source_file").distinct(), "source_file", "left_semi")
     return latest.agg(
         F.coalesce(F.sum("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
         F.coalesce(F.sum("net_obligation_loaded"), F.lit(0)).cast("decimal(38,2)").alias("net_obligation_loaded"))
 
 
+def load_changes(log: DataFrame, load_number: int) -> DataFrame:
+    """Per file: how often it was loaded, and its rows and net dollars in the raw table after load
+    ``load_number`` and now (0 if it had none)."""
+    before = latest_loads(log, load_number).select(
+        "source_file", F.col("rows_loaded").alias("rows_before"), F.col("net_obligation_loaded").alias("net_before"))
+    after = log.groupBy("source_file").agg(
+        F.count("*").alias("loads"), F.max_by("rows_loaded", "load_number").alias("rows_after"),
+        F.max_by("net_obligation_loaded", "load_number").alias("net_after"))
+    return after.join(before, "source_file", "left").select(
+        "source_file", "loads", F.coalesce("rows_before", F.lit(0)).alias("rows_before"), "rows_after",
+        F.coalesce("net_before", F.lit(0)).cast("decimal(38,2)").alias("net_before"),
+        F.col("net_after").cast("decimal(38,2)").alias("net_after"))
+
+
 # Reference SQL (DuckDB) over the input tables.
 
 IN_SCOPE_SQL = ("(coalesce(left(nullif(product_or_service_code, ''), 2) IN ('14', '15', '16', '17', '18', '28'), false)"

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from spendlens import schemas
 from spendlens.sources.archives import scan_archives
 from spendlens.sources.export import export_csv, read_csv_export
-from spendlens.sources.prices import PriceFileError, scan_price_file
+from spendlens.sources.prices import PriceFileError, parse_observations, price_changes, price_history, scan_price_file
 from spendlens.sources.raw_store import (
     MissingColumnsError,
     RawStore,
     latest_load_totals,
     latest_full_archives,
-    partition_folder,
+    load_changes,
+    reload_fiscal_year,
 )
 
 from helpers import raw_frame, raw_row
@@ -88,11 +89,6 @@ def test_unparsable_amounts_are_skipped_in_the_log(spark):
     assert (log.rows_loaded, str(log.net_obligation_loaded)) == (2, "12.50")
 
 
-def test_partition_folder_names():
-    assert partition_folder("_source_file", "FY2024_A97.zip") == "_source_file=FY2024_A97.zip"
-    assert partition_folder("_source_file", "a/b:c") == "_source_file=a%2Fb%3Ac"
-
-
 def test_latest_full_archive_per_agency(spark):
     names = ["FY2024_A97_actions_full_20241109.zip", "FY2024_A97_actions_full_20241210.zip",
              "FY2024_B80_actions_full_20241109.zip", "FY2024_B80_actions_delta_20250101.zip",
@@ -103,11 +99,11 @@ def test_latest_full_archive_per_agency(spark):
 
 
 def test_latest_load_totals(spark):
+    same_time = dt.datetime(2024, 1, 1)
     log = spark.createDataFrame(
-        [("F1", 10, 5, Decimal(100), dt.datetime(2024, 1, 1)), ("F1", 10, 7, Decimal(300), dt.datetime(2024, 2, 1)),
-         ("F2", 3, 3, Decimal(50), dt.datetime(2024, 1, 1))],
-        "source_file string, rows_read bigint, rows_loaded bigint, net_obligation_loaded decimal(28,2), "
-        "loaded_at timestamp")
+        [("F1", 10, 5, Decimal(100), same_time, 1, "a"), ("F1", 10, 7, Decimal(300), same_time, 3, "c"),
+         ("F1", 10, 9, Decimal(900), same_time, 2, "b"), ("F2", 3, 3, Decimal(50), same_time, 1, "a")],
+        schemas.LOAD_LOG_SCHEMA)
     files = spark.createDataFrame([("F1",), ("F3",)], "source_file string")
     r = latest_load_totals(log, files).first()
     assert (r.rows_loaded, int(r.net_obligation_loaded)) == (7, 300)
@@ -115,6 +111,46 @@ def test_latest_load_totals(spark):
     assert (none.rows_loaded, int(none.net_obligation_loaded)) == (0, 0)
 
 
+def test_refresh_of_one_year_in_an_existing_table(spark):
+    store = _store(spark)
+    full, older, other = (f"FY{y}_A1_actions_full_{d}.zip" for y, d in ((2026, 20260901), (2026, 20260801), (2025, 20251101)))
+    early = [raw_row(contract_transaction_unique_key="T1", _source_file=full, federal_action_obligation="10.50")]
+    rest = [raw_row(contract_transaction_unique_key=f"O{i}", _source_file=name) for i, name in enumerate((older, other))]
+    store.load(raw_frame(spark, early + rest), files=[full, older, other, "FY2026_B1_actions_full_20260901.zip"])
+    late = early + [raw_row(contract_transaction_unique_key="T2", _source_file=full, federal_action_obligation="x")]
+    reload_fiscal_year(store, raw_frame(spark, late + rest), 2026)
+    found = {r.source_file: tuple(r)[1:] for r in load_changes(store.log(), 1).collect()}
+    assert found == {full: (2, 1, 2, Decimal("10.50"), Decimal("10.50")), older: (1, 1, 1, 100, 100),
+                     other: (1, 1, 1, 100, 100), "FY2026_B1_actions_full_20260901.zip": (1, 0, 0, 0, 0)}
+    assert (store.raw(1).count(), store.raw().count(), store.last_load()) == (3, 4, 2)
+
+
+def test_failed_load_leaves_the_table_as_it_was(spark):
+    store = _store(spark)
+    store.load(raw_frame(spark, [raw_row()]))
+    broken = raw_frame(spark, [raw_row(), raw_row(_source_file="NEW.zip")]).withColumn(
+        "cage_code", F.when(F.col("_source_file") == "NEW.zip", F.raise_error(F.lit("unreadable archive"))).cast("string"))
+    with pytest.raises(Exception, match="unreadable archive"):
+        store.load(broken)
+    assert (store.raw().count(), store.log().count()) == (1, 1)
+
+
+def test_price_history_is_replaced_as_a_whole(spark):
+    history = price_history(spark, tempfile.mkdtemp(prefix="spendlens-prices-"))
+    assert (history.version(), history.read().count()) == (0, 0)
+    delivery = lambda *rows: parse_observations(spark.createDataFrame(rows, "series_id string, observation_date string, value string"))
+    first = history.replace(delivery(("S", "2020-01-01", "1.0000005"), ("S", "2020-02-01", "2"), ("S", "2020-03-01", "3"),
+                                     ("S", "2020-04-01", ".")))
+    readers = history.read()
+    history.replace(delivery(("S", "2020-01-01", "1.000001"), ("S", "2020-02-01", "2.5"), ("S", "2020-04-01", "4"),
+                             ("S", "2020-04-01", "4.0")))
+    assert readers.count() == 3
+    found = price_changes(history.read(first), history.read()).orderBy("observation_date").collect()
+    assert [(r.observation_date.month, r.previous_value, r.index_value, r.change) for r in found] == [
+        (1, Decimal("1.000001"), Decimal("1.000001"), "unchanged"), (2, 2, Decimal("2.5"), "revised"),
+        (3, 3, None, "removed"), (4, None, 4, "added")]
+
+
 def _zip(folder, name, header, rows, member="actions.CSV"):
     buf = io.StringIO()
     w = csv.writer(buf, lineterminator="\n")
@@ -181,12 +217,7 @@ def test_large_archives_spread_over_writers_keep_all_rows(spark):
     rows = [raw_row(contract_transaction_unique_key=f"K{i}", _source_file="BIG.zip") for i in range(40)]
     rows += [raw_row(contract_transaction_unique_key="S1", _source_file="SMALL.zip")]
     spread = RawStore(spark, tempfile.mkdtemp(prefix="spendlens-test-"), rows_per_writer=7)
-    # Tiny partitions would be merged by adaptive execution; keep them apart to see the spread.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        spread.load(raw_frame(spark, rows))
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spread.load(raw_frame(spark, rows))
     files = {r.file for r in spread.raw().select(F.input_file_name().alias("file")).collect()}
     assert sum("BIG.zip" in f for f in files) > 1
     assert sorted(r[0] for r in spread.raw().select("contract_transaction_unique_key").collect()) == \
