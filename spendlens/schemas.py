@@ -92,6 +92,13 @@ VERSION_LOG_SCHEMA = T.StructType([
     T.StructField("folder", T.StringType(), True),
 ])
 
+MERGE_LOG_SCHEMA = T.StructType([
+    T.StructField("merge_number", T.LongType(), True),
+    T.StructField("source", T.StringType(), True),
+    T.StructField("folder", T.StringType(), True),
+    T.StructField("whole", T.BooleanType(), True),
+])
+
 PRICE_HISTORY_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType(), True),
     T.StructField("observation_date", T.DateType(), True),

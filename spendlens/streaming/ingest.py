@@ -1,30 +1,26 @@
 """Streaming ingest of archive rows.
 
-Archive rows arrive as Parquet files in a folder. Each micro-batch is merged into a
-bucketed table that keeps the latest in-scope copy of every transaction (see
-:class:`~spendlens.operators.upsert.KeyedTable`). Progress is checkpointed by Structured
-Streaming; every step of a batch is idempotent, so a batch replayed after a stop
-changes nothing twice.
+Archive rows arrive as Parquet files in a folder. Each micro-batch is merged into a table that keeps
+the latest in-scope copy of every transaction (see :class:`~spendlens.operators.upsert.KeyedTable`).
+Progress is checkpointed by Structured Streaming; a batch replayed after a stop changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import functions as fn
 from .. import schemas
-from ..operators.dedup import KEY, copy_order, latest_copy
-from ..operators.upsert import BUCKET, KeyedTable, bucket_of
+from ..operators.dedup import KEY, copy_order
+from ..operators.upsert import KeyedTable
 from ..plans.staging import in_scope_actions
-from ..session import is_stored
 
 
-def latest_copy_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
+def latest_copy_table(spark: SparkSession, path: str) -> KeyedTable:
     """The upserted table of latest in-scope copies (all 62 raw columns)."""
-    return KeyedTable(spark, path, schemas.RAW_SCHEMA, KEY, copy_order, buckets)
+    return KeyedTable(spark, path, schemas.RAW_SCHEMA, KEY, copy_order)
 
 
 def _stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -35,10 +31,10 @@ def _stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | N
 
 
 def start_latest_copy_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
-                             max_files_per_trigger: int | None = None, buckets: int = 64,
+                             max_files_per_trigger: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
     """Keep the latest in-scope copy of every transaction as files arrive."""
-    table = latest_copy_table(spark, table_path, buckets)
+    table = latest_copy_table(spark, table_path)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(in_scope_actions(batch))
@@ -49,87 +45,33 @@ def start_latest_copy_stream(spark: SparkSession, source_dir: str, table_path: s
     return writer.start()
 
 
-def _month_group_deltas(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.select(
-        fn.category_group(F.col("product_or_service_code")).alias("psc_group"),
-        fn.month_start(F.col("action_date").cast("date")).alias("action_month"),
-        (F.col("federal_action_obligation").cast(schemas.MONEY) * sign).alias("net_obligation"),
-        F.lit(sign).cast("bigint").alias("actions"))
-
-
-TOTALS_SCHEMA = "psc_group string, action_month date, net_obligation decimal(38,2), actions bigint"
-
-
 class CategoryMonthTotals:
-    """Running net dollars and actions per (group, month) over the latest copies.
+    """Net dollars and actions per (group, month) over the latest copies so far.
 
-    Per batch: (1) the change it makes, old copies out and new copies in, is written
-    under the batch id unless already there; (2) the batch is merged into the copies
-    table; (3) totals for the batch id are the previous batch's totals plus that change,
-    written unless already there. Replaying a batch after a stop repeats no change.
+    A revised copy can move a transaction to another month or group. The totals are taken from the latest copies
+    when they are read, so such moves need no correction and no stop can leave them half done.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.copies = latest_copy_table(spark, f"{self.root}/latest", buckets)
-
-    def _exists(self, path: str) -> bool:
-        """Whether a finished write lies at ``path``; a failed look-up is raised."""
-        try:
-            self.spark.read.text(f"{path}/_SUCCESS")
-            return True
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return False
-            raise
-
-    def _totals_path(self, batch_id: int) -> str:
-        return f"{self.root}/totals/batch={batch_id}"
-
-    def totals_after(self, batch_id: int) -> DataFrame:
-        if batch_id < 0 or not self._exists(self._totals_path(batch_id)):
-            return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        return self.spark.read.schema(TOTALS_SCHEMA).parquet(self._totals_path(batch_id))
+    def __init__(self, spark: SparkSession, root: str):
+        self.copies = latest_copy_table(spark, f"{root.rstrip('/')}/latest")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        delta_path = f"{self.root}/deltas/batch={batch_id}"
-        incoming = latest_copy(in_scope_actions(batch).select(*schemas.RAW_COLUMNS))
-        if not self._exists(delta_path):
-            keyed = incoming.withColumn(BUCKET, bucket_of(F.col(KEY), self.copies.buckets))
-            touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
-            old = (self.copies.read_buckets(touched)
-                   .join(incoming.select(KEY).distinct(), KEY, "left_semi")) if touched else incoming.limit(0)
-            new = latest_copy(old.unionByName(incoming))
-            delta = _month_group_deltas(new, 1).unionByName(_month_group_deltas(old, -1))
-            (delta.groupBy("psc_group", "action_month")
-                  .agg(F.sum("net_obligation").cast("decimal(38,2)").alias("net_obligation"),
-                       F.sum("actions").cast("bigint").alias("actions"))
-                  .write.mode("overwrite").parquet(delta_path))
-        self.copies.merge(incoming)
-        if not self._exists(self._totals_path(batch_id)):
-            change = self.spark.read.schema(TOTALS_SCHEMA).parquet(delta_path)
-            totals = (self.totals_after(batch_id - 1).unionByName(change)
-                      .groupBy("psc_group", "action_month")
-                      .agg(F.sum("net_obligation").cast("decimal(38,2)").alias("net_obligation"),
-                           F.sum("actions").cast("bigint").alias("actions"))
-                      .filter(F.col("actions") != 0))
-            totals.write.mode("overwrite").parquet(self._totals_path(batch_id))
-        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
-            f"{self.root}/progress")
+        """Merge one micro-batch."""
+        self.copies.merge(in_scope_actions(batch))
 
     def latest(self) -> DataFrame:
-        """Totals after the last applied batch (repeated progress rows are harmless)."""
-        if not is_stored(self.spark, f"{self.root}/progress"):
-            return self.totals_after(-1)
-        return self.totals_after(self.spark.read.parquet(f"{self.root}/progress").agg(F.max("batch_id")).first()[0])
+        """Totals over all merged batches."""
+        return self.copies.read().groupBy(
+            fn.category_group(F.col("product_or_service_code")).alias("psc_group"),
+            fn.month_start(F.col("action_date").cast("date")).alias("action_month")).agg(
+            F.sum(F.col("federal_action_obligation").cast(schemas.MONEY)).cast("decimal(38,2)").alias("net_obligation"),
+            F.count("*").alias("actions"))
 
 
 def start_category_month_totals_stream(spark: SparkSession, source_dir: str, root: str, checkpoint_path: str,
-                                       max_files_per_trigger: int | None = None,
-                                       buckets: int = 64) -> tuple[StreamingQuery, CategoryMonthTotals]:
+                                       max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, CategoryMonthTotals]:
     """Stream running (group, month) totals, correcting months when revised copies arrive."""
-    totals = CategoryMonthTotals(spark, root, buckets)
+    totals = CategoryMonthTotals(spark, root)
     query = (_stream(spark, source_dir, max_files_per_trigger).writeStream
              .foreachBatch(totals.apply).option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())

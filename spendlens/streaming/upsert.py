@@ -1,10 +1,9 @@
 """Incremental staging: merge newly loaded archive files into the staged table by key
 instead of rebuilding staging from every file.
 
-Files are applied in load order (ties by name), in groups. The latest-copy table is
-merged per group and a progress table records merged files, so a stopped run resumes
-after the last merged group and re-applying a merged file changes nothing. The staged
-table is the typed, owner-attributed view of the latest copies.
+Files are applied in load order (ties by name), in groups. Each group's merge also records
+its files, in one step, so a stopped run resumes after the last merged group and re-applying a
+merged file changes nothing. The staged table is the typed, owner-attributed view of the latest copies.
 """
 
 from __future__ import annotations
@@ -17,30 +16,21 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..plans.staging import in_scope_actions, type_transactions
 from ..operators.intervals import apply_ownership
-from ..session import is_stored
 from .ingest import latest_copy_table
 
 
 class StageUpserter:
     """Merges archive files into the latest-copy table kept under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.copies = latest_copy_table(spark, f"{self.root}/latest", buckets)
-        self.progress_path = f"{self.root}/merged_files"
+    def __init__(self, spark: SparkSession, root: str):
+        self.copies = latest_copy_table(spark, f"{root.rstrip('/')}/latest")
 
     def merged_files(self) -> set[str]:
-        if not is_stored(self.spark, self.progress_path):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(self.progress_path).select("source_file").collect()}
+        return self.copies.merged_sources()
 
     def merge_files(self, actions: DataFrame, files: Sequence[str]) -> None:
         """Merge the rows of ``files`` (one group) and record them as merged."""
-        rows = actions.filter(F.col(schemas.SOURCE_FILE).isin(*files))
-        self.copies.merge(in_scope_actions(rows))
-        self.spark.createDataFrame([(f,) for f in files], "source_file string").write.mode("append").parquet(
-            self.progress_path)
+        self.copies.merge(in_scope_actions(actions.filter(F.col(schemas.SOURCE_FILE).isin(*files))), files)
 
     def apply(self, actions: DataFrame, files_per_merge: int = 64) -> None:
         """Merge every file of ``actions`` not merged yet, in load order.

@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 
 from spendlens.plans import staging
 from spendlens.streaming.ingest import (
@@ -89,3 +90,25 @@ def test_incremental_staging_equals_rebuild_and_reapply_is_noop(spark):
     assert once == again == rebuilt
     assert {r.parent_name for r in up.staged(rules).collect()} == {"ACME GROUP"}
     assert up.merged_files() == {"F1.zip", "F2.zip", "F3.zip"}
+
+
+def test_merge_keeps_stored_files_and_a_failed_one_changes_nothing(spark, tmp_path, monkeypatch):
+    from spendlens.operators import upsert
+    table = latest_copy_table(spark, str(tmp_path / "table"))
+    rows = _rows()
+    table.merge(raw_frame(spark, rows[:2]))
+    before = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("part-*.parquet")}
+    expected = sorted(map(tuple, table.read().collect()), key=str)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(upsert, "publish", lambda *_: 1 / 0)  # a stop after the rows are written
+        with pytest.raises(ZeroDivisionError):
+            table.merge(raw_frame(spark, rows[2:]))
+    assert sorted(map(tuple, table.read().collect()), key=str) == expected
+    table.merge(raw_frame(spark, rows[2:4]), ["F2.zip", "F3.zip"])
+    assert all(f.stat().st_mtime_ns == changed for f, changed in before.items())
+    merged = sorted(map(tuple, table.read().collect()), key=str)
+    monkeypatch.setattr(upsert, "COMPACT_AFTER", 2)
+    table.merge(raw_frame(spark, rows[:1]))
+    assert len(table._current()) == 1
+    assert sorted(map(tuple, table.read().collect()), key=str) == merged
+    assert table.merged_sources() == {"F2.zip", "F3.zip"}
