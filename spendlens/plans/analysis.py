@@ -423,305 +423,6 @@ def award_vehicle_depths(links: DataFrame) -> DataFrame:
         F.coalesce("in_cycle", F.lit(False)).alias("in_cycle"))
 
 
-# Reference SQL (DuckDB), composed on the mart SQL.
-
-def trailing_concentration_sql(source: str, groups: Sequence[str], supplier: str,
-                               not_competed: bool = False) -> str:
-    """Band-join definition of :func:`trailing_concentration` over ``source``."""
-    g = ", ".join(f"l.{c}" for c in groups)
-    g_plain = ", ".join(groups)
-    nc_inner = ", sum(CASE WHEN l.is_not_competed THEN l.obligation_amount END) AS nc" if not_competed else ""
-    nc_outer = (", CASE WHEN sum(t) <> 0 THEN CAST(coalesce(sum(nc), 0) AS DOUBLE) / CAST(sum(t) AS DOUBLE) END"
-                " AS not_competed_share") if not_competed else ""
-    return f"""
-SELECT {g_plain}, month_start, CAST(sum(t) AS DECIMAL(38,2)) AS t12m_obligation,
-       CAST(count(*) FILTER (WHERE t > 0) AS BIGINT) AS t12m_supplier_count,
-       CAST(CASE WHEN sum(p) > 0 THEN round(10000 * sum(p * p) / (sum(p) * sum(p)), 0) END AS INTEGER) AS hhi,
-       CASE WHEN sum(p) > 0 THEN CAST(max(p) AS DOUBLE) / CAST(sum(p) AS DOUBLE) END AS top_supplier_share
-       {nc_outer}
-FROM (SELECT {g}, m.month_start, l.{supplier}, sum(l.obligation_amount) AS t,
-             CAST(greatest(sum(l.obligation_amount), 0) AS DECIMAL(19,2)) AS p {nc_inner}
-      FROM {source} l
-      JOIN (SELECT DISTINCT action_month AS month_start FROM {source}) m
-        ON l.action_month BETWEEN m.month_start - INTERVAL 11 MONTH AND m.month_start
-      GROUP BY ALL)
-GROUP BY {g_plain}, month_start
-"""
-
-
-ANALYSIS_CTES = [
-    ("fact_places", """
-SELECT f.*, l.country_code, l.state_code, {group} AS psc_group
-FROM fact f LEFT JOIN dim_location l ON l.location_key = f.location_key
-"""),
-    ("fact_agencies", """
-SELECT f.*, a.agency_name, a.sub_agency_name
-FROM fact f LEFT JOIN (SELECT * FROM dim_agency WHERE agency_key IS NOT NULL) a ON a.agency_key = f.agency_key
-"""),
-    ("one_per_transaction", """
-SELECT * EXCLUDE (_n) FROM (SELECT *, row_number() OVER (PARTITION BY transaction_key
-                                                        ORDER BY parent_name ASC NULLS LAST) AS _n FROM staged)
-WHERE _n = 1
-"""),
-]
-
-STATE_EXPOSURE_SQL = """
-SELECT country_code, state_code, psc_group, month_start, month_obligation, t12m_obligation,
-       CASE WHEN sum(t12m_obligation) OVER (PARTITION BY psc_group, month_start) <> 0
-            THEN CAST(t12m_obligation AS DOUBLE)
-                 / CAST(sum(t12m_obligation) OVER (PARTITION BY psc_group, month_start) AS DOUBLE) END AS share_of_group
-FROM (SELECT l.country_code, l.state_code, l.psc_group, m.month_start,
-             CAST(coalesce(sum(l.obligation_amount) FILTER (WHERE l.action_month = m.month_start), 0)
-                  AS DECIMAL(38,2)) AS month_obligation,
-             CAST(sum(l.obligation_amount) AS DECIMAL(38,2)) AS t12m_obligation
-      FROM fact_places l
-      JOIN (SELECT DISTINCT action_month AS month_start FROM fact) m
-        ON l.action_month BETWEEN m.month_start - INTERVAL 11 MONTH AND m.month_start
-      GROUP BY ALL)
-"""
-
-OWNERSHIP_IMPACT_SQL = """
-SELECT r.psc_group, r.month_start, r.hhi AS hhi_resolved, p.hhi AS hhi_reported, r.hhi - p.hhi AS hhi_change,
-       r.t12m_supplier_count AS suppliers_resolved, p.t12m_supplier_count AS suppliers_reported
-FROM ({resolved}) r JOIN ({reported}) p
-  ON r.psc_group IS NOT DISTINCT FROM p.psc_group AND r.month_start = p.month_start
-"""
-
-REAL_DOLLARS_SQL = """
-SELECT n.psc_group, n.month_start, n.series_id, n.nominal_obligation, p.index_value,
-       CASE WHEN p.index_value <> 0 AND b.index_value IS NOT NULL
-            THEN CAST(n.nominal_obligation AS DOUBLE) * CAST(b.index_value AS DOUBLE) / CAST(p.index_value AS DOUBLE)
-       END AS real_obligation
-FROM (SELECT s.psc_group, s.action_month AS month_start,
-             coalesce(mp.series_id, (SELECT min(series_id) FROM price_series_map WHERE psc_group = 'DEFAULT'))
-                 AS series_id,
-             CAST(sum(s.obligation_amount) AS DECIMAL(38,2)) AS nominal_obligation
-      FROM staged s LEFT JOIN price_series_map mp ON mp.psc_group = s.psc_group
-      GROUP BY ALL) n
-LEFT JOIN price_fact p ON p.series_id = n.series_id AND p.month_start = n.month_start
-LEFT JOIN price_fact b ON b.series_id = n.series_id AND b.month_start = DATE '2017-10-01'
-"""
-
-SUPPLIER_ENTRY_EXIT_SQL = """
-SELECT psc_group, fiscal_year, CAST(count(DISTINCT supplier_key) AS BIGINT) AS active_suppliers,
-       CAST(count(*) FILTER (WHERE supplier_key IS NOT NULL AND fiscal_year = first_year) AS BIGINT) AS entering_suppliers,
-       CAST(count(*) FILTER (WHERE supplier_key IS NOT NULL AND fiscal_year = last_year) AS BIGINT) AS last_seen_suppliers
-FROM (SELECT *, min(fiscal_year) OVER (PARTITION BY psc_group, supplier_key) AS first_year,
-             max(fiscal_year) OVER (PARTITION BY psc_group, supplier_key) AS last_year
-      FROM (SELECT DISTINCT {group} AS psc_group, supplier_key, fiscal_year FROM fact))
-GROUP BY psc_group, fiscal_year
-"""
-
-AWARD_GROWTH_SQL = """
-SELECT contract_key, award_piid, supplier_name, psc_code, first_action_obligation, net_obligation,
-       obligation_change_since_first_action,
-       CAST(net_obligation AS DOUBLE) / CAST(first_action_obligation AS DOUBLE) AS growth_ratio, modification_count
-FROM contract_risk_summary
-WHERE first_action_obligation > 0 AND net_obligation >= 3 * first_action_obligation
-  AND obligation_change_since_first_action >= 10000000
-"""
-
-SCHEDULE_SLIP_SQL = """
-SELECT f.supplier_key, s.supplier_name, f.modifications, f.extensions,
-       CASE WHEN f.modifications <> 0 THEN CAST(f.extensions AS DOUBLE) / f.modifications END AS extension_rate,
-       f.days_added, f.awards_extended
-FROM (SELECT supplier_key,
-             CAST(count(*) FILTER (WHERE is_modification) AS BIGINT) AS modifications,
-             CAST(count(*) FILTER (WHERE is_modification AND end_date_moved_days > 30) AS BIGINT) AS extensions,
-             CAST(coalesce(sum(end_date_moved_days) FILTER (WHERE is_modification AND end_date_moved_days > 0), 0)
-                  AS BIGINT) AS days_added,
-             CAST(count(DISTINCT contract_key) FILTER (WHERE is_modification AND end_date_moved_days > 30) AS BIGINT)
-                 AS awards_extended
-      FROM fact GROUP BY supplier_key) f
-JOIN dim_supplier s ON s.supplier_key = f.supplier_key
-"""
-
-SOLE_SOURCE_SQL = """
-SELECT agency_name, fiscal_year, CAST(sum(obligation_amount) AS DECIMAL(38,2)) AS total_obligation,
-       CAST(coalesce(sum(obligation_amount) FILTER (WHERE is_not_competed), 0) AS DECIMAL(38,2))
-           AS not_competed_obligation,
-       CASE WHEN sum(obligation_amount) <> 0
-            THEN CAST(coalesce(sum(obligation_amount) FILTER (WHERE is_not_competed), 0) AS DOUBLE)
-                 / CAST(sum(obligation_amount) AS DOUBLE) END AS not_competed_share
-FROM fact_agencies GROUP BY agency_name, fiscal_year
-"""
-
-OBLIGATION_CUBE_SQL = """
-SELECT fiscal_year, agency_name, psc_group,
-       CAST(grouping(fiscal_year, agency_name, psc_group) AS INTEGER) AS rollup_mask,
-       CAST(sum(obligation_amount) AS DECIMAL(38,2)) AS net_obligation, CAST(count(*) AS BIGINT) AS actions
-FROM staged GROUP BY CUBE (fiscal_year, agency_name, psc_group)
-"""
-
-NAME_VARIANTS_SQL = """
-SELECT parent_uei, CAST(count(DISTINCT parent_name) AS BIGINT) AS parent_name_count,
-       list_sort(list(DISTINCT parent_name) FILTER (WHERE parent_name IS NOT NULL)) AS names,
-       CAST(count(DISTINCT parent_name_reported) AS BIGINT) AS reported_name_count,
-       CAST(sum(obligation_amount) AS DECIMAL(38,2)) AS net_obligation
-FROM staged WHERE parent_uei IS NOT NULL
-GROUP BY parent_uei HAVING count(DISTINCT parent_name) > 1
-"""
-
-MODIFICATION_OUTLIERS_SQL = """
-SELECT transaction_key, psc_group, obligation_amount, CAST(med AS DOUBLE) AS group_median,
-       CAST(mad AS DOUBLE) AS group_mad,
-       CAST(obligation_amount - med AS DOUBLE) / CAST(mad AS DOUBLE) AS robust_score
-FROM (SELECT m.*, d.mad FROM (
-          SELECT r.*, k.med FROM (SELECT transaction_key, psc_group, obligation_amount FROM one_per_transaction
-                                  WHERE is_modification AND obligation_amount <> 0) r
-          JOIN (SELECT psc_group, quantile_cont(CAST(obligation_amount AS DECIMAL(20,3)), 0.5) AS med FROM one_per_transaction
-                WHERE is_modification AND obligation_amount <> 0 GROUP BY psc_group) k USING (psc_group)) m
-      JOIN (SELECT psc_group, quantile_cont(CAST(abs(obligation_amount - med) AS DECIMAL(22,4)), 0.5) AS mad FROM (
-                SELECT r.psc_group, r.obligation_amount, k.med
-                FROM one_per_transaction r
-                JOIN (SELECT psc_group, quantile_cont(CAST(obligation_amount AS DECIMAL(20,3)), 0.5) AS med FROM one_per_transaction
-                      WHERE is_modification AND obligation_amount <> 0 GROUP BY psc_group) k USING (psc_group)
-                WHERE r.is_modification AND r.obligation_amount <> 0) GROUP BY psc_group) d USING (psc_group))
-WHERE mad > 0 AND abs(obligation_amount - med) > 10 * mad
-"""
-
-CAST_FAILURES_SQL = """
-SELECT contract_transaction_unique_key AS transaction_key, column_name, value FROM (
-    SELECT contract_transaction_unique_key, unnest([{names}]) AS column_name, unnest([{values}]) AS value,
-           unnest([{bad}]) AS bad
-    FROM latest_copy)
-WHERE bad
-"""
-
-REVISION_HISTORY_SQL = """
-SELECT contract_transaction_unique_key AS transaction_key, CAST(version AS INTEGER) AS version,
-       _source_file AS source_file, try_cast(last_modified_date AS TIMESTAMP) AS last_modified_at,
-       CAST(_loaded_at AS TIMESTAMP) AS loaded_at, amount AS obligation_amount,
-       CAST(amount - lag(amount) OVER (PARTITION BY contract_transaction_unique_key ORDER BY version)
-            AS DECIMAL(19,2)) AS obligation_change,
-       version = count(*) OVER (PARTITION BY contract_transaction_unique_key) AS is_current
-FROM (SELECT *, CAST(federal_action_obligation AS DECIMAL(18,2)) AS amount,
-             row_number() OVER (PARTITION BY contract_transaction_unique_key ORDER BY
-                 try_cast(last_modified_date AS TIMESTAMP) ASC NULLS FIRST, _loaded_at ASC NULLS FIRST,
-                 _source_file ASC NULLS FIRST, {rest}) AS version
-      FROM (SELECT DISTINCT * FROM in_scope_actions))
-"""
-
-LATE_RESTATEMENT_SQL = """
-SELECT coalesce(a.g, b.g) AS psc_group, coalesce(a.m, b.m) AS action_month,
-       CAST(coalesce(a.v, 0) AS DECIMAL(38,2)) AS full_only_obligation,
-       CAST(coalesce(b.v, 0) AS DECIMAL(38,2)) AS all_files_obligation,
-       CAST(coalesce(b.v, 0) - coalesce(a.v, 0) AS DECIMAL(38,2)) AS difference
-FROM ({full}) a FULL JOIN ({every}) b ON a.g IS NOT DISTINCT FROM b.g AND a.m IS NOT DISTINCT FROM b.m
-WHERE coalesce(b.v, 0) - coalesce(a.v, 0) <> 0
-"""
-
-GROUP_TOTALS_SQL = """
-SELECT {group} AS g, CAST(date_trunc('month', CAST(action_date AS DATE)) AS DATE) AS m,
-       sum(CAST(federal_action_obligation AS DECIMAL(18,2))) AS v
-FROM {source} GROUP BY ALL
-"""
-
-OWNERSHIP_CHAIN_SQL = """
-WITH RECURSIVE chain(start_name, action_date, cur, first_name, hops, seen) AS (
-    SELECT DISTINCT parent_name_reported, action_date, parent_name_reported, CAST(NULL AS VARCHAR), 0,
-           [parent_name_reported]
-    FROM one_per_transaction
-    UNION ALL
-    SELECT c.start_name, c.action_date, r.supplier_name, coalesce(c.first_name, r.supplier_name), c.hops + 1,
-           list_append(c.seen, r.supplier_name)
-    FROM chain c
-    JOIN (SELECT *, row_number() OVER (PARTITION BY reported_parent_name, d ORDER BY valid_from DESC,
-                                       supplier_name ASC) AS pick
-          FROM ownership_rules JOIN (SELECT DISTINCT action_date AS d FROM one_per_transaction) dates
-            ON valid_from <= d AND d < valid_to) r
-      ON r.reported_parent_name = c.cur AND r.d = c.action_date AND r.pick = 1
-    WHERE NOT list_contains(c.seen, r.supplier_name)
-)
-SELECT t.transaction_key, t.action_date, t.parent_name_reported,
-       coalesce(e.first_name, t.parent_name_reported) AS single_hop_name,
-       coalesce(e.cur, t.parent_name_reported) AS ultimate_parent_name, CAST(coalesce(e.hops, 0) AS INTEGER) AS hops
-FROM one_per_transaction t
-LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY start_name, action_date ORDER BY hops DESC) AS k
-                          FROM chain) WHERE k = 1) e
-  ON e.start_name IS NOT DISTINCT FROM t.parent_name_reported AND e.action_date = t.action_date
-"""
-
-
-AWARD_ROLLUP_SQL = """
-WITH RECURSIVE nodes AS (
-    SELECT award_piid AS node, min(parent_award_piid) AS parent FROM dim_contract
-    WHERE award_piid IS NOT NULL GROUP BY award_piid
-), walk(start, cur, depth, seen) AS (
-    SELECT node, node, 0, [node] FROM nodes
-    UNION ALL
-    SELECT w.start, n.parent, w.depth + 1, list_append(w.seen, n.parent)
-    FROM walk w JOIN nodes n ON n.node = w.cur
-    WHERE n.parent IS NOT NULL AND NOT list_contains(w.seen, n.parent)
-), ends AS (
-    SELECT start, arg_max(cur, depth) AS root, max(depth) AS depth FROM walk GROUP BY start
-)
-SELECT coalesce(e.root, c.parent_award_piid, c.award_piid) AS root_piid, CAST(count(*) AS BIGINT) AS awards,
-       CAST(sum(c.net_obligation) AS DECIMAL(38,2)) AS net_obligation,
-       CAST(count(DISTINCT c.supplier_key) AS BIGINT) AS suppliers, CAST(max(CASE WHEN c.parent_award_piid IS NULL THEN 0 ELSE coalesce(e.depth, 0) + 1 END) AS INTEGER) AS max_depth
-FROM dim_contract c LEFT JOIN ends e ON e.start = c.parent_award_piid
-GROUP BY coalesce(e.root, c.parent_award_piid, c.award_piid)
-"""
-
-
-def reference_sql() -> dict[str, str]:
-    """DuckDB SQL for the deterministic analyses, over the input tables.
-
-    The award roll-up SQL walks links without cycles only; the data has none.
-    """
-    from ..sqltext import with_ctes
-    from .marts import mart_ctes
-    from .staging import PSC_GROUP_SQL, STAGING_CTES
-    group = PSC_GROUP_SQL.format(c="psc_key")
-    ctes = mart_ctes() + [(n, b.replace("{group}", group)) for n, b in ANALYSIS_CTES]
-    dates = ("action_date", "period_of_performance_start_date", "period_of_performance_current_end_date",
-             "period_of_performance_potential_end_date")
-    checks = [(c, f"NOT (regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
-                  f"AND try_cast({c} AS DATE) IS NOT NULL)") for c in dates]
-    checks += [(c, f"try_cast({c} AS DECIMAL(18,2)) IS NULL") for c in MONEY_COLUMNS]
-    checks += [("action_date_fiscal_year", "try_cast(action_date_fiscal_year AS INTEGER) IS NULL"),
-               ("number_of_offers_received", "try_cast(number_of_offers_received AS DECIMAL(28,6)) IS NULL"),
-               ("last_modified_date", "try_cast(last_modified_date AS TIMESTAMP) IS NULL")]
-    cast_sql = CAST_FAILURES_SQL.format(
-        names=", ".join(f"'{c}'" for c, _ in checks), values=", ".join(c for c, _ in checks),
-        bad=", ".join(f"({c} IS NOT NULL AND {cond})" for c, cond in checks))
-    raw_group = PSC_GROUP_SQL.format(c="product_or_service_code")
-    full_latest = STAGING_CTES[1][1].replace("FROM in_scope_actions", "FROM in_scope_actions "
-                                             "WHERE _source_file LIKE '%\\_actions\\_full\\_%' ESCAPE '\\'")
-    restate = LATE_RESTATEMENT_SQL.format(
-        full=GROUP_TOTALS_SQL.format(group=raw_group, source=f"({full_latest})"),
-        every=GROUP_TOTALS_SQL.format(group=raw_group, source="latest_copy"))
-    rest = ", ".join(f"{c} ASC NULLS FIRST" for c in schemas.COPY_TIE_BREAK_COLUMNS)
-    queries = {
-        "state_exposure_t12m": STATE_EXPOSURE_SQL,
-        "agency_concentration_t12m": "SELECT agency_name, sub_agency_name, month_start, t12m_obligation, "
-                                     "t12m_supplier_count, hhi, top_supplier_share, not_competed_share FROM ("
-                                     + trailing_concentration_sql("fact_agencies", ["agency_name", "sub_agency_name"],
-                                                                  "supplier_key", True) + ")",
-        "naics_concentration_t12m": trailing_concentration_sql("staged", ["naics_code"], "parent_name"),
-        "ownership_consolidation_impact": OWNERSHIP_IMPACT_SQL.format(
-            resolved=trailing_concentration_sql("staged", ["psc_group"], "parent_name"),
-            reported=trailing_concentration_sql("staged", ["psc_group"], "parent_name_reported")),
-        "real_dollar_obligations": REAL_DOLLARS_SQL,
-        "supplier_entry_exit": SUPPLIER_ENTRY_EXIT_SQL.replace("{group}", group),
-        "award_growth_outliers": AWARD_GROWTH_SQL,
-        "schedule_slip_by_supplier": SCHEDULE_SLIP_SQL,
-        "sole_source_trend_by_agency": SOLE_SOURCE_SQL,
-        "obligation_cube": OBLIGATION_CUBE_SQL,
-        "recipient_name_variants": NAME_VARIANTS_SQL,
-        "modification_outliers": MODIFICATION_OUTLIERS_SQL,
-        "cast_validation_report": cast_sql,
-        "transaction_revision_history": REVISION_HISTORY_SQL.replace("{rest}", rest),
-        "late_action_restatement": restate,
-    }
-    out = {name: with_ctes(sql, ctes) for name, sql in queries.items()}
-    chain_ctes = ", ".join(f"{n} AS (\n{b.strip()}\n)" for n, b in ctes)
-    out["ownership_chain_closure"] = OWNERSHIP_CHAIN_SQL.replace(
-        "WITH RECURSIVE chain", f"WITH RECURSIVE {chain_ctes},\nchain")
-    out["award_vehicle_rollup"] = AWARD_ROLLUP_SQL.replace("WITH RECURSIVE nodes", f"WITH RECURSIVE {chain_ctes},\nnodes")
-    return out
-
-
 def monthly_group_series(staged: DataFrame) -> DataFrame:
     """Each group's monthly dollars on a complete calendar from its first to the data's
     last month (idle months as 0). Bounded by groups x calendar months."""

@@ -194,153 +194,3 @@ def contract_risk_summary(contracts: DataFrame, suppliers: DataFrame, products:
         (F.col("net_obligation") - F.col("first_action_obligation")).cast("decimal(29,2)")
         .alias("obligation_change_since_first_action"),
         "action_count", "modification_count", "has_base_action_in_window", "usaspending_permalink")
-
-
-# Reference SQL (DuckDB), composed on the warehouse SQL. The trailing window is written
-# as the plain band join here, which is the definition the jobs above must agree with.
-
-FACT_LEVELS_SQL = """
-SELECT 'psc' AS category_level, psc_key AS category_code, * FROM fact
-UNION ALL
-SELECT 'psc_group' AS category_level, {group} AS category_code, * FROM fact
-"""
-
-MONTHS_SQL = "SELECT DISTINCT action_month AS month_start FROM fact"
-
-CATEGORY_METRICS_SQL = """
-SELECT category_level, category_code, month_start,
-       CAST(coalesce(sum(cur), 0) AS DECIMAL(38,2)) AS month_obligation,
-       CAST(sum(t) AS DECIMAL(38,2)) AS t12m_obligation,
-       CAST(count(*) FILTER (WHERE t > 0) AS BIGINT) AS t12m_supplier_count,
-       CAST(CASE WHEN sum(p) > 0 THEN round(10000 * sum(p * p) / (sum(p) * sum(p)), 0) END AS INTEGER) AS hhi,
-       CASE WHEN sum(p) > 0 THEN CAST(sum(p) FILTER (WHERE rk <= 4) AS DOUBLE) / CAST(sum(p) AS DOUBLE) END AS top4_share,
-       CASE WHEN sum(p) > 0 THEN CAST(max(p) AS DOUBLE) / CAST(sum(p) AS DOUBLE) END AS top_supplier_share,
-       CASE WHEN sum(t) <> 0 THEN CAST(coalesce(sum(nc), 0) AS DOUBLE) / CAST(sum(t) AS DOUBLE) END AS not_competed_share
-FROM (
-    SELECT *, row_number() OVER (PARTITION BY category_level, category_code, month_start
-                                 ORDER BY p DESC, supplier_key ASC) AS rk
-    FROM (
-        SELECT l.category_level, l.category_code, m.month_start, l.supplier_key,
-               sum(l.obligation_amount) AS t,
-               CAST(greatest(sum(l.obligation_amount), 0) AS DECIMAL(19,2)) AS p,
-               sum(CASE WHEN l.is_not_competed THEN l.obligation_amount END) AS nc,
-               sum(CASE WHEN l.action_month = m.month_start THEN l.obligation_amount END) AS cur
-        FROM fact_levels l
-        JOIN months m ON l.action_month BETWEEN m.month_start - INTERVAL 11 MONTH AND m.month_start
-        GROUP BY l.category_level, l.category_code, m.month_start, l.supplier_key))
-GROUP BY category_level, category_code, month_start
-"""
-
-CATEGORY_BEHAVIOR_SQL = """
-SELECT category_level, category_code, month_start, t12m_new_awards, t12m_modifications, t12m_extensions,
-       CASE WHEN t12m_new_awards <> 0 THEN CAST(t12m_modifications AS DOUBLE) / t12m_new_awards END
-           AS modifications_per_new_award,
-       CASE WHEN t12m_modifications <> 0 THEN CAST(t12m_extensions AS DOUBLE) / t12m_modifications END
-           AS extension_rate
-FROM (
-    SELECT l.category_level, l.category_code, m.month_start,
-           CAST(count(*) FILTER (WHERE NOT l.is_modification) AS BIGINT) AS t12m_new_awards,
-           CAST(count(*) FILTER (WHERE l.is_modification) AS BIGINT) AS t12m_modifications,
-           CAST(count(*) FILTER (WHERE l.is_modification AND l.end_date_moved_days > 30) AS BIGINT) AS t12m_extensions
-    FROM fact_levels l
-    JOIN months m ON l.action_month BETWEEN m.month_start - INTERVAL 11 MONTH AND m.month_start
-    GROUP BY l.category_level, l.category_code, m.month_start)
-"""
-
-SUPPLIER_METRICS_SQL = """
-SELECT m.supplier_key, m.psc_group, m.month_start, m.net_obligation, m.contract_count, m.modification_count,
-       m.not_competed_obligation, s.supplier_name,
-       CAST(sum(m.net_obligation) OVER (PARTITION BY m.psc_group, m.month_start) AS DECIMAL(38,2))
-           AS group_month_obligation,
-       CASE WHEN sum(m.net_obligation) OVER (PARTITION BY m.psc_group, m.month_start) <> 0
-            THEN CAST(m.net_obligation AS DOUBLE)
-                 / CAST(sum(m.net_obligation) OVER (PARTITION BY m.psc_group, m.month_start) AS DOUBLE) END
-           AS share_of_group_month,
-       CAST(sum(m.net_obligation) OVER (PARTITION BY m.supplier_key, m.psc_group ORDER BY m.month_start
-            RANGE BETWEEN INTERVAL 11 MONTH PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS trailing_12m_obligation
-FROM (SELECT supplier_key, {group} AS psc_group, action_month AS month_start,
-             CAST(sum(obligation_amount) AS DECIMAL(28,2)) AS net_obligation,
-             CAST(count(DISTINCT contract_key) AS BIGINT) AS contract_count,
-             CAST(count(*) FILTER (WHERE is_modification) AS BIGINT) AS modification_count,
-             CAST(sum(CASE WHEN is_not_competed THEN obligation_amount END) AS DECIMAL(28,2)) AS not_competed_obligation
-      FROM fact GROUP BY ALL) m
-JOIN dim_supplier s ON s.supplier_key = m.supplier_key
-"""
-
-RISK_SCORES_SQL = """
-SELECT category_level, category_code, month_start, month_obligation, t12m_obligation, t12m_supplier_count,
-       hhi, top4_share, top_supplier_share, not_competed_share, modifications_per_new_award, extension_rate,
-       price_series_id, price_yoy_change, cost_escalation_exposure, is_material, category_name,
-       CASE WHEN hhi >= 2500 THEN 'High' WHEN hhi >= 1500 THEN 'Moderate' WHEN hhi IS NOT NULL THEN 'Low' END
-           AS concentration_band,
-       CAST(round_even(raw_score, 0) AS INTEGER) AS risk_score,
-       CASE WHEN sum(t12m_obligation) OVER (PARTITION BY category_level, month_start) <> 0
-            THEN CAST(t12m_obligation AS DOUBLE)
-                 / CAST(sum(t12m_obligation) OVER (PARTITION BY category_level, month_start) AS DOUBLE) END
-           AS share_of_total_obligation,
-       CASE WHEN NOT is_material THEN NULL
-            WHEN raw_score >= 50 AND t12m_obligation >= 1000000000 THEN '1 Act first: large and high score'
-            WHEN t12m_obligation >= 1000000000 THEN '2 Watch: large, lower score'
-            WHEN raw_score >= 50 THEN '3 Review: smaller, high score'
-            ELSE '4 Monitor' END AS priority_tier
-FROM (
-    SELECT *, CASE WHEN is_material THEN 100.0 * (
-                percent_rank() OVER (PARTITION BY category_level, month_start, is_material ORDER BY coalesce(CAST(hhi AS DOUBLE), 0))
-              + percent_rank() OVER (PARTITION BY category_level, month_start, is_material ORDER BY coalesce(not_competed_share, 0))
-              + percent_rank() OVER (PARTITION BY category_level, month_start, is_material ORDER BY coalesce(modifications_per_new_award, 0))
-              + percent_rank() OVER (PARTITION BY category_level, month_start, is_material ORDER BY coalesce(extension_rate, 0))
-              + percent_rank() OVER (PARTITION BY category_level, month_start, is_material ORDER BY coalesce(price_yoy_change, 0))
-              ) / 5 END AS raw_score
-    FROM (
-        SELECT b.*, p.series_id AS price_series_id, p.yoy_change AS price_yoy_change,
-               CAST(b.t12m_obligation AS DOUBLE) * p.yoy_change AS cost_escalation_exposure,
-               coalesce(b.t12m_obligation >= 100000000, false) AS is_material,
-               coalesce(n.category_name, CASE WHEN starts_with(b.g, 'A') THEN 'Other research and development'
-                                              ELSE 'Unclassified' END) AS category_name
-        FROM (SELECT m.* REPLACE (least(greatest(coalesce(m.not_competed_share, 0), 0), 1) AS not_competed_share),
-                     b.modifications_per_new_award, b.extension_rate, {group} AS g
-              FROM category_monthly_metrics m
-              LEFT JOIN category_monthly_behavior b
-                ON b.category_level = m.category_level AND b.category_code = m.category_code
-               AND b.month_start = m.month_start) b
-        LEFT JOIN price_series_map mp ON mp.psc_group = b.g
-        LEFT JOIN price_fact p
-          ON p.series_id = coalesce(mp.series_id, (SELECT min(series_id) FROM price_series_map WHERE psc_group = 'DEFAULT'))
-         AND p.month_start = b.month_start
-        LEFT JOIN category_names n ON n.psc_group = b.g))
-"""
-
-CONTRACT_SUMMARY_SQL = """
-SELECT c.contract_key, c.award_piid, s.supplier_name, p.psc_code, p.psc_description, p.category_name,
-       c.acquisition_program, c.award_type, c.pricing_type, c.extent_competed, c.is_not_competed,
-       c.offers_received, c.first_action_date, c.last_action_date, c.first_recorded_end_date,
-       c.latest_end_date, c.end_date_movement_days, c.first_action_obligation, c.net_obligation,
-       CAST(c.net_obligation - c.first_action_obligation AS DECIMAL(29,2)) AS obligation_change_since_first_action,
-       c.action_count, c.modification_count, c.has_base_action_in_window, c.usaspending_permalink
-FROM dim_contract c
-JOIN dim_supplier s ON s.supplier_key = c.supplier_key
-JOIN dim_product_service p ON p.psc_key = c.psc_key
-"""
-
-
-def mart_ctes() -> list[tuple[str, str]]:
-    from .staging import PSC_GROUP_SQL
-    from .warehouse import warehouse_ctes
-    return warehouse_ctes() + [
-        ("fact_levels", FACT_LEVELS_SQL.replace("{group}", PSC_GROUP_SQL.format(c="psc_key"))),
-        ("months", MONTHS_SQL),
-        ("category_monthly_metrics", CATEGORY_METRICS_SQL),
-        ("category_monthly_behavior", CATEGORY_BEHAVIOR_SQL),
-        ("supplier_monthly_metrics", SUPPLIER_METRICS_SQL.replace("{group}", PSC_GROUP_SQL.format(c="psc_key"))),
-        ("category_risk_scores", RISK_SCORES_SQL.replace("{group}", PSC_GROUP_SQL.format(c="m.category_code"))),
-        ("contract_risk_summary", CONTRACT_SUMMARY_SQL),
-    ]
-
-
-def reference_sql() -> dict[str, str]:
-    """DuckDB SQL for the mart queries, over the input tables."""
-    from ..sqltext import with_ctes
-    ctes = mart_ctes()
-    names = ("category_monthly_metrics", "category_monthly_behavior", "supplier_monthly_metrics",
-             "category_risk_scores", "contract_risk_summary")
-    return {n: with_ctes(f"SELECT * FROM {n}", ctes) for n in names}

@@ -177,153 +177,6 @@ def contract_value_by_group(contracts: DataFrame) -> DataFrame:
         F.sum("net_obligation").cast("decimal(38,2)").alias("contract_value"))
 
 
-# Reference SQL (DuckDB), composed on the report extract SQL.
-
-HEADLINE_MEASURES_SQL = """
-SELECT m.month_start, g.total_obligation, g.trailing_12m_obligation, g.concentrated_obligation,
-       CASE WHEN g.trailing_12m_obligation <> 0 THEN CAST(g.concentrated_obligation AS DOUBLE)
-            / CAST(g.trailing_12m_obligation AS DOUBLE) END AS concentrated_share,
-       CASE WHEN g.trailing_12m_obligation <> 0 THEN g.weighted_nc / CAST(g.trailing_12m_obligation AS DOUBLE) END
-           AS not_competed_share,
-       g.total_cost_escalation_exposure, c.tier1_obligation,
-       CAST(coalesce(c.tier1_categories, 0) AS BIGINT) AS tier1_categories,
-       CASE WHEN g.trailing_12m_obligation <> 0 THEN CAST(c.tier1_obligation AS DOUBLE)
-            / CAST(g.trailing_12m_obligation AS DOUBLE) END AS tier1_share
-FROM extract_month m
-LEFT JOIN (SELECT month_start, CAST(sum(month_obligation) AS DECIMAL(38,2)) AS total_obligation,
-                  CAST(sum(t12m_obligation) AS DECIMAL(38,2)) AS trailing_12m_obligation,
-                  CAST(sum(t12m_obligation) FILTER (WHERE concentration_band = 'High') AS DECIMAL(38,2))
-                      AS concentrated_obligation,
-                  sum(not_competed_share * CAST(t12m_obligation AS DOUBLE)) AS weighted_nc,
-                  sum(cost_escalation_exposure) AS total_cost_escalation_exposure
-           FROM extract_group_monthly GROUP BY month_start) g ON g.month_start = m.month_start
-LEFT JOIN (SELECT month_start,
-                  CAST(sum(t12m_obligation) FILTER (WHERE priority_rank = 1) AS DECIMAL(38,2)) AS tier1_obligation,
-                  count(DISTINCT psc_code) FILTER (WHERE priority_rank = 1) AS tier1_categories
-           FROM extract_detail_monthly GROUP BY month_start) c ON c.month_start = m.month_start
-"""
-
-SUPPLIER_ROWS_SQL = """
-SELECT e.*, m.fiscal_year FROM extract_supplier_monthly e JOIN extract_month m ON m.month_start = e.month_start
-"""
-
-SUPPLIER_MEASURES_SQL = """
-SELECT psc_group, fiscal_year, CAST(sum(net_obligation) AS DECIMAL(38,2)) AS supplier_obligation,
-       CASE WHEN sum(net_obligation) <> 0 THEN CAST(sum(not_competed_obligation) AS DOUBLE)
-            / CAST(sum(net_obligation) AS DOUBLE) END AS not_competed_share,
-       CAST(sum(modification_count) AS BIGINT) AS modifications,
-       CAST(count(DISTINCT supplier_key) FILTER (WHERE net_obligation > 0) AS BIGINT) AS active_suppliers
-FROM supplier_rows GROUP BY psc_group, fiscal_year
-"""
-
-TOP_SUPPLIERS_SQL = """
-SELECT psc_group, supplier_key, supplier_name, supplier_obligation,
-       CASE WHEN group_total <> 0 THEN CAST(supplier_obligation AS DOUBLE) / CAST(group_total AS DOUBLE) END
-           AS supplier_share,
-       CASE WHEN supplier_obligation <> 0 THEN CAST(nc AS DOUBLE) / CAST(supplier_obligation AS DOUBLE) END
-           AS not_competed_share,
-       modifications, CAST(rank_in_group AS INTEGER) AS rank_in_group
-FROM (SELECT *, sum(supplier_obligation) OVER (PARTITION BY psc_group) AS group_total,
-             row_number() OVER (PARTITION BY psc_group ORDER BY supplier_obligation DESC NULLS LAST,
-                                supplier_name ASC NULLS LAST, supplier_key ASC NULLS LAST) AS rank_in_group
-      FROM (SELECT psc_group, supplier_key, supplier_name,
-                   CAST(sum(net_obligation) AS DECIMAL(38,2)) AS supplier_obligation,
-                   sum(not_competed_obligation) AS nc, CAST(sum(modification_count) AS BIGINT) AS modifications
-            FROM extract_supplier_monthly GROUP BY psc_group, supplier_key, supplier_name))
-WHERE rank_in_group <= 15
-"""
-
-TOP6_SQL = """
-SELECT t.supplier_key, t.supplier_name, y.fiscal_year,
-       CAST(coalesce(s.amount, 0) AS DECIMAL(38,2)) AS supplier_obligation,
-       CASE WHEN y.year_total <> 0 THEN CAST(coalesce(s.amount, 0) AS DOUBLE) / CAST(y.year_total AS DOUBLE) END
-           AS yearly_share
-FROM (SELECT supplier_key, supplier_name FROM (
-          SELECT supplier_key, supplier_name, sum(net_obligation) AS total
-          FROM extract_supplier_monthly GROUP BY supplier_key, supplier_name)
-      ORDER BY total DESC NULLS LAST, supplier_name ASC NULLS LAST, supplier_key ASC NULLS LAST LIMIT 6) t
-CROSS JOIN (SELECT fiscal_year, sum(net_obligation) AS year_total FROM supplier_rows GROUP BY fiscal_year) y
-LEFT JOIN (SELECT supplier_key, fiscal_year, sum(net_obligation) AS amount FROM supplier_rows
-           GROUP BY supplier_key, fiscal_year) s
-  ON s.supplier_key = t.supplier_key AND s.fiscal_year IS NOT DISTINCT FROM y.fiscal_year
-"""
-
-COMMODITY_MATRIX_SQL = """
-SELECT g.psc_group, g.month_start, c.category_name, g.t12m_obligation, g.hhi, g.not_competed_share,
-       g.price_yoy_change, g.cost_escalation_exposure
-FROM extract_group_monthly g JOIN extract_category_group c ON c.psc_group = g.psc_group
-WHERE c.is_core_aerospace_product
-"""
-
-CONTRACT_DRILLDOWN_SQL = """
-SELECT award_piid, supplier_name, psc_code, acquisition_program, extent_competed, net_obligation,
-       end_date_movement_days, usaspending_permalink
-FROM extract_contracts WHERE psc_group = '15' AND is_not_competed
-"""
-
-CONTRACT_VALUE_SQL = """
-SELECT psc_group, is_not_competed, CAST(count(*) AS BIGINT) AS contract_count,
-       CAST(sum(net_obligation) AS DECIMAL(38,2)) AS contract_value
-FROM extract_contracts GROUP BY psc_group, is_not_competed
-"""
-
-
-PRICE_CHANGE_SQL = """
-SELECT series_id, month_start, avg(yoy_change) AS yoy_change FROM extract_price_index GROUP BY series_id, month_start
-"""
-
-SUPPLIER_TABLE_SQL = """
-SELECT supplier_key, supplier_name, CAST(sum(net_obligation) AS DECIMAL(38,2)) AS supplier_obligation,
-       CASE WHEN (SELECT sum(net_obligation) FROM supplier_rows) <> 0
-            THEN CAST(sum(net_obligation) AS DOUBLE) / CAST((SELECT sum(net_obligation) FROM supplier_rows) AS DOUBLE)
-       END AS supplier_share,
-       CASE WHEN sum(net_obligation) <> 0
-            THEN CAST(sum(not_competed_obligation) AS DOUBLE) / CAST(sum(net_obligation) AS DOUBLE) END
-           AS not_competed_share,
-       CAST(sum(modification_count) AS BIGINT) AS modifications
-FROM supplier_rows GROUP BY supplier_key, supplier_name
-"""
-
-LATEST_MONTH_HEADLINE_SQL = """
-SELECT g.total_obligation, g.t AS trailing_12m_obligation, g.conc AS concentrated_obligation,
-       CASE WHEN g.t <> 0 THEN CAST(g.conc AS DOUBLE) / CAST(g.t AS DOUBLE) END AS concentrated_share,
-       CASE WHEN g.t <> 0 THEN g.nc / CAST(g.t AS DOUBLE) END AS not_competed_share,
-       g.exposure AS total_cost_escalation_exposure, c.tier1 AS tier1_obligation,
-       CAST(c.tier1_n AS BIGINT) AS tier1_categories,
-       CASE WHEN g.t <> 0 THEN CAST(c.tier1 AS DOUBLE) / CAST(g.t AS DOUBLE) END AS tier1_share,
-       g.hhi AS group_hhi
-FROM (SELECT CAST(sum(month_obligation) AS DECIMAL(38,2)) AS total_obligation,
-             CAST(sum(t12m_obligation) AS DECIMAL(38,2)) AS t,
-             CAST(sum(t12m_obligation) FILTER (WHERE concentration_band = 'High') AS DECIMAL(38,2)) AS conc,
-             sum(not_competed_share * CAST(t12m_obligation AS DOUBLE)) AS nc,
-             sum(cost_escalation_exposure) AS exposure, avg(hhi) AS hhi
-      FROM extract_group_monthly WHERE month_start = (SELECT max(month_start) FROM extract_month)) g,
-     (SELECT CAST(sum(t12m_obligation) FILTER (WHERE priority_rank = 1) AS DECIMAL(38,2)) AS tier1,
-             count(DISTINCT psc_code) FILTER (WHERE priority_rank = 1) AS tier1_n
-      FROM extract_detail_monthly WHERE month_start = (SELECT max(month_start) FROM extract_month)) c
-"""
-
-
-def reference_sql() -> dict[str, str]:
-    """DuckDB SQL for the report measures, over the input tables."""
-    from ..sqltext import with_ctes
-    from .reports import report_ctes
-    ctes = report_ctes() + [("supplier_rows", SUPPLIER_ROWS_SQL)]
-    queries = {
-        "headline_measures_by_month": HEADLINE_MEASURES_SQL,
-        "supplier_measures_by_group_year": SUPPLIER_MEASURES_SQL,
-        "top_suppliers_by_group": TOP_SUPPLIERS_SQL,
-        "top6_supplier_yearly_share": TOP6_SQL,
-        "commodity_cost_matrix": COMMODITY_MATRIX_SQL,
-        "contract_drilldown": CONTRACT_DRILLDOWN_SQL,
-        "contract_value_by_group": CONTRACT_VALUE_SQL,
-        "price_change_by_series_month": PRICE_CHANGE_SQL,
-        "supplier_risk_table": SUPPLIER_TABLE_SQL,
-        "headline_measures_latest_month": LATEST_MONTH_HEADLINE_SQL,
-    }
-    return {name: with_ctes(sql, ctes) for name, sql in queries.items()}
-
-
 def group_hhi() -> Column:
     """Mean HHI of the selected rows; meaningful when one group is selected."""
     return F.avg("hhi")

@@ -80,73 +80,6 @@ def extract_price_index(price_fact: DataFrame) -> DataFrame:
     return price_fact.select("series_id", "series_name", "month_start", "index_value", "yoy_change")
 
 
-# Reference SQL (DuckDB), composed on the mart SQL.
-
-_SCORE_COLUMNS_SQL = ", ".join(SCORE_COLUMNS)
-
-EXTRACT_MONTH_SQL = """
-SELECT month_start, max(fiscal_year) AS fiscal_year, max(fiscal_quarter) AS fiscal_quarter,
-       'FY' || CAST(max(fiscal_year) AS VARCHAR) AS fiscal_year_label,
-       strftime(month_start, '%b %Y') AS month_label
-FROM dim_date GROUP BY month_start
-"""
-
-EXTRACT_CATEGORY_GROUP_SQL = """
-SELECT psc_group, max(category_name) AS category_name, max(category_type) AS category_type,
-       bool_or(is_core_aerospace_product) AS is_core_aerospace_product
-FROM dim_product_service GROUP BY psc_group
-"""
-
-EXTRACT_GROUP_MONTHLY_SQL = f"""
-SELECT category_code AS psc_group, {_SCORE_COLUMNS_SQL},
-       CAST(left(priority_tier, 1) AS INTEGER) AS priority_rank
-FROM category_risk_scores WHERE category_level = 'psc_group'
-"""
-
-EXTRACT_DETAIL_MONTHLY_SQL = f"""
-SELECT p.psc_code, p.psc_description, p.psc_group, {", ".join("s." + c for c in SCORE_COLUMNS)},
-       CAST(left(s.priority_tier, 1) AS INTEGER) AS priority_rank
-FROM category_risk_scores s JOIN dim_product_service p ON p.psc_code = s.category_code
-WHERE s.category_level = 'psc'
-"""
-
-EXTRACT_SUPPLIER_MONTHLY_SQL = """
-SELECT supplier_key, supplier_name, psc_group, month_start, net_obligation, contract_count,
-       modification_count, CAST(coalesce(not_competed_obligation, 0) AS DECIMAL(28,2)) AS not_competed_obligation
-FROM supplier_monthly_metrics
-"""
-
-EXTRACT_CONTRACTS_SQL = """
-SELECT {columns}
-FROM contract_risk_summary c JOIN dim_product_service p ON p.psc_code = c.psc_code
-WHERE abs(c.net_obligation) >= 1000000
-""".replace("{columns}", ", ".join(("p." if c == "psc_group" else "c.") + c for c in CONTRACT_COLUMNS))
-
-EXTRACT_PRICE_INDEX_SQL = "SELECT series_id, series_name, month_start, index_value, yoy_change FROM price_fact"
-
-
-def report_ctes() -> list[tuple[str, str]]:
-    from .marts import mart_ctes
-    return mart_ctes() + [
-        ("extract_month", EXTRACT_MONTH_SQL),
-        ("extract_category_group", EXTRACT_CATEGORY_GROUP_SQL),
-        ("extract_group_monthly", EXTRACT_GROUP_MONTHLY_SQL),
-        ("extract_detail_monthly", EXTRACT_DETAIL_MONTHLY_SQL),
-        ("extract_supplier_monthly", EXTRACT_SUPPLIER_MONTHLY_SQL),
-        ("extract_contracts", EXTRACT_CONTRACTS_SQL),
-        ("extract_price_index", EXTRACT_PRICE_INDEX_SQL),
-    ]
-
-
-def reference_sql() -> dict[str, str]:
-    """DuckDB SQL for the report extracts, over the input tables."""
-    from ..sqltext import with_ctes
-    ctes = report_ctes()
-    names = ("extract_month", "extract_category_group", "extract_group_monthly", "extract_detail_monthly",
-             "extract_supplier_monthly", "extract_contracts", "extract_price_index")
-    return {n: with_ctes(f"SELECT * FROM {n}", ctes) for n in names}
-
-
 def ordered(df: DataFrame, keys: list[tuple[str, bool]]) -> DataFrame:
     """Sort by (column, descending) pairs with NULLs after values ascending and before
     values descending."""

@@ -159,44 +159,3 @@ def load_changes(log: DataFrame, load_number: int) -> DataFrame:
         "source_file", "loads", F.coalesce("rows_before", F.lit(0)).alias("rows_before"), "rows_after",
         F.coalesce("net_before", F.lit(0)).cast("decimal(38,2)").alias("net_before"),
         F.col("net_after").cast("decimal(38,2)").alias("net_after"))
-
-
-# Reference SQL (DuckDB) over the input tables.
-
-IN_SCOPE_SQL = ("(coalesce(left(nullif(product_or_service_code, ''), 2) IN ('14', '15', '16', '17', '18', '28'), false)"
-                " OR coalesce(starts_with(nullif(naics_code, ''), '3364'), false))")
-
-LOAD_LOG_SQL = f"""
-SELECT nullif(_source_file, '') AS source_file, CAST(count(*) AS BIGINT) AS rows_read,
-       CAST(count(*) FILTER (WHERE {IN_SCOPE_SQL}) AS BIGINT) AS rows_loaded,
-       CAST(coalesce(sum(try_cast(nullif(federal_action_obligation, '') AS DECIMAL(28,2)))
-                     FILTER (WHERE {IN_SCOPE_SQL}), 0) AS DECIMAL(28,2)) AS net_obligation_loaded,
-       CAST(max(_loaded_at) AS TIMESTAMP) AS loaded_at
-FROM contract_actions GROUP BY nullif(_source_file, '')
-"""
-
-LATEST_FULL_FILES_SQL = r"""
-SELECT max(_source_file) AS name FROM contract_actions
-WHERE regexp_matches(_source_file, '^FY{year}_[^_]+_actions_full_[0-9]{{8}}\.zip$')
-GROUP BY regexp_extract(_source_file, '^FY{year}_([^_]+)_actions_full_[0-9]{{8}}\.zip$', 1)
-"""
-
-LATEST_LOAD_TOTALS_SQL = """
-SELECT CAST(coalesce(sum(rows_loaded), 0) AS BIGINT) AS rows_loaded,
-       CAST(coalesce(sum(net_obligation_loaded), 0) AS DECIMAL(38,2)) AS net_obligation_loaded
-FROM load_log WHERE starts_with(source_file, 'FY2024_')
-"""
-
-
-def reference_sql() -> dict[str, str]:
-    """DuckDB SQL for the load queries, over the input tables."""
-    from ..plans.staging import RAW_VIEW_SQL, STAGING_CTES
-    from ..sqltext import with_ctes
-    chosen = LATEST_FULL_FILES_SQL.format(year=2024)
-    reload_sql = with_ctes(RAW_VIEW_SQL.format(table="in_scope_actions") +
-                           f" WHERE _source_file IN ({chosen})", STAGING_CTES[:1])
-    return {
-        "contract_load_audit": LOAD_LOG_SQL.strip(),
-        "reload_fiscal_year": reload_sql,
-        "latest_load_totals": with_ctes(LATEST_LOAD_TOTALS_SQL, [("load_log", LOAD_LOG_SQL)]),
-    }

@@ -76,24 +76,3 @@ def start_category_month_totals_stream(spark: SparkSession, source_dir: str, roo
              .foreachBatch(totals.apply).option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     return query, totals
-
-
-# Reference SQL (DuckDB): the totals the stream converges to, over the latest copies.
-
-CATEGORY_MONTH_TOTALS_SQL = """
-SELECT {group} AS psc_group, CAST(date_trunc('month', CAST(action_date AS DATE)) AS DATE) AS action_month,
-       CAST(sum(CAST(federal_action_obligation AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS net_obligation,
-       CAST(count(*) AS BIGINT) AS actions
-FROM latest_copy GROUP BY ALL
-"""
-
-
-def reference_sql() -> dict[str, str]:
-    from ..plans.staging import PSC_GROUP_SQL, STAGING_CTES, reference_sql as staging_sql
-    from ..sqltext import with_ctes
-    return {
-        "streaming_category_month_totals": with_ctes(
-            CATEGORY_MONTH_TOTALS_SQL.replace("{group}", PSC_GROUP_SQL.format(c="product_or_service_code")),
-            STAGING_CTES[:2]),
-        "streaming_action_ingest": staging_sql()["latest_transaction_copy"],
-    }

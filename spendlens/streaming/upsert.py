@@ -48,9 +48,3 @@ class StageUpserter:
     def staged(self, ownership: DataFrame) -> DataFrame:
         """The staged table: typed latest copies under their owner at the time."""
         return apply_ownership(type_transactions(self.copies.read()), ownership)
-
-
-def reference_sql() -> dict[str, str]:
-    """The incremental staged table must equal staging over every file."""
-    from ..plans.staging import reference_sql as staging_sql
-    return {"incremental_stage_upsert": staging_sql()["stage_transactions"]}

@@ -37,10 +37,10 @@ def test_price_scan_reads_only_needed_columns(spark, data_root):
 
 def test_no_job_plans_a_nested_loop_or_cartesian_join(spark, data_root):
     from spendlens import jobs
-    from spendlens.plans import analysis, marts, measures, quality, reports, staging, warehouse
-    names = set()
-    for module in (staging, warehouse, marts, quality, reports, measures, analysis):
-        names.update(module.reference_sql())
+    from test_results import EXPECTED
+    names = {e["job"] for e in EXPECTED} | {
+        "load_health_by_day", "trace_headline_spend", "hhi_trend_with_drivers", "merger_concentration_screen",
+        "executive_overview", "supplier_risk_2024_2025"}
     names.discard("check_ownership_overlap")
     folder = f"{data_root}/sf0.001"
     bad = {}
