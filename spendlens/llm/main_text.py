@@ -3,6 +3,10 @@
 Words score for the text and tags against it, with weights learned from pages whose markup names
 their main part (``article`` or ``main``). One linear scan finds the run of words and tags with
 the largest sum; its text, without boilerplate elements inside it, is the page's main text.
+
+The names of elements and their classes only hint at boilerplate. An element with such a name is
+kept if the page has hardly any prose outside such elements, as when a form or a wrapper holds the
+whole page, and one named after links to other pages is kept if less than half of it is links.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import log
 
 import pyarrow as pa
@@ -29,53 +34,122 @@ _BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul".split())
 _MAIN = frozenset(("article", "main"))
 _SECTIONS = frozenset(("", "article", "body", "center", "div", "main", "section", "td"))  # elements that hold paragraphs
-#: Elements that never hold main text, and words in class, id and role that mark such parts.
+#: Elements that rarely hold main text, and words in class, id and role that mark such parts.
 _ASIDE = frozenset("nav footer aside form button head menu dialog".split())
 _ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices "
-    "pagination popup promo related replies respond search share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split())
+    "pagination popup sidebar sponsor sponsored subscribe toolbar".split())
+#: Words that mark collections of links, but also sections of a text.
+_LINK_WORDS = frozenset("promo related replies respond search share sharing social widget".split())
+_INLINE = frozenset(("a", "span"))
 _PLAIN = 1.0  # weight of a word, and minus that of a tag, that training has not seen
+_LINK = -1.0  # weight of a word in a link outside named parts
+#: An element that hints at boilerplate is kept if it has this many words of prose and the rest of the page
+#: less than this share of them.
+KEEP_WORDS, KEEP_SHARE = 30, 0.05
 
 
-def _kind(tag: str, attributes: str, within_main: bool) -> tuple[str | None, bool]:
-    """Name of an element as a place for words (None if it adds nothing), and whether it is boilerplate."""
-    names = {word for m in _NAMES.finditer(attributes) for word in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
-    aside = tag in _ASIDE or (tag == "header" and not within_main) or (
-        tag not in _MAIN and tag not in ("body", "html") and not names.isdisjoint(_ASIDE_WORDS))
-    return ("aside" if aside else tag if tag in _MAIN else None), aside
+@dataclass
+class _Element:
+    tag: str
+    parent: int
+    hint: bool = False  # its name hints at boilerplate
+    link_hint: bool = False  # or at links
+    words: int = 0
+    links: int = 0
 
 
-def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """Texts and tags of a page in order: (name, text, boilerplate, breaks a block).
+def _hints(tag: str, attributes: str, within_main: bool) -> tuple[bool, bool]:
+    names = {word for m in _NAMES.finditer(attributes)
+             for word in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
+    if tag in ("body", "html"):
+        return False, False
+    return (tag in _ASIDE or (tag == "header" and not within_main) or not names.isdisjoint(_ASIDE_WORDS),
+            not names.isdisjoint(_LINK_WORDS))
+
+
+def _parse(page: str) -> tuple[list[_Element], list[tuple[int, str, str, bool]]]:
+    """Elements of a page, parents first, and its texts and tags: (element, tag, text, breaks a block)."""
+    elements, parts, stack, end = [_Element("", -1)], [], [0], 0
+
+    def add_text(text: str) -> None:
+        element = elements[stack[-1]]
+        element.words += len(text.split())
+        if any(elements[i].tag == "a" for i in stack[-3:]):
+            element.links += len(text.split())
+        parts.append((stack[-1], "", text, False))
 
-    The name of a text is the place it stands in (``article``, ``main``, ``aside``, ``text``, or ``skipped`` for
-    boilerplate within a main part);
-    the name of a tag is its own, and its text is empty.
-    """
-    stack: list[tuple[str, str, bool]] = [("", "text", False)]
-    end = 0
     for match in _TOKEN.finditer(page):
         if match.start() > end:
-            yield stack[-1][1], page[end:match.start()], stack[-1][2], False
+            add_text(page[end:match.start()])
         end = match.end()
         tag = (match["tag"] or "").lower()
         if not tag:
             continue
         if match["close"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].tag == tag), 0)
             if depth:
                 del stack[depth:]
-        elif tag not in _VOID and not match["attributes"].endswith("/") and tag in _BLOCKS | _ASIDE | {"span"}:
-            if tag != "p":
-                place, aside = _kind(tag, match["attributes"], any(s[0] in _MAIN for s in stack))
-                if aside and stack[-1][1] in _MAIN:
-                    place = "skipped"
-                stack.append((tag, stack[-1][1] if stack[-1][2] else place or stack[-1][1], aside or stack[-1][2]))
-        yield f"<{match['close']}{tag}>", "", stack[-1][2], tag in _BLOCKS
+        else:
+            if tag in _BLOCKS:  # a new block ends an open paragraph
+                depth = len(stack) - 1
+                while elements[stack[depth]].tag in _INLINE:
+                    depth -= 1
+                if elements[stack[depth]].tag == "p":
+                    del stack[depth:]
+            if tag not in _VOID and not match["attributes"].endswith("/") and tag in _BLOCKS | _ASIDE | _INLINE:
+                within_main = any(elements[i].tag in _MAIN for i in stack)
+                elements.append(_Element(tag, stack[-1], *_hints(tag, match["attributes"], within_main)))
+                stack.append(len(elements) - 1)
+        parts.append((stack[-1], f"<{match['close']}{tag}>", "", tag in _BLOCKS))
     if end < len(page):
-        yield stack[-1][1], page[end:], stack[-1][2], False
+        add_text(page[end:])
+    return elements, parts
+
+
+def _boilerplate(elements: list[_Element]) -> list[bool]:
+    """Whether each element is boilerplate or within it."""
+    words, links = [e.words for e in elements], [e.links for e in elements]
+    for i in range(len(elements) - 1, 0, -1):
+        words[elements[i].parent] += words[i]
+        links[elements[i].parent] += links[i]
+    aside = [e.hint or (e.link_hint and 2 * links[i] >= words[i]) for i, e in enumerate(elements)]
+    while True:
+        within, outer, prose, named = aside.copy(), [], 0, False
+        for i, e in enumerate(elements):
+            if i and within[e.parent]:
+                within[i] = True
+            elif aside[i]:
+                outer.append(i)
+            else:
+                prose += e.words - e.links
+                named |= e.tag in _MAIN and words[i] > 0
+        largest = max(outer, key=lambda i: words[i] - links[i], default=0)
+        held = words[largest] - links[largest]
+        if named or not outer or held < KEEP_WORDS or prose >= KEEP_SHARE * held:
+            return within
+        aside[largest] = False
+
+
+def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
+    """Texts and tags of a page in order: (name, text, boilerplate, breaks a block).
+
+    The name of a text is the place it stands in (``article``, ``main``, ``aside``, ``link``, ``text``, or
+    ``skipped`` for boilerplate within a main part); the name of a tag is its own, and its text is empty.
+    """
+    elements, parts = _parse(page)
+    aside = _boilerplate(elements)
+    places = ["text"]
+    for i, e in enumerate(elements[1:], 1):
+        above = places[e.parent]
+        if aside[i]:
+            place = above if aside[e.parent] else "skipped" if above in _MAIN else "aside"
+        else:
+            place = e.tag if e.tag in _MAIN else "link" if e.tag == "a" and above == "text" else above
+        places.append(place)
+    for i, tag, text, breaks in parts:
+        yield tag or places[i], text, aside[i], breaks
 
 
 def count_labels(page: str) -> Counter:
@@ -155,7 +229,7 @@ def extract(page: str, weights: dict[str, float]) -> str:
         if inner[i]:
             continue
         if text:
-            plain = 0.0 if name == "skipped" else -_PLAIN if aside else _PLAIN
+            plain = 0.0 if name == "skipped" else -_PLAIN if aside else _LINK if name == "link" else _PLAIN
             total += weights.get(name, plain) * len(text.split())
         else:
             total += weights.get(name, -0.1)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from spendlens.llm.jobs import document_quality, document_toxicity
 from spendlens.llm.main_text import extract, fit_weights, main_text
@@ -85,6 +86,26 @@ def test_advert_within_the_text_of_a_plain_page():
     assert extract(page, {"aside": -4.0}) == f"{begin}\n\n{end}"
 
 
+# Made-up page parts.
+STORY = "<h1>The title</h1><p>" + "The story goes on for long. " * 15 + "</p>"
+STORY_TEXT = "The title\n\n" + ("The story goes on for long. " * 15).strip()
+MENU = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/us'>About us</a></li></ul></nav>"
+FOOTER = "<footer>Copyright by us</footer>"
+
+
+@pytest.mark.parametrize("body, added", [
+    (f"{MENU}<div class='has-sidebar'><div>{STORY}</div><div class='sidebar'>Buy this</div></div>{FOOTER}", ""),
+    (f"<form id='page'>{MENU}<div>{STORY}</div><input type='text'>{FOOTER}</form>", ""),
+    (f"{MENU.removesuffix('</nav>')}<div>{STORY}</div>{FOOTER}", ""),
+    (f"{MENU}<article>{STORY}<section class='related-work'><p>Others did it first.</p></section></article>", "Others did it first."),
+    (f"{MENU}<article>{STORY}</article><article class='comment'><p>{'I do not agree. ' * 30}</p></article>{FOOTER}", ""),
+    (f"{MENU}<article>{STORY}<p class='advert'>Buy now</p><p>The end.</p></article>{FOOTER}", "The end."),
+    (f"<div><a href='/'>Home</a> <a href='/us'>About us</a></div><div>{STORY}</div><div><a href='/more'>More of this</a></div>", ""),
+], ids=["wrapper", "form", "open menu", "section", "comment", "advert", "links"])
+def test_names_of_elements_only_hint_at_boilerplate(body, added):
+    assert extract(f"<html><body>{body}</body></html>", {"aside": -4.0}) == "\n\n".join(filter(None, [STORY_TEXT, added]))
+
+
 def test_page_without_a_named_main_part():
     page = "<body><div class='menu'><a>Home</a></div><div><p>The story goes on here.</p><p>And on.</p></div></body>"
     assert extract(page, {}) == "The story goes on here.\n\nAnd on."
