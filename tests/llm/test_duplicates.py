@@ -107,6 +107,16 @@ def test_short_lines_repeat_exactly(spark):
     assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "\nsecond\n\t", 3: rows[2][1]}
 
 
+def test_lines_with_other_figures_or_without_letters_stay(spark):
+    report = "Revenue of the whole company in the year {} was {} million, more than in any year before"
+    texts = [report.format(2019, 1204) + "\n}\n--", report.format(2020, 1377) + "\n}\n--",
+             report.format(2019, 1204).replace("whole", "entire")]
+    rows = [(i, text, "a", "b") for i, text in enumerate(texts)]
+    found = {r.doc_id: r.text for r in deduplicate_lines(spark.createDataFrame(
+        rows, "doc_id long, text string, __doc_id string, __removed string")).collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: ""}
+
+
 def test_lines_that_repeat_within_one_document(spark):
     rows = [(1, "the same line of some words\nown\nthe same line of some words"), (2, "another")]
     found = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
