@@ -31,24 +31,27 @@ CSV_READ_OPTIONS = {
 }
 
 
+def _write_csv(df: DataFrame, path: str, header: bool) -> None:
+    df.write.mode("errorifexists").options(**{**CSV_WRITE_OPTIONS, "header": str(header).lower()}).csv(path)
+
+
 def export_csv(df: DataFrame, path: str, single_file: bool = True) -> int:
-    """Write ``df`` as headered CSV under ``path`` (which must not exist yet) and return
-    its row count.
+    """Write ``df`` as CSV with one header line under ``path`` (which must not exist yet) and return its row count.
 
-    ``single_file`` writes one part file (for report-sized extracts); larger tables
-    keep their partitions, each part with its own header line.
+    ``single_file`` writes one part file, for report-sized extracts. Larger tables keep their partitions: the header
+    line is a part in ``0-header`` and the rows are in ``1-rows``, so that all parts joined in order of their names
+    (``cat path/*/part-*``) are one valid file, and no task writes the whole table.
     """
-    out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("errorifexists")
-    for key, value in CSV_WRITE_OPTIONS.items():
-        writer = writer.option(key, value)
-    writer.csv(path)
-    return read_csv_export(df.sparkSession, path, df.schema).count()
+    if single_file:
+        _write_csv(df.coalesce(1), path, header=True)
+    else:
+        names = df.sparkSession.createDataFrame([tuple(df.columns)], ", ".join(f"c{i} string" for i in range(len(df.columns))))
+        _write_csv(names.coalesce(1), f"{path}/0-header", header=False)
+        _write_csv(df, f"{path}/1-rows", header=False)
+    return read_csv_export(df.sparkSession, path, df.schema, single_file).count()
 
 
-def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, schema, single_file: bool = True) -> DataFrame:
     """Read an export back with the given schema (a StructType or DDL string)."""
-    reader = spark.read.schema(schema)
-    for key, value in CSV_READ_OPTIONS.items():
-        reader = reader.option(key, value)
-    return reader.csv(path)
+    options = {**CSV_READ_OPTIONS, "header": str(single_file).lower()}
+    return spark.read.schema(schema).options(**options).csv(path if single_file else f"{path}/1-rows")

@@ -36,7 +36,7 @@ def test_csv_round_trip_of_models(spark, built):
     for name in ("category_risk_scores", "dim_supplier", "dim_product_service", "contract_risk_summary"):
         df = built.table(name)
         assert export_csv(df, f"{out}/{name}.csv", single_file=name != "dim_supplier") == df.count()
-        back = read_csv_export(spark, f"{out}/{name}.csv", df.schema)
+        back = read_csv_export(spark, f"{out}/{name}.csv", df.schema, single_file=name != "dim_supplier")
         assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
         if name != "dim_supplier":
             parts = glob.glob(f"{out}/{name}.csv/part-*")
@@ -45,6 +45,19 @@ def test_csv_round_trip_of_models(spark, built):
                 assert fh.readline().rstrip("\n") == ",".join(df.columns)
 
 
+def test_parts_of_a_large_export_join_into_one_file(spark, tmp_path):
+    from spendlens.sources.export import export_csv
+    # Made-up names with commas, quotes, padding and line breaks.
+    rows = [(i, name) for i, name in enumerate(['a, "b"', " c ", "two\nlines", "", None, "name"] * 20)]
+    df = spark.createDataFrame(rows, "number int, name string").repartition(5)
+    assert export_csv(df, f"{tmp_path}/large", single_file=False) == 120
+    parts = sorted(tmp_path.glob("large/*/part-*"))
+    assert len(parts) > 2
+    (tmp_path / "joined.csv").write_bytes(b"".join(part.read_bytes() for part in parts))
+    back = read_csv_export(spark, f"{tmp_path}/joined.csv", df.schema)
+    assert sorted(map(tuple, back.collect())) == rows
+
+
 def test_table_sizes_count_rows(spark, built):
     from spendlens.plans import quality
     tables = {name: built.table(name) for name in ("staging", "fact", "dim_date")}
@@ -100,7 +113,7 @@ def test_full_build_reports_tables_and_tests(spark, built):
     warehouse_tests = {r.test_name for r in built.test_results["warehouse"].collect()}
     assert len(warehouse_tests) == 21
     marts = {r.test_name: r.failures for r in built.test_results["marts"].collect()}
-    assert marts["marts_reconcile_to_fact"] in (0, 1)
+    assert marts["marts_reconcile_to_fact"] == 1  # some rows have no supplier
 
 
 def test_jobs_run_on_empty_actions(spark, data_root):
