@@ -2,7 +2,7 @@
 award drilldown.
 
 Both category levels (PSC code and PSC group) are built in one pass by exploding
-each fact row into its two (level, code) pairs. Dollars are summed per category,
+each code's sums into their two (level, code) pairs. Dollars are summed per category,
 supplier and month *before* the trailing expansion, so the expansion multiplies a
 pre-aggregated table, never the fact.
 """
@@ -39,9 +39,11 @@ def category_monthly_metrics(fact: DataFrame, months: int = config.TRAILING_MONT
     """Trailing spend, supplier count, HHI, top shares and not-competed share per
     (level, code, observed month). A category has a row in month m when it had any
     action in the window ending at m, so idle months appear with month_obligation 0."""
-    monthly = with_levels(fact).groupBy("category_level", "category_code", "supplier_key", "action_month").agg(
+    by_code = fact.groupBy("psc_key", "supplier_key", "action_month").agg(
         F.sum("obligation_amount").alias("_amount"),
         F.sum(F.when(F.col("is_not_competed"), F.col("obligation_amount"))).alias("_nc_amount"))
+    monthly = with_levels(by_code).groupBy("category_level", "category_code", "supplier_key", "action_month").agg(
+        F.sum("_amount").cast("decimal(28,2)").alias("_amount"), F.sum("_nc_amount").cast("decimal(28,2)").alias("_nc_amount"))
     trailing = expand_trailing(monthly, "action_month", observed_months(fact), months)
     per_supplier = trailing.groupBy(*CATEGORY_KEYS, "supplier_key").agg(
         F.sum("_amount").alias("_t12m"),
@@ -89,16 +91,16 @@ def supplier_monthly_metrics(fact: DataFrame, suppliers: DataFrame,
         F.sum(F.when(F.col("is_not_competed"), F.col("obligation_amount"))).cast("decimal(28,2)").alias("not_competed_obligation"))
     names = bounded_broadcast(suppliers.select("supplier_key", "supplier_name"))
     named = monthly.join(names, "supplier_key", "inner")
-    group_month = Window.partitionBy("psc_group", "month_start")
+    totals = named.groupBy("psc_group", "month_start").agg(
+        F.sum("net_obligation").cast("decimal(38,2)").alias("group_month_obligation"))
     month_index = F.year("month_start") * 12 + F.month("month_start")
     trailing = (Window.partitionBy("supplier_key", "psc_group").orderBy(month_index)
                 .rangeBetween(-(months - 1), 0))
-    gm_total = F.sum("net_obligation").over(group_month).cast("decimal(38,2)")
-    return named.select(
+    return named.join(totals, ["psc_group", "month_start"]).select(
         "supplier_key", "psc_group", "month_start", "net_obligation", "contract_count",
         "modification_count", "not_competed_obligation", "supplier_name",
-        gm_total.alias("group_month_obligation"),
-        fn.safe_ratio(F.col("net_obligation"), gm_total).alias("share_of_group_month"),
+        "group_month_obligation",
+        fn.safe_ratio(F.col("net_obligation"), F.col("group_month_obligation")).alias("share_of_group_month"),
         F.sum("net_obligation").over(trailing).cast("decimal(38,2)").alias("trailing_12m_obligation"))
 
 

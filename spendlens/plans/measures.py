@@ -104,14 +104,12 @@ def top_suppliers_by_group(supplier_rows: DataFrame, k: int = 15) -> DataFrame:
         supplier_obligation().alias("supplier_obligation"),
         F.sum("not_competed_obligation").alias("_nc"),
         F.sum("modification_count").cast("bigint").alias("modifications"))
-    group = Window.partitionBy("psc_group")
-    ranked = per.select(
-        "*",
-        F.sum("supplier_obligation").over(group).alias("_group_total"),
-        F.row_number().over(group.orderBy(F.col("supplier_obligation").desc_nulls_last(),
-                                          F.col("supplier_name").asc_nulls_last(),
-                                          F.col("supplier_key").asc_nulls_last())).alias("rank_in_group"))
-    return ranked.filter(F.col("rank_in_group") <= k).select(
+    totals = per.groupBy("psc_group").agg(F.sum("supplier_obligation").alias("_group_total"))
+    by_dollars = Window.partitionBy("psc_group").orderBy(
+        F.col("supplier_obligation").desc_nulls_last(), F.col("supplier_name").asc_nulls_last(),
+        F.col("supplier_key").asc_nulls_last())
+    top = per.withColumn("rank_in_group", F.row_number().over(by_dollars)).filter(F.col("rank_in_group") <= k)
+    return top.join(totals, "psc_group").select(
         "psc_group", "supplier_key", "supplier_name", "supplier_obligation",
         fn.safe_ratio(F.col("supplier_obligation"), F.col("_group_total")).alias("supplier_share"),
         fn.safe_ratio(F.col("_nc"), F.col("supplier_obligation")).alias("not_competed_share"),
