@@ -9,18 +9,41 @@ shuffle: each document knows which windows it crosses and gives one piece per wi
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .links import saved
+from .token_counts import byte_letters
 
 WORD_CACHE = 400_000
-_STOPS = frozenset(".,;:!?")
+_LOWER = "a-zß-öø-ÿ"
+# Words without apostrophes, which may start an ending, and without "<", which may start an added token.
+_PLAIN = re.compile(f"[!-&(-;=-~À-ÖØ-Þ{_LOWER}]*")
+_PARTS = re.compile(f"[{_LOWER}]+|[0-9]|[^{_LOWER}0-9]+")
+
+
+class _PartTokens(dict):
+    """Token bytes by part of a plain word: a run of letters, one digit or a run of other signs."""
+
+    def __init__(self, tokenizer: Tokenizer, width: int):
+        self.model, self.width = tokenizer.model, width
+        letters = byte_letters()
+        self.letters = {point: "".join(letters[b] for b in chr(point).encode()) for point in range(33, 256)}
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= WORD_CACHE:
+            self.clear()
+        tokens = self.model.tokenize(part if part.isascii() else part.translate(self.letters))
+        self[part] = found = b"".join([token.id.to_bytes(self.width, "little") for token in tokens])
+        return found
 
 
 class _WordTokens(dict):
@@ -28,19 +51,23 @@ class _WordTokens(dict):
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.parts = _PartTokens(self.tokenizer, self.dtype.itemsize)
+        sample = "Plain12Words,(Été)#7!"
+        if self[sample] != self.whole(sample) or self.whole(f"{sample} \n{sample}") != 2 * self[sample]:
+            raise ValueError(f"{path} does not encode words one by one")
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= WORD_CACHE:
             self.clear()
-        if word[-1:] in _STOPS and word[-2:-1].isalpha():
-            found = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and "<" not in word and (lower := word.lower()) != word:
-            found = self[lower]
+        if _PLAIN.fullmatch(word):
+            found = b"".join([self.parts[part] for part in _PARTS.findall(word.lower())])
         else:
-            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+            found = self.whole(word)
         self[word] = found
         return found
 
@@ -48,15 +75,21 @@ class _WordTokens(dict):
         return b"".join([self[word] for word in text.replace("\n", " ").split(" ")])
 
 
+@lru_cache(maxsize=2)
+def _words_of(path: str) -> _WordTokens:
+    """The words of a tokenizer file, kept for all tasks of a Python worker."""
+    return _WordTokens(path)
+
+
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Tokens of each document with ``end_id`` after them, and their place in the partition.
 
-    The tokenizer must lower-case its input, drop white space and part letters from punctuation, so that
-    words can be encoded one by one and once for all their forms. Returns
+    The tokenizer must lower-case its input, drop white space and part letters, single digits and other signs, so
+    that words can be encoded one by one and their parts once for all words; others raise ValueError. Returns
     (part, place, doc_id, size, width, ids): ``width`` bytes a token, little-endian.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, place = _WordTokens(tokenizer_path), TaskContext.get().partitionId(), 0
+        words, part, place = _words_of(tokenizer_path), TaskContext.get().partitionId(), 0
         end, width = np.array([end_id], words.dtype).tobytes(), words.dtype.itemsize
         for batch in batches:
             for at in range(0, len(batch), 500):

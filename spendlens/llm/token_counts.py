@@ -28,7 +28,7 @@ _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 _SAFE_CUT = re.compile(r"\S(?= )")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte in the vocabulary: printable Latin-1 signs stand for themselves."""
     own = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
@@ -50,7 +50,7 @@ class BytePairCounter:
         self.special = re.compile("|".join(map(re.escape, contents))) if contents else None
         vocabulary = model["vocab"]
         self.size = len(vocabulary) + len(added)
-        self.bytes = np.array([vocabulary[letter] for letter in _byte_letters()], np.int64)
+        self.bytes = np.array([vocabulary[letter] for letter in byte_letters()], np.int64)
         pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
         keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in pairs], np.int64)
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)

@@ -15,7 +15,8 @@ from spendlens.llm.personal_data import personal_data, sanitized
 
 
 def test_packing_round_trip(spark):
-    texts = ["Some words, it's 12.5 Words!", None, "", "É. ΣΑΣ <|ENDOFTEXT|> <|endoftext|>", "word " * 5000, "a\tb\nc"]
+    texts = ["Some words, it's 12.5 Words!", None, "", "É. ΣΑΣ <|ENDOFTEXT|> <|endoftext|>", "word " * 5000, "a\tb\nc",
+             " ".join(map("".join, np.random.default_rng(3).choice(list("aBÉßø×'s<|>.,!12²ªΣİ\t\u0301中😀~\x7f"), (2000, 6))))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     pieces = pack(docs, tokenizer_path(), window=64).toPandas()
     tokenizer = Tokenizer.from_file(tokenizer_path())
