@@ -120,10 +120,13 @@ def classify_psc_group_from_text(staged: DataFrame, train_through: int = 2025,
             .select("transaction_key", "fiscal_year", "psc_group",
                     F.col("transaction_description").alias("description")))
     train = base.filter(F.col("fiscal_year") <= train_through)
-    if train.limit(1).count() == 0:
+    score = base.filter(F.col("fiscal_year") == score_year)
+    if train.isEmpty():
+        if not score.isEmpty():
+            raise ValueError(f"no descriptions through fiscal year {train_through} to train on")
         return staged.sparkSession.createDataFrame([], "transaction_key string, predicted_group string")
     model = description_pipeline().fit(train)
     labels = model.stages[3].labels
     to_group = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=labels)
-    scored = to_group.transform(model.transform(base.filter(F.col("fiscal_year") == score_year)))
+    scored = to_group.transform(model.transform(score))
     return scored.select("transaction_key", "predicted_group")

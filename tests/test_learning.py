@@ -1,5 +1,6 @@
 """Held-out quality of the learned models on the sf0.01 tables."""
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -37,3 +38,11 @@ def test_features_agree_when_awards_are_split(spark, data_root):
     usual = learning.modification_features(staged)
     split = learning.modification_features(staged, hot_award_rows=2)
     assert sorted(map(tuple, usual.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
+
+
+def test_models_need_rows_to_train_on(spark, data_root):
+    staged = jobs.stage_transactions(spark, f"{data_root}/sf0.001")
+    for model in (learning.classify_psc_group_from_text, learning.predict_schedule_extension):
+        with pytest.raises(ValueError, match="to train on"):
+            model(staged.filter("fiscal_year = 2026"))
+    assert learning.classify_psc_group_from_text(staged.limit(0)).count() == 0
