@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens import jobs
+from spendlens.operators import graphs
 from spendlens.operators.graphs import follow_parent_links
 from spendlens.plans import analysis
 
@@ -155,6 +156,19 @@ def test_award_depths_through_chains_and_rings(spark):
         "r2": ("r1", 2, True), "t": ("r1", 2, False), "u": ("r1", 3, False)}
 
 
+def test_rings_take_rounds_by_their_own_size(spark, monkeypatch):
+    """A ring never ends; the awards around it must not add rounds to it."""
+    rounds = []
+    stored = graphs._stored
+    monkeypatch.setattr(graphs, "_stored", lambda df: rounds.append(1) or stored(df))
+    links = spark.range(5000).selectExpr("concat('k', id) AS award_key", """CASE WHEN id < 3 THEN concat('k', (id + 1) % 3)
+        WHEN id < 10 THEN 'k5000' END AS parent_award_key""")
+    out = {r.award_key: tuple(r)[1:] for r in analysis.award_vehicle_depths(links).filter("depth > 0 OR in_cycle").collect()}
+    assert out == {"k0": ("k0", 0, True), "k1": ("k0", 2, True), "k2": ("k0", 1, True),
+                   **{f"k{i}": ("k5000", 1, False) for i in range(3, 10)}}
+    assert len(rounds) <= 8
+
+
 def test_suppliers_without_a_key_neither_enter_nor_leave(spark):
     fact = spark.createDataFrame([("1500", "s1", 2020), ("1500", None, 2020), ("1500", "s1", 2021)],
                                  "psc_key string, supplier_key string, fiscal_year int")
