@@ -1,5 +1,7 @@
 """Physical plan shape: interval and trailing joins stay hash joins; scans prune columns."""
 
+import re
+
 from spendlens.operators.intervals import apply_ownership
 from spendlens.plans import marts, staging
 from spendlens.tables import read_contract_actions, read_ownership_rules
@@ -26,6 +28,12 @@ def test_trailing_window_has_no_nested_loop(spark):
     assert "BroadcastHashJoin" in plan
 
 
+def test_trailing_copies_of_supplier_months_are_not_shuffled(spark):
+    fact = fact_frame(spark, [("A", "1510", "2020-01", 100, False), ("B", "1510", "2020-03", 5, True)])
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", _plan(marts.category_monthly_metrics(fact)))
+    assert dealt and not [keys for keys in dealt if "month_start" in keys and "supplier_key" in keys]
+
+
 def test_price_scan_reads_only_needed_columns(spark, data_root):
     from spendlens.plans import warehouse
     from spendlens.tables import read_price_observations, read_price_series
