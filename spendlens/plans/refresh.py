@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .analysis import cast_failures
-from .staging import latest_transaction_copy
+from .staging import in_scope_actions, latest_transaction_copy
 
 SCORE_KEYS = ("category_level", "category_code", "month_start")
 SHOWN = {"t12m": "t12m_obligation", "score": "risk_score", "tier": "priority_tier"}
@@ -17,7 +17,12 @@ class UnreadableValuesError(ValueError):
 
 
 def require_readable(raw: DataFrame, shown: int = 5) -> None:
-    """Raise if a value that staging converts doesn't fit its type, naming a few of them."""
+    """Raise if a value that staging converts doesn't fit its type, naming a few of them.
+
+    Only latest copies are converted. They are looked up, which shuffles the table, only if some copy has such a value.
+    """
+    if cast_failures(in_scope_actions(raw)).isEmpty():
+        return
     bad = cast_failures(latest_transaction_copy(raw)).orderBy("transaction_key", "column_name").take(shown)
     if bad:
         raise UnreadableValuesError("; ".join(f"{r.transaction_key}: {r.column_name} = {r.value!r}" for r in bad))

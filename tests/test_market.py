@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import fact_frame, raw_frame, raw_row
-from spendlens.plans import lineage, marts, market, measures
+from spendlens.plans import lineage, marts, market, measures, refresh
 from spendlens.plans.refresh import UnreadableValuesError, require_readable, score_changes
 
 
@@ -117,6 +117,16 @@ def test_unreadable_values_stop_a_refresh(spark):
     require_readable(raw_frame(spark, [raw_row()]))
     with pytest.raises(UnreadableValuesError, match="T9: action_date = '2020-13-01'"):
         require_readable(raw_frame(spark, [raw_row(), raw_row(contract_transaction_unique_key="T9", action_date="2020-13-01")]))
+    revised = raw_row(action_date="2020-13-01", last_modified_date="2020-01-19 00:00:00")
+    require_readable(raw_frame(spark, [raw_row(), revised]))
+
+
+def test_readable_values_need_no_latest_copies(spark, monkeypatch):
+    def unexpected(raw):
+        raise AssertionError("latest copies looked up")
+
+    monkeypatch.setattr(refresh, "latest_transaction_copy", unexpected)
+    require_readable(raw_frame(spark, [raw_row(), raw_row(product_or_service_code="7035", naics_code="1", action_date="none")]))
 
 
 def test_executive_pages_number_the_first_tier(spark):
