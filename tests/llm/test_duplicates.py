@@ -88,6 +88,29 @@ def test_long_lines_with_replaced_words(spark):
     assert found == {i: f"own {i - 100}" if 100 <= i < 200 else text for i, text in rows}
 
 
+@pytest.mark.parametrize("letters", ["etaoinshrdlu    ", "的一是在不了有和人这中大为上个国我以要他"])
+def test_lines_with_scattered_edits(spark, letters):
+    random = np.random.default_rng(9)
+    rows, edits = [], {}
+    for i in range(480):
+        size = int(random.choice([70, 130, 260]))
+        line = random.choice(list(letters), size)
+        line[[0, -1]] = letters[0]
+        changed = list(line)
+        edits[i] = 1 + i % 6 * (size // 10 - 1) // 5
+        for n, at in enumerate(random.choice(np.arange(1, size - 1), edits[i], replace=False)):
+            changed[at] = ["", "x", line[at] + "x"][n % 3]
+        rows += [(i, "".join(line)), (1000 + i, "".join(changed))]
+    chant = letters[:3] * 40
+    rows += [(480, chant), (1480, chant[:50] + "x" + chant[50:])]
+    found = {r.doc_id: r.text for r in deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1480] == ""
+    assert all(found[i] == text for i, text in rows if i < 1000)
+    for share in range(6):
+        gone = [found[1000 + i] == "" for i in edits if i % 6 == share]
+        assert sum(gone) >= 0.9 * len(gone)
+
+
 def test_shared_passage_with_changed_words(spark):
     random = np.random.default_rng(5)
     text = lambda n: list(map(str, random.integers(0, 10**6, n)))
