@@ -1,12 +1,15 @@
 """Near-duplicate documents, lines, passages and vectors against brute force on small made-up rows."""
 
 import re
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.llm.lines import deduplicate_lines
-from spendlens.llm.links import components
+from spendlens.llm.links import components, saved
 from spendlens.llm.near_duplicates import near_duplicates
 from spendlens.llm.passages import chains, shared_passages
 from spendlens.llm.vectors import near_vectors, nearest_cells
@@ -57,6 +60,19 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 1 for i in range(1, 41)}, 50: 50, 51: 50, 60: 60}
 
 
+def test_saved_rows_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    files = lambda: {f for d in folders for f in Path(d.getPath()).rglob("shuffle_*")}
+    before = files()
+    rows = saved(spark.range(1000).groupBy((F.col("id") % 7).alias("id")).count())
+    for _ in range(50):  # they are removed in the background
+        if not files() - before:
+            break
+        time.sleep(0.1)
+    assert not files() - before
+    assert rows.count() == 7
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_lines_within_some_edits(spark, edits):
     line = "a line of text that is long enough to compare"
